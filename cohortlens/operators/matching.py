@@ -25,7 +25,8 @@ from cohortlens.functions import experience as exp
 from cohortlens.functions.cohort import cohort_tag_from_path
 from cohortlens.functions.text import is_blank, strip
 from cohortlens.operators.collection import latest_per_key
-from cohortlens.operators.skew import salted_join
+from cohortlens.operators.skew import pair_join, salted_join
+from cohortlens.session import checkpoint_dir
 
 STUDENT_COHORT = "Cohort_30"
 TENURE_BAND_YEARS = 5
@@ -100,11 +101,22 @@ def _role_tokens(persons: DataFrame, student_cohort: str):
     return students, alumni
 
 
+def materialised(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used where one aggregate feeds several consumers: it is computed once,
+    and a lost executor does not send the job back to the raw scan.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def background_similarity(profiles: DataFrame, student_cohort: str = STUDENT_COHORT,
                           **salt_options) -> DataFrame:
     """student_id, alumni_id, shared, score for pairs sharing a token."""
-    students, alumni = _role_tokens(person_tokens(profiles), student_cohort)
-    pairs = salted_join(students, alumni, ["token"], "alumni_id", **salt_options)
+    persons = materialised(person_tokens(profiles))
+    students, alumni = _role_tokens(persons, student_cohort)
+    pairs = pair_join(students, alumni, ["token"], "alumni_id", **salt_options)
     shared = (pairs.groupBy("student_id", "alumni_id", "n_s", "n_a")
               .agg(F.count(F.lit(1)).alias("shared")))
     return shared.select(
@@ -144,9 +156,9 @@ def interest_text() -> Column:
 
 def term_weights(profiles: DataFrame, student_cohort: str = STUDENT_COHORT) -> DataFrame:
     """public_identifier, is_student, term, w (L2-normalised tf-idf weight)."""
-    persons = latest_persons(profiles, [
+    persons = materialised(latest_persons(profiles, [
         cohort_tag_from_path("source_file").alias("cohort"),
-        interest_text().alias("text")])
+        interest_text().alias("text")]))
     n_persons = persons.count()
     terms = persons.select(
         "public_identifier",
@@ -169,12 +181,12 @@ def term_weights(profiles: DataFrame, student_cohort: str = STUDENT_COHORT) -> D
 def interest_similarity(profiles: DataFrame, student_cohort: str = STUDENT_COHORT,
                         **salt_options) -> DataFrame:
     """student_id, alumni_id, score (cosine of tf-idf vectors) where score > 0."""
-    weights = term_weights(profiles, student_cohort).where(F.col("w") != 0)
+    weights = materialised(term_weights(profiles, student_cohort).where(F.col("w") != 0))
     students = weights.where("is_student").select(
         F.col("public_identifier").alias("student_id"), "term", F.col("w").alias("ws"))
     alumni = weights.where(~F.col("is_student")).select(
         F.col("public_identifier").alias("alumni_id"), "term", F.col("w").alias("wa"))
-    pairs = salted_join(students, alumni, ["term"], "alumni_id", **salt_options)
+    pairs = pair_join(students, alumni, ["term"], "alumni_id", **salt_options)
     return (pairs.groupBy("student_id", "alumni_id")
             .agg(F.sum(F.col("ws") * F.col("wa")).alias("score"))
             .where(F.col("score") > 0))
@@ -217,7 +229,7 @@ def approx_top5_matches(profiles: DataFrame, student_cohort: str = STUDENT_COHOR
     1 - (1 - J^r)^b; with b = 24 bands of r = 2 rows that is above 0.999 for
     J >= 0.5.  Candidates are scored exactly from their token sets.
     """
-    persons = person_tokens(profiles)
+    persons = materialised(person_tokens(profiles))
     cands = minhash_candidates(persons, student_cohort, bands, rows_per_band, **salt_options)
     st = persons.select(F.col("public_identifier").alias("student_id"),
                         F.col("tokens").alias("ts"))
