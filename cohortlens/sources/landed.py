@@ -24,10 +24,22 @@ def read_raw_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFra
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         return spark.createDataFrame([], "path string, content string")
-    return (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", glob).text(folder)
-            .select(F.col("_metadata.file_path").alias("path"),
-                    F.col("value").alias("content")))
+    read = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", glob).text(folder))
+    texts = read.select(_local_uri(F.col("_metadata.file_path")).alias("path"),
+                        F.col("value").alias("content"))
+    # The text reader skips zero-byte files; the file index Spark already
+    # built for the scan still lists them, so add them back as empty text.
+    listed = spark.createDataFrame([(p,) for p in read.inputFiles()], "path string")
+    empty = (listed.select(_local_uri(F.col("path")).alias("path"))
+             .join(texts.select("path"), "path", "left_anti")
+             .select("path", F.lit("").alias("content")))
+    return texts.unionByName(empty)
+
+
+def _local_uri(path: Column) -> Column:
+    """One spelling for local-file URIs (``file:///x`` and ``file:/x``)."""
+    return F.regexp_replace(path, "^file:/+", "file:/")
 
 
 def raw_file_stats(files: DataFrame) -> DataFrame:
