@@ -109,6 +109,7 @@ def upsert_latest(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     flat = prof.flat_columns(",")[1:]
     newest = latest_per_key(tagged, ["cohort", "public_identifier"], flat)
     keys = newest.select("cohort", "public_identifier")
-    kept = content(docs).join(keys, ["cohort", "public_identifier"], "left_anti")
+    kept = (content(docs).join(keys, ["cohort", "public_identifier"], "left_anti")
+            .select(*schemas.DOCUMENT_COLUMNS))
     return kept.unionByName(newest.select(*schemas.DOCUMENT_COLUMNS))
 

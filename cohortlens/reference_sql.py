@@ -237,6 +237,252 @@ SELECT student_id, alumni_id, score, CAST(match_rank AS INTEGER) AS match_rank F
   SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY score DESC, alumni_id) AS match_rank
   FROM scored) WHERE match_rank <= 5"""
 
+def _cohort_id(col: str) -> str:
+    """Integer in the last white-space separated token of a label, else NULL."""
+    tok = f"regexp_extract({col}, '([^{SPLIT_WS[1:-1]}]+){SPLIT_WS}*$', 1)"
+    return (f"CASE WHEN regexp_matches({tok}, '^[+-]?[0-9]+$') "
+            f"THEN TRY_CAST({tok} AS INTEGER) END")
+
+
+def _landed_id(col: str) -> str:
+    name = f"regexp_replace({col}, '^.*/', '')"
+    return (f"TRY_CAST(CASE WHEN regexp_matches({name}, '^Cohort_[0-9]+[.]') "
+            f"THEN regexp_extract({name}, '^Cohort_([0-9]+)[.]', 1) "
+            f"WHEN regexp_matches({col}, '(^|/)cohort_id=[0-9]+/') "
+            f"THEN regexp_extract({col}, '(^|/)cohort_id=([0-9]+)/', 2) END AS INTEGER)")
+
+
+SCAN_ROSTER_CSV = """SELECT roster_seq, coalesce(cohort_label, '') AS cohort_label,
+  coalesce(profile_url, '') AS profile_url FROM roster"""
+
+COHORT_PATHS = f"""
+SELECT cohort_id, 'profiles/Cohort_' || CAST(cohort_id AS VARCHAR) || '.json' AS profiles_path,
+       'invalid_profiles/Cohort_' || CAST(cohort_id AS VARCHAR) || '.csv' AS rejects_path
+FROM (SELECT DISTINCT {_cohort_id('cohort_label')} AS cohort_id FROM roster)
+WHERE cohort_id IS NOT NULL"""
+
+GROUP_URLS_BY_COHORT = f"""
+SELECT cohort_id, list(coalesce(profile_url, '') ORDER BY roster_seq) AS urls
+FROM (SELECT roster_seq, profile_url, {_cohort_id('cohort_label')} AS cohort_id FROM roster)
+WHERE cohort_id IS NOT NULL GROUP BY cohort_id"""
+
+ROSTER_QUALITY_REPORT = f"""
+SELECT cohort_id, count(*) AS n_rows, count(*) FILTER (WHERE blank) AS n_blank_url,
+       count(DISTINCT CASE WHEN NOT blank THEN profile_url END) AS n_distinct_url,
+       count(*) - count(*) FILTER (WHERE blank)
+         - count(DISTINCT CASE WHEN NOT blank THEN profile_url END) AS n_repeat_url
+FROM (SELECT {_cohort_id('cohort_label')} AS cohort_id, profile_url,
+             profile_url IS NULL OR {_strip('profile_url')} = '' AS blank FROM roster)
+GROUP BY cohort_id"""
+
+SCAN_LANDED_COHORTS = f"""
+SELECT DISTINCT {_landed_id('path')} AS cohort_id FROM landed_files
+WHERE {_landed_id('path')} IS NOT NULL"""
+
+ANTI_JOIN_LANDED = f"""
+SELECT roster_seq, cohort_id, profile_url FROM (
+  SELECT roster_seq, {_cohort_id('cohort_label')} AS cohort_id, profile_url FROM roster)
+WHERE cohort_id IS NOT NULL AND cohort_id NOT IN (
+  SELECT {_landed_id('path')} FROM landed_files WHERE {_landed_id('path')} IS NOT NULL)"""
+
+SCAN_RAW_FILES = """
+SELECT path, CAST(length(content) AS BIGINT) AS n_chars, CAST(strlen(content) AS BIGINT) AS n_bytes,
+       CAST(CASE WHEN content = '' THEN 0
+                 ELSE length(content) - length(replace(content, chr(10), '')) + 1 END AS BIGINT) AS n_lines
+FROM landed_files"""
+
+JOIN_ROSTER_RESPONSES = """
+SELECT roster_seq, cohort_label, profile_url, fetched_at, http_status, body
+FROM roster LEFT JOIN responses ON profile_url = url"""
+
+_ROUTED = f"""WITH resp AS (
+  SELECT url, fetched_at, body, {_ROUTED_RESPONSES} AS outcome FROM responses
+), latest AS (
+  SELECT url, max(fetched_at) AS t, count(*) AS attempts, min(fetched_at) AS first_at
+  FROM resp GROUP BY url
+), best AS (
+  SELECT r.url, min(CASE outcome WHEN 'scraped' THEN 0 WHEN 'dropped' THEN 1 ELSE 2 END) AS p,
+         max(CASE WHEN outcome = 'scraped' THEN body END) AS body
+  FROM resp r JOIN latest l ON r.url = l.url AND r.fetched_at = l.t GROUP BY r.url
+), routed AS (
+  SELECT a.roster_seq, a.cohort_id, a.profile_url, b.body,
+         CASE WHEN a.profile_url IS NULL OR a.profile_url = '' OR b.p IS NULL THEN 'invalid'
+              WHEN b.p = 0 THEN 'scraped' WHEN b.p = 1 THEN 'dropped' ELSE 'invalid' END AS outcome
+  FROM (SELECT roster_seq, {_cohort_id('cohort_label')} AS cohort_id, profile_url FROM roster) a
+  LEFT JOIN best b ON a.profile_url = b.url
+  WHERE a.cohort_id IS NOT NULL
+)"""
+
+LATEST_RESPONSE_PER_URL = f"""{_ROUTED}
+SELECT l.url, l.attempts, l.first_at, l.t AS last_at,
+       CASE b.p WHEN 0 THEN 'scraped' WHEN 1 THEN 'dropped' ELSE 'invalid' END AS last_outcome
+FROM latest l JOIN best b USING (url)"""
+
+AUDIT_LOOKUPS = f"""{_ROUTED}
+SELECT cohort_id, count(*) AS attempted, count(*) FILTER (WHERE outcome = 'scraped') AS scraped,
+       count(*) FILTER (WHERE outcome = 'invalid') AS invalid,
+       count(*) FILTER (WHERE outcome = 'dropped') AS dropped
+FROM routed GROUP BY cohort_id"""
+
+SINK_REJECTS_CSV = f"""{_ROUTED}
+SELECT cohort_id, roster_seq, coalesce(profile_url, '') AS url FROM routed WHERE outcome = 'invalid'"""
+
+SINK_COHORT_JSON = f"""{_ROUTED}
+SELECT cohort_id, roster_seq,
+       CASE WHEN json_type(body, '$.public_identifier') = 'VARCHAR'
+            THEN json_extract_string(body, '$.public_identifier') END AS public_identifier
+FROM routed WHERE outcome = 'scraped'"""
+
+_ELEMENTS = """
+arrays AS (
+  SELECT path, content FROM landed_files
+  WHERE json_valid(content) AND json_type(content) = 'ARRAY'
+), elements AS (
+  SELECT path, i AS pos, json_extract(content, '$[' || CAST(i AS VARCHAR) || ']') AS el
+  FROM (SELECT path, content, unnest(range(CAST(json_array_length(content) AS BIGINT))) AS i FROM arrays)
+), kinds AS (
+  SELECT path, CAST(pos AS INTEGER) AS pos, el,
+         CASE json_type(el) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+              WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+              ELSE 'number' END AS kind
+  FROM elements
+)"""
+
+SCAN_JSON_ELEMENTS = f"""WITH {_ELEMENTS}
+SELECT path, pos, kind,
+       CASE WHEN kind = 'object' AND json_type(el, '$.public_identifier') = 'VARCHAR'
+            THEN json_extract_string(el, '$.public_identifier') END AS public_identifier
+FROM kinds"""
+
+FILTER_JSON_OBJECTS = f"""WITH {_ELEMENTS}
+SELECT path, pos, CAST(len(json_keys(el)) AS INTEGER) AS n_keys,
+       CASE WHEN json_type(el, '$.public_identifier') = 'VARCHAR'
+            THEN json_extract_string(el, '$.public_identifier') END AS public_identifier
+FROM kinds WHERE kind = 'object'"""
+
+REPAIR_COHORT_FILES = f"""WITH {_ELEMENTS}
+SELECT a.path, CAST(json_array_length(a.content) AS BIGINT) AS n_before,
+       CAST((SELECT count(*) FROM kinds k WHERE k.path = a.path AND k.kind = 'object') AS BIGINT) AS n_after
+FROM arrays a"""
+
+AUDIT_REPAIR = f"""WITH {_ELEMENTS}, per_file AS (
+  SELECT a.path, {_landed_id('a.path')} AS cohort_id,
+         json_array_length(a.content) AS n_before,
+         (SELECT count(*) FROM kinds k WHERE k.path = a.path AND k.kind = 'object') AS n_after
+  FROM arrays a
+)
+SELECT cohort_id, count(*) AS n_files, CAST(sum(n_before) AS BIGINT) AS n_before,
+       CAST(sum(n_after) AS BIGINT) AS n_after
+FROM per_file WHERE cohort_id IS NOT NULL GROUP BY cohort_id"""
+
+COHORT_FROM_PATH = """
+SELECT DISTINCT source_file, split_part(regexp_replace(source_file, '^.*/', ''), '.', 1) AS cohort
+FROM profiles"""
+
+JOIN_LANGUAGES = f"{_FLAT} SELECT record_id, languages FROM flat"
+VOLUNTEER_TITLES = f"{_FLAT} SELECT record_id, volunteer_work FROM flat"
+CERTIFICATION_NAMES = f"{_FLAT} SELECT record_id, certifications FROM flat"
+COUNT_DEGREES = f"{_FLAT} SELECT record_id, numDegrees FROM flat"
+RECENT_EDUCATION = f"""{_FLAT} SELECT record_id, recent_degree, recent_field_of_study,
+  recent_school FROM flat"""
+PREVIOUS_EDUCATION = f"""{_FLAT} SELECT record_id, previous_degrees, previous_fields_of_study,
+  previous_schools FROM flat"""
+JOIN_EXPERIENCE_TEXT = f"{_FLAT} SELECT record_id, titles, companies, exp_descriptions FROM flat"
+EXPERIENCE_YEARS = f"{_FLAT} SELECT record_id, total_years_of_experience FROM flat"
+STREAM_LOAD_PROFILES = f"{_FLAT} SELECT record_id, {_FLAT_COLS}, cohort FROM flat"
+
+PREVIEW_PROFILES = f"""{FLATTEN_EDUCATION}
+ORDER BY public_identifier NULLS LAST, record_id LIMIT 3"""
+
+FILTER_COMPLETE_EDUCATION = """
+SELECT record_id, CAST(i - 1 AS INTEGER) AS entry_pos, x.degree_name AS degree_name,
+       x.school AS school, x.field_of_study AS field_of_study
+FROM (SELECT record_id, unnest(education) AS x, unnest(generate_series(1, len(education))) AS i
+      FROM profiles WHERE len(education) > 0)
+WHERE x IS NOT NULL AND coalesce(x.degree_name <> '' AND x.school <> '' AND x.field_of_study <> '', false)"""
+
+FILTER_EXPERIENCE_FIELDS = """
+SELECT record_id,
+  list_filter(list_transform(experiences, lambda x: x.title), lambda v: coalesce(v <> '', false)) AS titles,
+  list_filter(list_transform(experiences, lambda x: x.description), lambda v: coalesce(v <> '', false)) AS descriptions,
+  list_filter(list_transform(experiences, lambda x: x.company), lambda v: coalesce(v <> '', false)) AS companies
+FROM profiles WHERE experiences IS NOT NULL"""
+
+QUARANTINE_INVALID_PROFILES = f"""
+SELECT record_id, source_file, file_pos FROM profiles
+WHERE public_identifier IS NULL OR {_strip('public_identifier')} = ''"""
+
+LANGUAGE_COUNTS_BY_COHORT = f"""
+SELECT cohort, language, count(*) AS n_profiles FROM (
+  SELECT DISTINCT record_id, split_part(regexp_replace(source_file, '^.*/', ''), '.', 1) AS cohort,
+         {_strip('x')} AS language
+  FROM (SELECT record_id, source_file, unnest(languages) AS x FROM profiles))
+WHERE language IS NOT NULL AND language <> '' GROUP BY ALL"""
+
+_DOC_COLS = _FLAT_COLS + ", cohort"
+
+COLLECTION_APPEND = f"""{_FLAT}
+SELECT {_DOC_COLS} FROM profile_docs UNION ALL SELECT {_DOC_COLS} FROM flat"""
+
+REPLACE_LOADED_COHORTS = f"""{_FLAT}
+SELECT {_DOC_COLS} FROM profile_docs
+WHERE NOT coalesce(cohort IN ('Cohort_3', 'Cohort_12', 'Cohort_30'), false)
+UNION ALL
+SELECT {_DOC_COLS} FROM flat WHERE cohort IN ('Cohort_3', 'Cohort_12', 'Cohort_30')"""
+
+UPSERT_PROFILE_DOCS = f"""{_FLAT}, newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY cohort, public_identifier
+                                 ORDER BY scraped_at DESC NULLS LAST, record_id DESC) AS rn
+    FROM flat WHERE {_strip('public_identifier')} <> '') WHERE rn = 1
+)
+SELECT {_DOC_COLS} FROM profile_docs d
+WHERE NOT EXISTS (SELECT 1 FROM newest n
+                  WHERE n.cohort = d.cohort AND n.public_identifier = d.public_identifier)
+UNION ALL SELECT {_DOC_COLS} FROM newest"""
+
+_COLLECTION_COLS = ["doc_id"] + _DOC_COLS.split(", ") + ["loaded_at"]
+
+COLLECTION_UPDATE = "SELECT " + ", ".join(
+    "CASE WHEN cohort = 'Cohort_12' THEN 'Remote' ELSE state END AS state" if c == "state" else
+    "CASE WHEN cohort = 'Cohort_12' THEN NULL ELSE city END AS city" if c == "city" else c
+    for c in _COLLECTION_COLS) + " FROM profile_docs"
+
+COHORT_LOAD_RECONCILIATION = f"""
+WITH r AS (
+  SELECT {_cohort_id('cohort_label')} AS cohort_id, count(*) AS roster_rows,
+         count(DISTINCT CASE WHEN profile_url <> '' THEN profile_url END) AS roster_urls
+  FROM roster GROUP BY 1
+), p AS (
+  SELECT TRY_CAST(regexp_extract(split_part(regexp_replace(source_file, '^.*/', ''), '.', 1),
+                                 '^Cohort_([0-9]+)$', 1) AS INTEGER) AS cohort_id,
+         count(*) AS landed_rows, count(DISTINCT public_identifier) AS landed_people
+  FROM profiles GROUP BY 1
+), d AS (
+  SELECT TRY_CAST(regexp_extract(cohort, '^Cohort_([0-9]+)$', 1) AS INTEGER) AS cohort_id,
+         count(*) AS docs
+  FROM profile_docs GROUP BY 1
+), ids AS (
+  SELECT cohort_id FROM r UNION SELECT cohort_id FROM p UNION SELECT cohort_id FROM d
+)
+SELECT ids.cohort_id, coalesce(roster_rows, 0) AS roster_rows, coalesce(roster_urls, 0) AS roster_urls,
+       coalesce(landed_rows, 0) AS landed_rows, coalesce(landed_people, 0) AS landed_people,
+       coalesce(docs, 0) AS docs
+FROM ids LEFT JOIN r USING (cohort_id) LEFT JOIN p USING (cohort_id) LEFT JOIN d USING (cohort_id)
+WHERE ids.cohort_id IS NOT NULL"""
+
+STREAM_ROUTE_RESPONSES = f"""
+SELECT outcome, count(*) AS n_rows FROM (SELECT {_ROUTED_RESPONSES} AS outcome FROM responses)
+GROUP BY outcome"""
+
+STREAM_LOOKUP_AUDIT_HOURLY = f"""
+SELECT window_start, outcome, count(*) AS n_rows FROM (
+  SELECT CAST(date_trunc('hour', fetched_at) AS TIMESTAMPTZ) AS window_start,
+         {_ROUTED_RESPONSES} AS outcome FROM responses)
+GROUP BY ALL"""
+
+STREAM_DEDUPE_RESPONSES = "SELECT DISTINCT url, fetched_at, http_status, body FROM responses"
+
 BY_QUERY = {
     "flatten_profiles": FLATTEN_PROFILES,
     "flatten_education": FLATTEN_EDUCATION,
@@ -262,4 +508,45 @@ BY_QUERY = {
     "background_similarity": BACKGROUND_SIMILARITY,
     "top5_alumni_matches": TOP5_ALUMNI_MATCHES,
     "recommend_alumni": TOP5_ALUMNI_MATCHES,
+    "scan_roster_csv": SCAN_ROSTER_CSV,
+    "cohort_paths": COHORT_PATHS,
+    "group_urls_by_cohort": GROUP_URLS_BY_COHORT,
+    "roster_quality_report": ROSTER_QUALITY_REPORT,
+    "scan_landed_cohorts": SCAN_LANDED_COHORTS,
+    "anti_join_landed": ANTI_JOIN_LANDED,
+    "scan_raw_files": SCAN_RAW_FILES,
+    "join_roster_responses": JOIN_ROSTER_RESPONSES,
+    "latest_response_per_url": LATEST_RESPONSE_PER_URL,
+    "audit_lookups": AUDIT_LOOKUPS,
+    "extract_cohorts": AUDIT_LOOKUPS,
+    "resume_extract_cohorts": AUDIT_LOOKUPS,
+    "sink_rejects_csv": SINK_REJECTS_CSV,
+    "sink_cohort_json": SINK_COHORT_JSON,
+    "scan_json_elements": SCAN_JSON_ELEMENTS,
+    "filter_json_objects": FILTER_JSON_OBJECTS,
+    "repair_cohort_files": REPAIR_COHORT_FILES,
+    "audit_repair": AUDIT_REPAIR,
+    "cohort_from_path": COHORT_FROM_PATH,
+    "join_languages": JOIN_LANGUAGES,
+    "volunteer_titles": VOLUNTEER_TITLES,
+    "certification_names": CERTIFICATION_NAMES,
+    "count_degrees": COUNT_DEGREES,
+    "recent_education": RECENT_EDUCATION,
+    "previous_education": PREVIOUS_EDUCATION,
+    "join_experience_text": JOIN_EXPERIENCE_TEXT,
+    "experience_years": EXPERIENCE_YEARS,
+    "stream_load_profiles": STREAM_LOAD_PROFILES,
+    "preview_profiles": PREVIEW_PROFILES,
+    "filter_complete_education": FILTER_COMPLETE_EDUCATION,
+    "filter_experience_fields": FILTER_EXPERIENCE_FIELDS,
+    "quarantine_invalid_profiles": QUARANTINE_INVALID_PROFILES,
+    "language_counts_by_cohort": LANGUAGE_COUNTS_BY_COHORT,
+    "collection_append": COLLECTION_APPEND,
+    "replace_loaded_cohorts": REPLACE_LOADED_COHORTS,
+    "upsert_profile_docs": UPSERT_PROFILE_DOCS,
+    "collection_update": COLLECTION_UPDATE,
+    "cohort_load_reconciliation": COHORT_LOAD_RECONCILIATION,
+    "stream_route_responses": STREAM_ROUTE_RESPONSES,
+    "stream_lookup_audit_hourly": STREAM_LOOKUP_AUDIT_HOURLY,
+    "stream_dedupe_responses": STREAM_DEDUPE_RESPONSES,
 }

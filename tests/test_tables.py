@@ -56,27 +56,20 @@ def duck(table_dir):
     return con
 
 
-QUERY_FUNCTIONS = {
-    "flatten_profiles": q.flatten_profiles, "flatten_education": q.flatten_education,
-    "load_profiles": q.load_profiles, "education_summary": q.education_summary,
-    "experience_summary": q.experience_summary, "sum_experience_days": q.sum_experience_days,
-    "union_cohorts": q.union_cohorts, "filter_dated_jobs": q.filter_dated_jobs,
-    "job_span_days": q.job_span_days, "strip_education": q.strip_education,
-    "parse_cohort_id": q.parse_cohort_id_query, "route_responses": q.route_responses,
-    "collection_count": q.collection_count, "collection_find": q.collection_find,
-    "collection_delete": q.collection_delete, "dedupe_profile_docs": q.dedupe_profile_docs,
-    "degree_mix_by_cohort": q.degree_mix_by_cohort,
-    "location_counts_by_cohort": q.location_counts_by_cohort,
-    "cohort_experience_summary": q.cohort_experience_summary,
-    "top_companies_by_cohort": q.top_companies_by_cohort,
-    "profile_features": q.profile_features, "background_similarity": q.background_similarity,
-    "top5_alumni_matches": q.top5_alumni_matches, "recommend_alumni": q.recommend_alumni,
-}
+def _query_function(name):
+    """The query function for a reference SQL name."""
+    if name == "parse_cohort_id":
+        return q.parse_cohort_id_query
+    if name == "resume_extract_cohorts":
+        from cohortlens.session import work_path
+        return lambda spark, table_dir: q.resume_extract_cohorts(
+            spark, table_dir, work_path(spark, "resume_test"))
+    return getattr(q, name)
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql.BY_QUERY))
 def test_query_equals_reference_sql(spark, table_dir, duck, name):
-    df = QUERY_FUNCTIONS[name](spark, table_dir)
+    df = _query_function(name)(spark, table_dir)
     res = duck.execute(reference_sql.BY_QUERY[name])
     assert [c[0].lower() for c in res.description] == [c.lower() for c in df.columns]
     assert _sorted(df.collect()) == _sorted(res.fetchall())
