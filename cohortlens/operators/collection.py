@@ -113,3 +113,28 @@ def upsert_latest(docs: DataFrame, profiles: DataFrame) -> DataFrame:
             .select(*schemas.DOCUMENT_COLUMNS))
     return kept.unionByName(newest.select(*schemas.DOCUMENT_COLUMNS))
 
+
+
+def drift(docs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Documents whose content differs from the newest landed profile of their key.
+
+    The key is (cohort, public_identifier); the newest profile is chosen and
+    flattened as in :func:`upsert_latest`.  One row per differing document:
+    doc_id, cohort, public_identifier, changed_fields (names of the flat
+    columns that differ, NULL-safe) and n_changed.  Documents whose key has
+    no landed profile are not compared.
+    """
+    tagged = (profiles.where(~is_blank("public_identifier"))
+              .withColumn("cohort", cohort_tag_from_path("source_file")))
+    flat = prof.flat_columns(",")[1:]
+    newest = latest_per_key(tagged, ["cohort", "public_identifier"], flat)
+    fields = schemas.FLAT_COLUMNS[1:]
+    fresh = newest.select("cohort", "public_identifier",
+                          *[F.col(c).alias(f"_new_{c}") for c in fields])
+    paired = docs.select("doc_id", "cohort", "public_identifier", *fields).join(
+        fresh, ["cohort", "public_identifier"])
+    changed = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_new_{c}")), F.lit(c))
+                                 for c in fields]), lambda x: x.isNotNull())
+    return (paired.select("doc_id", "cohort", "public_identifier", changed.alias("changed_fields"))
+            .withColumn("n_changed", F.size("changed_fields"))
+            .where(F.col("n_changed") > 0))

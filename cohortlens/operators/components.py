@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.operators.skew import salted_join
 from cohortlens.session import checkpoint_dir
 
 DEFAULT_COMPANY_SALTS = 16
@@ -67,6 +68,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, "label")
+    # one giant component (everyone linked through a common employer) would
+    # put a large share of all people into one join task; salt it
+    return (salted_join(sizes, labels, ["label"], "public_identifier")
             .select("public_identifier", F.col("label").alias("component_id"),
                     F.col("component_size").cast("long")))

@@ -25,6 +25,7 @@ from cohortlens.functions import experience as exp
 from cohortlens.functions.cohort import cohort_tag_from_path
 from cohortlens.functions.text import is_blank, strip
 from cohortlens.operators.collection import latest_per_key
+from cohortlens.operators.joins import broadcast_if_small
 from cohortlens.operators.skew import pair_join, salted_join
 from cohortlens.session import checkpoint_dir
 
@@ -231,10 +232,11 @@ def approx_top5_matches(profiles: DataFrame, student_cohort: str = STUDENT_COHOR
     """
     persons = materialised(person_tokens(profiles))
     cands = minhash_candidates(persons, student_cohort, bands, rows_per_band, **salt_options)
-    st = persons.select(F.col("public_identifier").alias("student_id"),
-                        F.col("tokens").alias("ts"))
-    al = persons.select(F.col("public_identifier").alias("alumni_id"),
-                        F.col("tokens").alias("ta"))
+    is_student = F.coalesce(F.col("cohort") == student_cohort, F.lit(False))
+    st = broadcast_if_small(persons.where(is_student).select(
+        F.col("public_identifier").alias("student_id"), F.col("tokens").alias("ts")))
+    al = persons.where(~is_student).select(F.col("public_identifier").alias("alumni_id"),
+                                           F.col("tokens").alias("ta"))
     shared = F.size(F.array_intersect("ts", "ta"))
     scored = (cands.join(st, "student_id").join(al, "alumni_id")
               .select("student_id", "alumni_id", shared.alias("shared"),
@@ -247,3 +249,42 @@ def approx_top5_matches(profiles: DataFrame, student_cohort: str = STUDENT_COHOR
 def candidate_probability(j: float, bands: int = 24, rows_per_band: int = 2) -> float:
     """Chance that a pair with Jaccard score ``j`` becomes a candidate."""
     return 1.0 - math.pow(1.0 - math.pow(j, rows_per_band), bands)
+
+
+# ---- combined recommendations -----------------------------------------------------------
+
+def interest_top5_matches(profiles: DataFrame, student_cohort: str = STUDENT_COHORT,
+                          k: int = 5, **salt_options) -> DataFrame:
+    """Up to k alumni per student by interest similarity, ties to the smaller id."""
+    return top_k(interest_similarity(profiles, student_cohort, **salt_options), k)
+
+
+def blended_scores(background: DataFrame, interest: DataFrame,
+                   background_weight: float = 0.5) -> DataFrame:
+    """Per pair scored by either measure: both scores (0 when absent) and
+    ``score = w * background + (1 - w) * interest``.
+
+    The two pair tables are stacked and summed per pair, so no join (and no
+    join skew) is involved.
+    """
+    zero = F.lit(0.0)
+    stacked = (background.select("student_id", "alumni_id", F.col("score").alias("b"), zero.alias("i"))
+               .unionByName(interest.select("student_id", "alumni_id", zero.alias("b"),
+                                            F.col("score").alias("i"))))
+    summed = stacked.groupBy("student_id", "alumni_id").agg(
+        F.sum("b").alias("background_score"), F.sum("i").alias("interest_score"))
+    w = float(background_weight)
+    return summed.withColumn(
+        "score", F.lit(w) * F.col("background_score") + F.lit(1.0 - w) * F.col("interest_score"))
+
+
+def blended_recommendations(profiles: DataFrame, student_cohort: str = STUDENT_COHORT,
+                            k: int = 5, background_weight: float = 0.5) -> DataFrame:
+    """Top-k alumni per student by the blended score, with both component scores."""
+    scores = blended_scores(background_similarity(profiles, student_cohort),
+                            interest_similarity(profiles, student_cohort), background_weight)
+    w = Window.partitionBy("student_id").orderBy(F.col("score").desc(), F.col("alumni_id").asc())
+    return (scores.withColumn("match_rank", F.row_number().over(w))
+            .where(F.col("match_rank") <= k)
+            .select("student_id", "alumni_id", "background_score", "interest_score", "score",
+                    F.col("match_rank").cast("int")))

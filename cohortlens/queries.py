@@ -569,3 +569,20 @@ def profile_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
 def profile_topic_model(spark: SparkSession, table_dir: str) -> DataFrame:
     from cohortlens.operators import models
     return models.profile_topic_model(tables.profiles(spark, table_dir))
+
+
+# ---- further matching and collection checks ----------------------------------------------
+
+def interest_top5_matches(spark: SparkSession, table_dir: str) -> DataFrame:
+    from cohortlens.operators import matching
+    return matching.interest_top5_matches(tables.profiles(spark, table_dir))
+
+
+def blended_recommendations(spark: SparkSession, table_dir: str) -> DataFrame:
+    from cohortlens.operators import matching
+    return matching.blended_recommendations(tables.profiles(spark, table_dir))
+
+
+def profile_drift(spark: SparkSession, table_dir: str) -> DataFrame:
+    from cohortlens.operators import collection as coll
+    return coll.drift(tables.profile_docs(spark, table_dir), tables.profiles(spark, table_dir))

@@ -114,3 +114,17 @@ def test_catalog_truncate_and_drop(spark, scratch):
     assert (d.existed_before, d.exists_after) == (True, False)
     d = plan.drop(spark, table).first()
     assert (d.existed_before, d.exists_after) == (False, False)
+
+
+def test_drift_lists_changed_fields(spark):
+    docs = _docs(spark, [_doc("a", "p1", "Cohort_1", city="new"), _doc("b", "p1", "Cohort_1", city="X"),
+                         _doc("c", "p2", "Cohort_1"), _doc("d", None, "Cohort_1")])
+    profiles = profiles_df(spark, [
+        profile_row(1, public_identifier="p1", source_file="x/Cohort_1.json", city="new", summary="s",
+                    state="S", scraped_at=T1),
+        profile_row(2, public_identifier="p1", source_file="x/Cohort_1.json", city="X", scraped_at=T0)])
+    # documents hold NULL in the three list columns (flattening gives '') and
+    # one year of experience (the profiles have no experiences: NULL)
+    fixed = {"languages", "volunteer_work", "certifications", "total_years_of_experience"}
+    out = {r.doc_id: sorted(r.changed_fields) for r in coll.drift(docs, profiles).collect()}
+    assert out == {"a": sorted(fixed), "b": sorted(list(fixed) + ["city"])}

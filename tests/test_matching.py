@@ -240,3 +240,36 @@ def test_no_cartesian_products_in_pair_plans(people):
                     matching.background_similarity(df, max_broadcast_rows=0)):
         plan = plan_df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_blended_recommendations_brute_force(people):
+    rows, df = people
+    bg = {k: v[1] for k, v in _brute_jaccard(rows).items()}
+    it = _brute_interest(rows)
+    blended = defaultdict(list)
+    for pair in set(bg) | set(it):
+        b, i = bg.get(pair, 0.0), it.get(pair, 0.0)
+        blended[pair[0]].append((-(0.5 * b + 0.5 * i), pair[1], b, i))
+    got = defaultdict(list)
+    for r in matching.blended_recommendations(df).collect():
+        got[r.student_id].append((r.match_rank, r.alumni_id, r.background_score, r.interest_score))
+    assert set(got) == set(blended)
+    for s, cands in blended.items():
+        want = sorted(cands)[:5]
+        have = sorted(got[s])
+        assert [a for _, a, _, _ in have] == [a for _, a, _, _ in want]
+        for (_, _, b, i), (_, _, wb, wi) in zip(have, want):
+            assert math.isclose(b, wb) and math.isclose(i, wi, abs_tol=1e-12)
+
+
+def test_interest_top5_orders_by_score_then_id(people):
+    rows, df = people
+    it = _brute_interest(rows)
+    by_s = defaultdict(list)
+    for (s, a), v in it.items():
+        by_s[s].append((-round(v, 12), a))
+    got = defaultdict(list)
+    for r in matching.interest_top5_matches(df).collect():
+        got[r.student_id].append((r.match_rank, r.alumni_id))
+    for s, cands in by_s.items():
+        assert [a for _, a in sorted(got[s])] == [a for _, a in sorted(cands)[:5]]
