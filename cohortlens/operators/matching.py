@@ -25,7 +25,6 @@ from cohortlens.functions import experience as exp
 from cohortlens.functions.cohort import cohort_tag_from_path
 from cohortlens.functions.text import is_blank, strip
 from cohortlens.operators.collection import latest_per_key
-from cohortlens.operators.joins import broadcast_if_small
 from cohortlens.operators.skew import pair_join, salted_join
 from cohortlens.session import checkpoint_dir
 
@@ -195,58 +194,62 @@ def interest_similarity(profiles: DataFrame, student_cohort: str = STUDENT_COHOR
 
 # ---- approximate matches with MinHash banding -------------------------------------------
 
-def minhash_candidates(persons: DataFrame, student_cohort: str, bands: int,
-                       rows_per_band: int, **salt_options) -> DataFrame:
-    """Distinct (student_id, alumni_id) pairs that agree on a whole band."""
-    n_hashes = bands * rows_per_band
-    sig = F.transform(F.sequence(F.lit(0), F.lit(n_hashes - 1)),
-                      lambda i: F.array_min(F.transform(F.col("tokens"),
-                                                        lambda t: F.xxhash64(t, i))))
-    band_keys = F.transform(
+def minhash_signature(n_hashes: int) -> Column:
+    """MinHash signature of the ``tokens`` array: ``n_hashes`` minima.
+
+    Each token is hashed once; the signature's functions rehash that long,
+    which is much cheaper than rehashing the token text for every function.
+    """
+    token_hashes = F.transform(F.col("tokens"), lambda t: F.xxhash64(t))
+    return F.transform(F.sequence(F.lit(0), F.lit(n_hashes - 1)),
+                       lambda i: F.array_min(F.transform(token_hashes,
+                                                         lambda h: F.xxhash64(h, i))))
+
+
+def band_keys(bands: int, rows_per_band: int) -> Column:
+    """(band, bucket) keys from a stored ``sig`` column."""
+    return F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.struct(b.alias("band"),
-                           F.xxhash64(F.slice(F.col("sig"), b * rows_per_band + 1,
-                                              rows_per_band)).alias("bucket")))
-    keyed = (persons.where(F.size("tokens") > 0)
-             .select("public_identifier", "cohort", sig.alias("sig"))
-             .select("public_identifier",
-                     F.coalesce(F.col("cohort") == student_cohort, F.lit(False)).alias("s"),
-                     F.explode(band_keys).alias("k"))
-             .select("public_identifier", "s", "k.band", "k.bucket"))
-    students = keyed.where("s").select(F.col("public_identifier").alias("student_id"),
-                                       "band", "bucket")
-    alumni = keyed.where(~F.col("s")).select(F.col("public_identifier").alias("alumni_id"),
-                                             "band", "bucket")
-    return (salted_join(students, alumni, ["band", "bucket"], "alumni_id", **salt_options)
-            .select("student_id", "alumni_id").distinct())
+                           F.xxhash64(F.slice(F.col("sig"), b * rows_per_band + 1, rows_per_band))
+                           .alias("bucket")))
 
 
 def approx_top5_matches(profiles: DataFrame, student_cohort: str = STUDENT_COHORT,
-                        k: int = 5, bands: int = 24, rows_per_band: int = 2,
-                        **salt_options) -> DataFrame:
+                        k: int = 5, bands: int = 24, rows_per_band: int = 3,
+                        **join_options) -> DataFrame:
     """Top-k alumni per student among MinHash candidates, scored exactly.
 
-    A pair with Jaccard score J becomes a candidate with probability
-    1 - (1 - J^r)^b; with b = 24 bands of r = 2 rows that is above 0.999 for
-    J >= 0.5.  Candidates are scored exactly from their token sets.
+    A pair with Jaccard score J becomes a candidate when its signatures agree
+    on a whole band, with probability 1 - (1 - J^r)^b; with b = 24 bands of
+    r = 3 rows that is 0.96 for J = 0.5 and above 0.99 for J >= 0.6, while a
+    pair with J = 0.2 becomes a candidate with probability 0.18 only.  Both sides carry their token sets,
+    so candidates are scored exactly without another join; with the student
+    side broadcast, each task scores the candidates of its own alumni.
     """
-    persons = materialised(person_tokens(profiles))
-    cands = minhash_candidates(persons, student_cohort, bands, rows_per_band, **salt_options)
+    # the signature is stored with the person, so the per-band keys below
+    # slice a stored array instead of recomputing the signature per band
+    persons = materialised(person_tokens(profiles).where(F.size("tokens") > 0)
+                           .withColumn("sig", minhash_signature(bands * rows_per_band)))
     is_student = F.coalesce(F.col("cohort") == student_cohort, F.lit(False))
-    st = broadcast_if_small(persons.where(is_student).select(
-        F.col("public_identifier").alias("student_id"), F.col("tokens").alias("ts")))
-    al = persons.where(~is_student).select(F.col("public_identifier").alias("alumni_id"),
-                                           F.col("tokens").alias("ta"))
+    keyed = persons.select("public_identifier", is_student.alias("s"), "tokens",
+                           F.explode(band_keys(bands, rows_per_band)).alias("k"))
+    students = keyed.where("s").select(F.col("public_identifier").alias("student_id"),
+                                       F.col("tokens").alias("ts"), "k.band", "k.bucket")
+    alumni = keyed.where(~F.col("s")).select(F.col("public_identifier").alias("alumni_id"),
+                                             F.col("tokens").alias("ta"), "k.band", "k.bucket")
+    pairs = pair_join(students, alumni, ["band", "bucket"], "alumni_id", **join_options)
+    cands = (pairs.groupBy("student_id", "alumni_id")
+             .agg(F.first("ts").alias("ts"), F.first("ta").alias("ta")))
     shared = F.size(F.array_intersect("ts", "ta"))
-    scored = (cands.join(st, "student_id").join(al, "alumni_id")
-              .select("student_id", "alumni_id", shared.alias("shared"),
-                      (shared / F.size(F.array_union("ts", "ta"))).alias("score"))
+    scored = (cands.select("student_id", "alumni_id", shared.alias("shared"),
+                           (shared / F.size(F.array_union("ts", "ta"))).alias("score"))
               .where(F.col("shared") > 0)
               .drop("shared"))
     return top_k(scored, k)
 
 
-def candidate_probability(j: float, bands: int = 24, rows_per_band: int = 2) -> float:
+def candidate_probability(j: float, bands: int = 24, rows_per_band: int = 3) -> float:
     """Chance that a pair with Jaccard score ``j`` becomes a candidate."""
     return 1.0 - math.pow(1.0 - math.pow(j, rows_per_band), bands)
 
