@@ -25,7 +25,7 @@ from cohortlens.functions import experience as exp
 from cohortlens.functions.cohort import cohort_tag_from_path
 from cohortlens.functions.text import is_blank, strip
 from cohortlens.operators.collection import latest_per_key
-from cohortlens.operators.skew import pair_join, salted_join
+from cohortlens.operators.skew import pair_join
 from cohortlens.session import checkpoint_dir
 
 STUDENT_COHORT = "Cohort_30"
