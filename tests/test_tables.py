@@ -321,3 +321,44 @@ def test_interest_scores_are_cosines(spark, table_dir):
     assert all(0 < r.score <= 1 + 1e-9 for r in rows)
     assert len({(r.student_id, r.alumni_id) for r in rows}) == len(rows)
     assert math.isfinite(sum(r.score for r in rows))
+
+
+def test_profiles_from_bodies_brute_force(spark, table_dir, duck):
+    def text(v):
+        return v if isinstance(v, str) or v is None else json.dumps(v)
+
+    def entries(v, fields):
+        if not isinstance(v, list):
+            return None
+        return [None if e is None else tuple(text(e.get(f)) if not isinstance(e.get(f), dict)
+                                             else (e[f].get("year"), e[f].get("month"))
+                                             for f in fields) for e in v]
+    want = []
+    for r in _rows(duck, "SELECT url, body FROM responses"):
+        try:
+            value = json.loads(r["body"]) if r["body"] is not None else None
+        except ValueError:
+            continue
+        if not isinstance(value, dict):
+            continue
+        want.append((r["url"], text(value.get("public_identifier")), text(value.get("full_name")),
+                     text(value.get("city")),
+                     None if value.get("languages") is None else list(value["languages"]),
+                     entries(value.get("education"), ["degree_name", "school", "field_of_study"]),
+                     entries(value.get("experiences"), ["title", "company", "description",
+                                                        "starts_at", "ends_at"]),
+                     entries(value.get("certifications"), ["name"])))
+    got = []
+    for r in q.scan_profiles_json(spark, table_dir).collect():
+        def ent(arr, fields):
+            if arr is None:
+                return None
+            return [None if e is None else tuple(
+                (e[f]["year"], e[f]["month"]) if f in ("starts_at", "ends_at") and e[f] is not None
+                else e[f] for f in fields) for e in arr]
+        got.append((r.url, r.public_identifier, r.full_name, r.city,
+                    None if r.languages is None else list(r.languages),
+                    ent(r.education, ["degree_name", "school", "field_of_study"]),
+                    ent(r.experiences, ["title", "company", "description", "starts_at", "ends_at"]),
+                    ent(r.certifications, ["name"])))
+    assert _sorted(got) == _sorted(want)
