@@ -15,13 +15,14 @@ if ROOT not in sys.path:
 
 @pytest.fixture(scope="session")
 def spark():
-    from cohortlens.session import build_session
+    from cohortlens.session import build_session, checkpoint_dir
 
     session = build_session(
         master="local[4]", app_name="cohortlens-tests", shuffle_partitions=4,
-        extra_conf={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="cl-ckpt-"),
-                    "spark.driver.memory": "4g"})
+        extra_conf={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
+    # use the configured checkpoint folder; a private one only when unset
+    checkpoint_dir(session)
     yield session
     session.stop()
 
