@@ -24,10 +24,12 @@ from cohortlens.sources import tables
 # ---- flattening --------------------------------------------------------------
 
 def flatten_profiles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each nested profile as 22 flat text columns (identity, languages, education, volunteer work, experience, certifications)."""
     return prof.flatten_profiles(tables.profiles(spark, table_dir))
 
 
 def flatten_education(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Identity, languages and education columns, with a pipe between previous values."""
     return prof.flatten_education(tables.profiles(spark, table_dir))
 
 
@@ -40,17 +42,20 @@ def preview_profiles(spark: SparkSession, table_dir: str, n: int = 3) -> DataFra
 
 
 def rows_to_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each flat, cohort-tagged profile as one JSON document that keeps null fields."""
     docs = prof.to_documents(tables.profiles(spark, table_dir), keep=["record_id"])
     return prof.document_json(docs, ["record_id"])
 
 
 def union_cohorts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All cohort files as one profile set tagged by cohort, duplicates kept."""
     p = tables.profiles(spark, table_dir)
     return p.select("record_id", cohort_tag_from_path("source_file").alias("cohort"),
                     "public_identifier")
 
 
 def cohort_from_path(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The cohort tag of every landed file (file name up to its first dot)."""
     p = tables.profiles(spark, table_dir)
     return (p.select("source_file").distinct()
             .select("source_file", cohort_tag_from_path("source_file").alias("cohort")))
@@ -59,34 +64,40 @@ def cohort_from_path(spark: SparkSession, table_dir: str) -> DataFrame:
 # ---- per-profile pieces --------------------------------------------------------
 
 def join_languages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each profile's languages joined with single spaces."""
     p = tables.profiles(spark, table_dir)
     return p.select("record_id", lists.join_languages("languages").alias("languages"))
 
 
 def volunteer_titles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each profile's volunteer titles joined with commas."""
     p = tables.profiles(spark, table_dir)
     return p.select("record_id",
                     lists.volunteer_titles("volunteer_work").alias("volunteer_work"))
 
 
 def certification_names(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each profile's certification names joined with commas."""
     p = tables.profiles(spark, table_dir)
     return p.select("record_id",
                     lists.certification_names("certifications").alias("certifications"))
 
 
 def education_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Degree count, most recent complete entry and the earlier entries joined, per profile."""
     p = tables.profiles(spark, table_dir)
     s = edu.education_summary("education")
     return p.select("record_id", *[s[c].alias(c) for c in schemas.EDUCATION_COLUMNS])
 
 
 def count_degrees(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Number of complete education entries per profile, as text."""
     p = tables.profiles(spark, table_dir)
     return p.select("record_id", edu.count_degrees("education").alias("numDegrees"))
 
 
 def recent_education(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Degree, field and school of each profile's first complete education entry."""
     p = tables.profiles(spark, table_dir)
     r = edu.recent_education("education")
     return p.select("record_id", r["recent_degree"].alias("recent_degree"),
@@ -95,6 +106,7 @@ def recent_education(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def previous_education(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Degrees, fields and schools of the later complete entries, joined with commas."""
     p = tables.profiles(spark, table_dir)
     r = edu.previous_education("education", sep=",")
     return p.select("record_id", r["previous_degrees"].alias("previous_degrees"),
@@ -103,20 +115,24 @@ def previous_education(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def filter_complete_education(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Education entries with a degree, a school and a field, as stored."""
     return prof.complete_education_entries(tables.profiles(spark, table_dir))
 
 
 def strip_education(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every education entry with its values stripped of surrounding white space."""
     return prof.stripped_education_entries(tables.profiles(spark, table_dir))
 
 
 def experience_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Titles, companies, whole 360-day years of dated work and descriptions, per profile."""
     p = tables.profiles(spark, table_dir)
     s = exp.experience_summary("experiences")
     return p.select("record_id", *[s[c].alias(c) for c in schemas.EXPERIENCE_COLUMNS])
 
 
 def join_experience_text(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Experience titles and companies joined with commas, descriptions with newlines."""
     p = tables.profiles(spark, table_dir)
     t = exp.experience_text("experiences")
     return p.select("record_id", t["titles"].alias("titles"),
@@ -125,24 +141,29 @@ def join_experience_text(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def filter_experience_fields(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per profile the non-empty titles, descriptions and companies, each filtered on its own."""
     return prof.experience_field_lists(tables.profiles(spark, table_dir))
 
 
 def filter_dated_jobs(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Experience entries that count toward tenure: a company and valid start and end months."""
     return prof.dated_job_entries(tables.profiles(spark, table_dir)).drop("span_days")
 
 
 def job_span_days(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Days each dated job lasted, first of start month to first of end month."""
     return prof.dated_job_entries(tables.profiles(spark, table_dir)).select(
         "record_id", "entry_pos", "span_days")
 
 
 def sum_experience_days(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Sum of the dated job spans per profile."""
     p = tables.profiles(spark, table_dir)
     return p.select("record_id", exp.total_days("experiences").alias("total_days"))
 
 
 def experience_years(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Total dated days floor-divided by 360, as text, per profile."""
     p = tables.profiles(spark, table_dir)
     return p.select("record_id",
                     exp.experience_years("experiences").alias("total_years_of_experience"))
@@ -151,17 +172,20 @@ def experience_years(spark: SparkSession, table_dir: str) -> DataFrame:
 # ---- roster ----------------------------------------------------------------------
 
 def parse_cohort_id_query(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The integer cohort id of every roster label."""
     r = tables.roster(spark, table_dir)
     return r.select("roster_seq", "cohort_label",
                     parse_cohort_id("cohort_label").alias("cohort_id"))
 
 
 def scan_roster_csv(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Roster rows with label and link, NULL text read as ''."""
     from cohortlens.sources.roster import normalise_roster
     return normalise_roster(tables.roster(spark, table_dir))
 
 
 def cohort_paths(spark: SparkSession, table_dir: str, prefix: str = "profiles/") -> DataFrame:
+    """Landed-profile and rejected-link file names of every roster cohort."""
     from cohortlens.operators.roster import cohort_paths as paths
     return paths(tables.roster(spark, table_dir), prefix)
 
@@ -177,16 +201,19 @@ def group_urls_by_cohort(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def roster_quality_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per cohort: rows, blank links, distinct links and repeated links."""
     from cohortlens.operators.roster import roster_quality_report as report
     return report(tables.roster(spark, table_dir))
 
 
 def scan_landed_cohorts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Cohorts that already have landed output, in either file layout."""
     from cohortlens.sources.landed import landed_cohorts
     return landed_cohorts(tables.landed_files(spark, table_dir).select("path"))
 
 
 def anti_join_landed(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Roster rows of cohorts that have not landed yet."""
     from cohortlens.operators.roster import anti_join_landed as anti
     from cohortlens.sources.landed import landed_cohorts
     landed = landed_cohorts(tables.landed_files(spark, table_dir).select("path"))
@@ -196,21 +223,25 @@ def anti_join_landed(spark: SparkSession, table_dir: str) -> DataFrame:
 # ---- responses -------------------------------------------------------------------
 
 def route_responses(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every lookup response classified as scraped, invalid or dropped."""
     from cohortlens.operators.responses import route_responses as route
     return route(tables.responses(spark, table_dir))
 
 
 def latest_response_per_url(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per link: attempts, first and last fetch time and the latest outcome."""
     from cohortlens.operators.responses import latest_response_per_url as latest
     return latest(tables.responses(spark, table_dir))
 
 
 def join_roster_responses(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every roster row paired with each response for its exact link."""
     from cohortlens.operators.responses import join_roster_responses as pair
     return pair(tables.roster(spark, table_dir), tables.responses(spark, table_dir))
 
 
 def audit_lookups(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per cohort: lookup attempts and their outcomes."""
     from cohortlens.operators import responses as resp
     routed = resp.route_attempts(tables.roster(spark, table_dir),
                                  tables.responses(spark, table_dir))
@@ -218,6 +249,7 @@ def audit_lookups(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def scan_profiles_json(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Response bodies that are JSON objects, parsed with the fixed profile schema."""
     from cohortlens.sources.profiles_json import profiles_from_bodies
     return profiles_from_bodies(tables.responses(spark, table_dir))
 
@@ -267,16 +299,19 @@ def sink_rejects_csv(spark: SparkSession, table_dir: str, out_dir: str | None =
 # ---- landed files ------------------------------------------------------------------
 
 def scan_raw_files(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Characters, bytes and lines of every landed file."""
     from cohortlens.sources.landed import raw_file_stats
     return raw_file_stats(tables.landed_files(spark, table_dir))
 
 
 def scan_json_elements(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every element of every landed JSON array file, with its kind."""
     from cohortlens.sources.landed import json_elements
     return json_elements(tables.landed_files(spark, table_dir))
 
 
 def filter_json_objects(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The object elements of landed array files, with key counts."""
     from cohortlens.sources.landed import json_objects
     return json_objects(tables.landed_files(spark, table_dir))
 
@@ -290,6 +325,7 @@ def repair_cohort_files(spark: SparkSession, table_dir: str, out_dir: str | None
 
 
 def audit_repair(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per cohort: array files and their element counts before and after keeping objects."""
     from cohortlens.plans.repair import repair_audit
     return repair_audit(tables.landed_files(spark, table_dir))
 
@@ -357,6 +393,7 @@ def replace_loaded_cohorts(spark: SparkSession, table_dir: str,
 
 
 def upsert_profile_docs(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Merge each person's newest landed profile into the collection; writes the result."""
     from cohortlens.operators import collection as coll
     from cohortlens.plans.collection import write_version
     from cohortlens.session import work_path
@@ -366,6 +403,7 @@ def upsert_profile_docs(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def dedupe_profile_docs(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Remove repeated documents, keeping the first loaded; writes the result."""
     from cohortlens.operators import collection as coll
     from cohortlens.plans.collection import write_version
     from cohortlens.session import work_path
@@ -376,6 +414,7 @@ def dedupe_profile_docs(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def collection_find(spark: SparkSession, table_dir: str, cohort: str = "Cohort_12",
                     degree: str = "MS") -> DataFrame:
+    """Documents of one cohort whose recent degree contains a text, chosen fields only."""
     from cohortlens.operators import collection as coll
     docs = tables.profile_docs(spark, table_dir)
     cond = (F.col("cohort") == cohort) & F.col("recent_degree").contains(degree)
@@ -384,11 +423,13 @@ def collection_find(spark: SparkSession, table_dir: str, cohort: str = "Cohort_1
 
 
 def collection_count(spark: SparkSession, table_dir: str, cohort: str = "Cohort_12") -> DataFrame:
+    """Number of documents of one cohort."""
     from cohortlens.operators import collection as coll
     return coll.count(tables.profile_docs(spark, table_dir), F.col("cohort") == cohort)
 
 
 def collection_update(spark: SparkSession, table_dir: str, cohort: str = "Cohort_12") -> DataFrame:
+    """Set state to 'Remote' and clear city for one cohort's documents; writes the new collection."""
     from cohortlens.operators import collection as coll
     from cohortlens.plans.collection import write_version
     from cohortlens.session import work_path
@@ -399,6 +440,7 @@ def collection_update(spark: SparkSession, table_dir: str, cohort: str = "Cohort
 
 
 def collection_delete(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Remove documents without an identifier or with negative years; writes the survivors."""
     from cohortlens.operators import collection as coll
     from cohortlens.plans.collection import write_version
     from cohortlens.session import work_path
@@ -409,12 +451,14 @@ def collection_delete(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def collection_truncate(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Empty a copy of the collection, keeping its definition."""
     from cohortlens.plans.collection import truncate
     table, _ = _docs_copy(spark, table_dir)
     return truncate(spark, table)
 
 
 def collection_drop(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Drop a copy of the collection with its data."""
     from cohortlens.plans.collection import drop
     table, _ = _docs_copy(spark, table_dir)
     return drop(spark, table)
@@ -423,41 +467,49 @@ def collection_drop(spark: SparkSession, table_dir: str) -> DataFrame:
 # ---- reports -------------------------------------------------------------------------
 
 def top_companies_by_cohort(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ten employers with most people per cohort."""
     from cohortlens.operators import analytics
     return analytics.top_companies_by_cohort(tables.profiles(spark, table_dir))
 
 
 def degree_mix_by_cohort(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Landed profiles per cohort and most recent degree."""
     from cohortlens.operators import analytics
     return analytics.degree_mix_by_cohort(tables.profiles(spark, table_dir))
 
 
 def language_counts_by_cohort(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Landed profiles per cohort and language."""
     from cohortlens.operators import analytics
     return analytics.language_counts_by_cohort(tables.profiles(spark, table_dir))
 
 
 def location_counts_by_cohort(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Landed profiles and people per cohort, country and city."""
     from cohortlens.operators import analytics
     return analytics.location_counts_by_cohort(tables.profiles(spark, table_dir))
 
 
 def cohort_experience_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per cohort: profiles, profiles with dated work, and years of experience statistics."""
     from cohortlens.operators import analytics
     return analytics.cohort_experience_summary(tables.profiles(spark, table_dir))
 
 
 def approx_distinct_companies_by_cohort(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Estimated number of distinct employers per cohort (HyperLogLog)."""
     from cohortlens.operators import analytics
     return analytics.approx_distinct_companies_by_cohort(tables.profiles(spark, table_dir))
 
 
 def approx_experience_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of years of experience per cohort."""
     from cohortlens.operators import analytics
     return analytics.approx_experience_quantiles(tables.profiles(spark, table_dir))
 
 
 def cohort_load_reconciliation(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per cohort id: roster rows and links, landed rows and people, collection documents."""
     from cohortlens.operators import analytics
     return analytics.cohort_load_reconciliation(tables.roster(spark, table_dir),
                                                 tables.profiles(spark, table_dir),
@@ -467,16 +519,19 @@ def cohort_load_reconciliation(spark: SparkSession, table_dir: str) -> DataFrame
 # ---- matching ----------------------------------------------------------------------------
 
 def profile_features(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Background tokens of each person's latest profile."""
     from cohortlens.operators import matching
     return matching.profile_features(tables.profiles(spark, table_dir))
 
 
 def background_similarity(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Jaccard score of every student-alumnus pair sharing a background token."""
     from cohortlens.operators import matching
     return matching.background_similarity(tables.profiles(spark, table_dir))
 
 
 def top5_alumni_matches(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The five alumni per student with the highest background similarity."""
     from cohortlens.operators import matching
     return matching.top5_alumni_matches(tables.profiles(spark, table_dir))
 
@@ -491,16 +546,19 @@ def recommend_alumni(spark: SparkSession, table_dir: str, out_dir: str | None =
 
 
 def interest_similarity(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Tf-idf cosine of students' and alumni's free-text interests."""
     from cohortlens.operators import matching
     return matching.interest_similarity(tables.profiles(spark, table_dir))
 
 
 def approx_top5_matches(spark: SparkSession, table_dir: str) -> DataFrame:
+    """About five similar alumni per student from MinHash candidates, scored exactly."""
     from cohortlens.operators import matching
     return matching.approx_top5_matches(tables.profiles(spark, table_dir))
 
 
 def alumni_employer_components(spark: SparkSession, table_dir: str) -> DataFrame:
+    """People grouped into networks linked by shared employers."""
     from cohortlens.operators import analytics, components, matching
     persons = matching.latest_persons(tables.profiles(spark, table_dir),
                                       [F.array_distinct(analytics.stripped_companies())
@@ -530,6 +588,7 @@ def stream_load_profiles(spark: SparkSession, table_dir: str, out_dir: str | Non
 
 
 def stream_route_responses(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running counts of lookup outcomes from a stream of responses; returns the result table."""
     from cohortlens.session import work_path
     from cohortlens.streaming import jobs
     schema, glob = _stream_source(spark, table_dir, tables.RESPONSES)
@@ -540,6 +599,7 @@ def stream_route_responses(spark: SparkSession, table_dir: str, out_dir: str | N
 
 
 def stream_lookup_audit_hourly(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lookup outcomes per UTC hour from a stream, late rows updating their hour; returns the table."""
     from cohortlens.session import work_path
     from cohortlens.streaming import jobs
     schema, glob = _stream_source(spark, table_dir, tables.RESPONSES)
@@ -550,6 +610,7 @@ def stream_lookup_audit_hourly(spark: SparkSession, table_dir: str, out_dir: str
 
 
 def stream_dedupe_responses(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each distinct response delivery once, from a stream; returns the written rows."""
     from cohortlens.session import work_path
     from cohortlens.streaming import jobs
     schema, glob = _stream_source(spark, table_dir, tables.RESPONSES)
@@ -562,11 +623,13 @@ def stream_dedupe_responses(spark: SparkSession, table_dir: str, out_dir: str |
 # ---- models --------------------------------------------------------------------------------
 
 def profile_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
+    """People clustered by background tokens (k-means)."""
     from cohortlens.operators import models
     return models.profile_clusters(tables.profiles(spark, table_dir))
 
 
 def profile_topic_model(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Interest topic mix per person from summaries and job descriptions (LDA)."""
     from cohortlens.operators import models
     return models.profile_topic_model(tables.profiles(spark, table_dir))
 
@@ -574,15 +637,18 @@ def profile_topic_model(spark: SparkSession, table_dir: str) -> DataFrame:
 # ---- further matching and collection checks ----------------------------------------------
 
 def interest_top5_matches(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The five alumni per student with the highest interest similarity."""
     from cohortlens.operators import matching
     return matching.interest_top5_matches(tables.profiles(spark, table_dir))
 
 
 def blended_recommendations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The five alumni per student by background and interest scores combined."""
     from cohortlens.operators import matching
     return matching.blended_recommendations(tables.profiles(spark, table_dir))
 
 
 def profile_drift(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Collection documents that differ from their person's latest landed profile."""
     from cohortlens.operators import collection as coll
     return coll.drift(tables.profile_docs(spark, table_dir), tables.profiles(spark, table_dir))
