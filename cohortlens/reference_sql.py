@@ -483,6 +483,49 @@ GROUP BY ALL"""
 
 STREAM_DEDUPE_RESPONSES = "SELECT DISTINCT url, fetched_at, http_status, body FROM responses"
 
+ALUMNI_EMPLOYER_COMPONENTS = f"""
+WITH RECURSIVE persons AS (
+  SELECT public_identifier, experiences FROM (
+    SELECT *, row_number() OVER (PARTITION BY public_identifier
+                                 ORDER BY scraped_at DESC NULLS LAST, record_id DESC) AS rn
+    FROM profiles WHERE {_strip('public_identifier')} <> '') WHERE rn = 1
+), edges AS (
+  SELECT DISTINCT public_identifier, {_strip('x.company')} AS company
+  FROM (SELECT public_identifier, unnest(experiences) AS x FROM persons)
+  WHERE x IS NOT NULL AND {_strip('x.company')} <> ''
+), linked AS (
+  SELECT DISTINCT a.public_identifier AS x, b.public_identifier AS y
+  FROM edges a JOIN edges b USING (company)
+), reach(x, y) AS (
+  SELECT public_identifier, public_identifier FROM persons
+  UNION
+  SELECT r.x, l.y FROM reach r JOIN linked l ON r.y = l.x
+)
+SELECT x AS public_identifier, min(y) AS component_id, count(*) AS component_size
+FROM reach GROUP BY x"""
+
+COLLECTION_TRUNCATE = """
+SELECT count(*) AS docs_before, CAST(0 AS BIGINT) AS docs_after, true AS still_exists
+FROM profile_docs"""
+
+COLLECTION_DROP = "SELECT true AS existed_before, false AS exists_after"
+
+_FLAT_FIELDS = _FLAT_COLS.split(", ")[1:]
+
+PROFILE_DRIFT = f"""{_FLAT}, newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY cohort, public_identifier
+                                 ORDER BY scraped_at DESC NULLS LAST, record_id DESC) AS rn
+    FROM flat WHERE {_strip('public_identifier')} <> '') WHERE rn = 1
+), compared AS (
+  SELECT d.doc_id, d.cohort, d.public_identifier,
+         list_filter([{", ".join(f"CASE WHEN d.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _FLAT_FIELDS)}],
+                     lambda v: v IS NOT NULL) AS changed_fields
+  FROM profile_docs d JOIN newest n ON d.cohort = n.cohort AND d.public_identifier = n.public_identifier
+)
+SELECT doc_id, cohort, public_identifier, changed_fields, len(changed_fields) AS n_changed
+FROM compared WHERE len(changed_fields) > 0"""
+
 BY_QUERY = {
     "flatten_profiles": FLATTEN_PROFILES,
     "flatten_education": FLATTEN_EDUCATION,
@@ -549,4 +592,8 @@ BY_QUERY = {
     "stream_route_responses": STREAM_ROUTE_RESPONSES,
     "stream_lookup_audit_hourly": STREAM_LOOKUP_AUDIT_HOURLY,
     "stream_dedupe_responses": STREAM_DEDUPE_RESPONSES,
+    "alumni_employer_components": ALUMNI_EMPLOYER_COMPONENTS,
+    "collection_truncate": COLLECTION_TRUNCATE,
+    "collection_drop": COLLECTION_DROP,
+    "profile_drift": PROFILE_DRIFT,
 }
