@@ -45,12 +45,6 @@ def response_outcome(body: Column | str) -> Column:
             .otherwise(DROPPED))
 
 
-def outcome_priority(outcome: Column) -> Column:
-    """Preference among several outcomes: scraped, then dropped, then invalid."""
-    return (F.when(outcome == SCRAPED, 0).when(outcome == DROPPED, 1)
-            .otherwise(2))
-
-
 def string_field(value: Column, key: str) -> Column:
     """The element's string value at a top-level key, else NULL."""
     return F.when(

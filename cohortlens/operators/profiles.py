@@ -52,11 +52,6 @@ def flatten_education(profiles: DataFrame, keep: list[str] | None = None,
     )
 
 
-def with_cohort_tag(df: DataFrame, path_col: str = "source_file",
-                    name: str = "cohort") -> DataFrame:
-    return df.withColumn(name, cohort_tag_from_path(path_col))
-
-
 def to_documents(profiles: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Flat, cohort-tagged documents: the 22 flat columns plus ``cohort``."""
     keep = keep or []

@@ -50,9 +50,6 @@ def quarantine(profiles: DataFrame, quarantine_path: str) -> DataFrame:
     return good
 
 
-FLAT_SCHEMA_COLUMNS = schemas.DOCUMENT_COLUMNS
-
-
 def documents_with_ids(docs: DataFrame, run_id: str) -> DataFrame:
     """Give new documents a collection id and an insert time."""
     return docs.select(

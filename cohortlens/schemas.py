@@ -73,12 +73,6 @@ COLLECTION = T.StructType(
     + [T.StructField("loaded_at", T.TimestampType())]
 )
 
-ROSTER_CSV = T.StructType([
-    T.StructField("roster_seq", T.LongType()),
-    T.StructField("cohort_label", T.StringType()),
-    T.StructField("profile_url", T.StringType()),
-])
-
 RESPONSES = T.StructType([
     T.StructField("url", T.StringType()),
     T.StructField("fetched_at", T.TimestampType()),
