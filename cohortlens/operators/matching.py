@@ -115,7 +115,10 @@ def background_similarity(profiles: DataFrame, student_cohort: str = STUDENT_COH
                           **salt_options) -> DataFrame:
     """student_id, alumni_id, shared, score for pairs sharing a token."""
     persons = materialised(person_tokens(profiles))
-    students, alumni = _role_tokens(persons, student_cohort)
+    return _all_pairs(*_role_tokens(persons, student_cohort), **salt_options)
+
+
+def _all_pairs(students: DataFrame, alumni: DataFrame, **salt_options) -> DataFrame:
     pairs = pair_join(students, alumni, ["token"], "alumni_id", **salt_options)
     shared = (pairs.groupBy("student_id", "alumni_id", "n_s", "n_a")
               .agg(F.count(F.lit(1)).alias("shared")))
@@ -135,9 +138,95 @@ def top_k(scores: DataFrame, k: int = 5) -> DataFrame:
                     F.col("match_rank").cast("int")))
 
 
+def _carry_sets(students: DataFrame, alumni: DataFrame, persons: DataFrame,
+                student_cohort: str):
+    """Token rows of both sides with each person's whole token set attached."""
+    is_student = F.coalesce(F.col("cohort") == student_cohort, F.lit(False))
+    sets = persons.select("public_identifier", is_student.alias("s"), "tokens")
+    st = students.join(sets.where("s").select(F.col("public_identifier").alias("student_id"),
+                                              F.col("tokens").alias("ts")), "student_id")
+    al = alumni.join(sets.where(~F.col("s")).select(F.col("public_identifier").alias("alumni_id"),
+                                                    F.col("tokens").alias("ta")), "alumni_id")
+    return st, al
+
+
+def _score_candidates(pairs: DataFrame) -> DataFrame:
+    """Exact Jaccard of candidate pairs from their carried token sets."""
+    cands = (pairs.groupBy("student_id", "alumni_id")
+             .agg(F.first("ts").alias("ts"), F.first("ta").alias("ta")))
+    shared = F.size(F.array_intersect("ts", "ta"))
+    union = F.size(F.array_union("ts", "ta"))
+    return (cands.select("student_id", "alumni_id", shared.alias("shared"), union.alias("union"))
+            .where(F.col("shared") > 0)
+            .withColumn("score", (F.col("shared") / F.col("union")).cast("double")))
+
+
+DEFAULT_MAX_PAIR_ROWS = 200_000_000
+
+
 def top5_alumni_matches(profiles: DataFrame, student_cohort: str = STUDENT_COHORT,
-                        k: int = 5, **salt_options) -> DataFrame:
-    return top_k(background_similarity(profiles, student_cohort, **salt_options), k)
+                        k: int = 5, rare_alumni: int = 1000,
+                        max_pair_rows: int = DEFAULT_MAX_PAIR_ROWS, **join_options) -> DataFrame:
+    """Exact top-k alumni per student; the plan is chosen by cost.
+
+    The rows an all-pairs token join would produce, the sum over tokens of
+    students x alumni holding it, are counted from per-token counts first.
+    Up to ``max_pair_rows`` every sharing pair is scored and ranked.  Beyond
+    that, the pruned plan below avoids forming every pair; both give the
+    same result.
+
+    Pruned plan:
+
+    1. Candidates sharing a *rare* token (held by at most ``rare_alumni``
+       alumni) are scored exactly; a student's k-th best score among them,
+       shared/union, is a lower bound on its true k-th best score.
+    2. A pair reaching that bound shares at least o = floor(shared * |S| /
+       union) tokens, so it shares one of the student's |S'| - o + 1 rarest
+       tokens (S' = tokens some alumnus holds, ordered by alumni count, then
+       text).  Only that prefix is joined, so the tokens nearly everyone
+       holds (the quadratic part of an all-pairs join) drop out for every
+       student with a useful bound; a student without k rare candidates
+       keeps all its tokens.
+    3. Candidates are scored exactly and ranked (ties to the smaller id).
+    Pairs scoring at least the bound are all candidates, so the result
+    equals ranking every pair.
+    """
+    persons = materialised(person_tokens(profiles))
+    students, alumni = _role_tokens(persons, student_cohort)
+    freq = alumni.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    work = (students.groupBy("token").agg(F.count(F.lit(1)).alias("ns"))
+            .join(freq, "token").agg(F.sum(F.col("ns") * F.col("df"))).first()[0] or 0)
+    if work <= max_pair_rows:
+        return top_k(_all_pairs(students, alumni, **join_options).drop("shared"), k)
+    return _pruned_top_k(persons, students, alumni, freq, student_cohort, k, rare_alumni,
+                         **join_options)
+
+
+def _pruned_top_k(persons, students, alumni, freq, student_cohort, k, rare_alumni,
+                  **join_options) -> DataFrame:
+    """The pruned plan of :func:`top5_alumni_matches` (steps 1-3 there)."""
+    # student tokens that some alumnus holds, with that alumnus count
+    st_tokens = materialised(students.join(freq, "token"))
+    st, al = _carry_sets(st_tokens, alumni, persons, student_cohort)
+
+    rare = st.where(F.col("df") <= rare_alumni)
+    first = _score_candidates(pair_join(rare, al, ["token"], "alumni_id", **join_options))
+    w = Window.partitionBy("student_id").orderBy(F.col("score").desc(), F.col("alumni_id").asc())
+    bound = (first.withColumn("r", F.row_number().over(w)).where(F.col("r") == k)
+             .select("student_id", "shared", "union"))
+
+    ranked = F.sort_array(F.collect_list(F.struct("df", "token")))
+    per_student = (st_tokens.groupBy("student_id")
+                   .agg(F.first("n_s").alias("n_s"), ranked.alias("order"))
+                   .join(bound, "student_id", "left"))
+    overlap = F.coalesce(F.floor(F.col("shared") * F.col("n_s") / F.col("union")), F.lit(0))
+    prefix_len = (F.size("order") - overlap + 1).cast("int")
+    prefix = per_student.select(
+        "student_id",
+        F.explode(F.slice(F.col("order.token"), 1, F.greatest(prefix_len, F.lit(1)))).alias("token"))
+    pst, _ = _carry_sets(prefix, alumni, persons, student_cohort)
+    final = _score_candidates(pair_join(pst, al, ["token"], "alumni_id", **join_options))
+    return top_k(final.select("student_id", "alumni_id", "score"), k)
 
 
 # ---- interest similarity (TF-IDF cosine) ------------------------------------------------

@@ -273,3 +273,18 @@ def test_interest_top5_orders_by_score_then_id(people):
         got[r.student_id].append((r.match_rank, r.alumni_id))
     for s, cands in by_s.items():
         assert [a for _, a in sorted(got[s])] == [a for _, a in sorted(cands)[:5]]
+
+
+@pytest.mark.parametrize("rare", [0, 2, 5, 20])
+def test_pruned_top5_equals_ranking_all_pairs(people, rare):
+    rows, df = people
+    want = defaultdict(list)
+    for (s, a), (_, score) in _brute_jaccard(rows).items():
+        want[s].append((-score, a))
+    got = defaultdict(list)
+    for r in matching.top5_alumni_matches(df, rare_alumni=rare, max_pair_rows=0).collect():
+        got[r.student_id].append((r.match_rank, r.alumni_id, r.score))
+    assert set(got) == set(want)
+    for s, cands in want.items():
+        top = sorted(cands)[:5]
+        assert [(a, round(-n, 12)) for n, a in top] == [(a, round(sc, 12)) for _, a, sc in sorted(got[s])]

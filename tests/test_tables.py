@@ -362,3 +362,13 @@ def test_profiles_from_bodies_brute_force(spark, table_dir, duck):
                     ent(r.experiences, ["title", "company", "description", "starts_at", "ends_at"]),
                     ent(r.certifications, ["name"])))
     assert _sorted(got) == _sorted(want)
+
+
+@pytest.mark.parametrize("rare", [0, 3, 30])
+def test_pruned_top5_on_tables(spark, table_dir, rare):
+    from cohortlens.operators import matching
+    from cohortlens.sources import tables
+    profiles = tables.profiles(spark, table_dir)
+    full = matching.top_k(matching.background_similarity(profiles), 5)
+    pruned = matching.top5_alumni_matches(profiles, rare_alumni=rare, max_pair_rows=0)
+    assert _sorted(pruned.collect()) == _sorted(full.collect())
