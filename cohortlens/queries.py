@@ -584,7 +584,9 @@ def stream_load_profiles(spark: SparkSession, table_dir: str, out_dir: str | Non
     jobs.run_to_end(jobs.load_profiles_stream(spark, table_dir, schema, f"{out}/table",
                                               f"{out}/checkpoint", glob=glob))
     cols = ["record_id"] + schemas.DOCUMENT_COLUMNS
-    return spark.read.parquet(f"{out}/table").select(*cols)
+    # read with the written schema: no type inference on cohort folder names
+    flat = prof.to_documents(spark.createDataFrame([], schema), keep=["record_id"]).schema
+    return spark.read.schema(flat).parquet(f"{out}/table").select(*cols)
 
 
 def stream_route_responses(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
