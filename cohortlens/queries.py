@@ -569,6 +569,15 @@ def alumni_employer_components(spark: SparkSession, table_dir: str) -> DataFrame
 
 # ---- streaming ---------------------------------------------------------------------------
 
+def _read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A streamed result table; a stream that saw no rows wrote none."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _stream_source(spark: SparkSession, table_dir: str, name: str):
     """The table folder as a stream source, picking up only ``name``'s files."""
     from cohortlens.session import table_path
@@ -597,7 +606,7 @@ def stream_route_responses(spark: SparkSession, table_dir: str, out_dir: str | N
     out = out_dir or work_path(spark, "stream_route_counts")
     jobs.run_to_end(jobs.route_counts_stream(spark, table_dir, schema, f"{out}/table",
                                              f"{out}/checkpoint", glob=glob))
-    return spark.read.parquet(f"{out}/table").select("outcome", "n_rows")
+    return _read_result(spark, f"{out}/table", "outcome string, n_rows bigint")
 
 
 def stream_lookup_audit_hourly(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -608,7 +617,8 @@ def stream_lookup_audit_hourly(spark: SparkSession, table_dir: str, out_dir: str
     out = out_dir or work_path(spark, "stream_hourly_audit")
     jobs.run_to_end(jobs.hourly_audit_stream(spark, table_dir, schema, f"{out}/table",
                                              f"{out}/checkpoint", glob=glob))
-    return spark.read.parquet(f"{out}/table").select("window_start", "outcome", "n_rows")
+    return _read_result(spark, f"{out}/table",
+                        "window_start timestamp, outcome string, n_rows bigint")
 
 
 def stream_dedupe_responses(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -619,7 +629,8 @@ def stream_dedupe_responses(spark: SparkSession, table_dir: str, out_dir: str |
     out = out_dir or work_path(spark, "stream_deduped_responses")
     jobs.run_to_end(jobs.dedupe_responses_stream(spark, table_dir, schema, f"{out}/table",
                                                  f"{out}/checkpoint", glob=glob))
-    return spark.read.parquet(f"{out}/table").select("url", "fetched_at", "http_status", "body")
+    return _read_result(spark, f"{out}/table",
+                        "url string, fetched_at timestamp, http_status int, body string")
 
 
 # ---- models --------------------------------------------------------------------------------
