@@ -108,8 +108,9 @@ def test_profile_features_match_python(people):
     assert dict(got) == {p: t for p, t in want.items() if t}
 
 
-@pytest.mark.parametrize("options", [{}, {"max_broadcast_rows": 0, "rows_per_bucket": 3}],
-                         ids=["broadcast", "salted"])
+@pytest.mark.parametrize("options", [{}, {"max_broadcast_rows": 0, "rows_per_bucket": 3},
+                                     {"max_broadcast_bytes": 1}],
+                         ids=["broadcast", "salted", "too-many-bytes"])
 def test_background_similarity_brute_force(people, options):
     rows, df = people
     got = {(r.student_id, r.alumni_id): (r.shared, r.score)
