@@ -22,7 +22,6 @@ def read_roster_csv(spark: SparkSession, path: str, label_col: str = "Cohort",
     """
     raw = (spark.read.option("header", "true").option("multiLine", "true")
            .option("escape", '"').option("inferSchema", "false")
-           .option("nullValue", None).option("emptyValue", "")
            .csv(path))
     seq = (F.col(seq_col).cast("long") if seq_col
            else F.monotonically_increasing_id())
