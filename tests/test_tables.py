@@ -21,7 +21,8 @@ from cohortlens import queries as q
 from cohortlens import reference_sql
 
 TABLES = ["roster", "responses", "profiles", "landed_files", "profile_docs"]
-SCALES = ["sf0.001", "odd"]
+# table folders under TEST_DATA_DIR to check; TEST_SCALES picks others
+SCALES = os.environ.get("TEST_SCALES", "sf0.001,odd").split(",")
 
 
 def _norm(v):
