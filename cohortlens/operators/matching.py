@@ -7,10 +7,14 @@ cohort (the newest by default), alumni all other persons.
 
 Background similarity is the Jaccard score of two persons' token sets.  Only
 pairs sharing a token are ever formed: students and alumni are joined on the
-token, then pair counts are aggregated.  The token join is salted, so a token
-held by a large share of people is spread over many tasks.  Top-k uses a
-window with ``row_number`` that Spark plans as a per-partition group limit
-before the shuffle.
+token, then pair counts are aggregated.  The student side of that join is
+broadcast when it is measured to be small, with the alumni spread by id, so
+each task scores its own alumni and no token can skew the join; otherwise
+the join is salted, so a token held by a large share of people is spread
+over many tasks.  The exact top-5 chooses by cost between ranking every
+sharing pair and a prefix-filtered plan that skips near-universal tokens.
+Top-k uses a window with ``row_number`` that Spark plans as a per-partition
+group limit before the shuffle.
 """
 
 from __future__ import annotations
