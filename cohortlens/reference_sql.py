@@ -526,6 +526,38 @@ PROFILE_DRIFT = f"""{_FLAT}, newest AS (
 SELECT doc_id, cohort, public_identifier, changed_fields, len(changed_fields) AS n_changed
 FROM compared WHERE len(changed_fields) > 0"""
 
+INTEREST_SIMILARITY = f"""
+WITH persons AS (
+  SELECT public_identifier, cohort, text FROM (
+    SELECT public_identifier,
+           split_part(regexp_replace(source_file, '^.*/', ''), '.', 1) AS cohort,
+           concat_ws(' ', headline, summary,
+                     array_to_string(list_transform(experiences, lambda x: x.description), ' '),
+                     array_to_string(list_transform(volunteer_work, lambda x: x.title), ' '),
+                     array_to_string(list_transform(certifications, lambda x: x.name), ' ')) AS text,
+           row_number() OVER (PARTITION BY public_identifier
+                              ORDER BY scraped_at DESC NULLS LAST, record_id DESC) AS rn
+    FROM profiles WHERE {_strip('public_identifier')} <> '') WHERE rn = 1
+), terms AS (
+  SELECT public_identifier, cohort = 'Cohort_30' AS is_student, lower(t) AS term
+  FROM (SELECT public_identifier, cohort, unnest(regexp_extract_all(text, '[\\p{{L}}\\p{{N}}]+')) AS t
+        FROM persons)
+), tf AS (
+  SELECT public_identifier, is_student, term, count(*) AS tf FROM terms GROUP BY ALL
+), df AS (
+  SELECT term, count(*) AS df FROM tf GROUP BY term
+), w AS (
+  SELECT public_identifier, is_student, term,
+         tf * ln(((SELECT count(*) FROM persons) + 1.0) / (df + 1.0)) AS w
+  FROM tf JOIN df USING (term)
+), n AS (
+  SELECT public_identifier, is_student, term, w / sqrt(sum(w * w) OVER (PARTITION BY public_identifier)) AS w
+  FROM w
+)
+SELECT s.public_identifier AS student_id, a.public_identifier AS alumni_id, sum(s.w * a.w) AS score
+FROM n s JOIN n a ON s.term = a.term AND s.is_student AND NOT a.is_student
+GROUP BY ALL HAVING sum(s.w * a.w) > 0"""
+
 BY_QUERY = {
     "flatten_profiles": FLATTEN_PROFILES,
     "flatten_education": FLATTEN_EDUCATION,

@@ -373,3 +373,14 @@ def test_pruned_top5_on_tables(spark, table_dir, rare):
     full = matching.top_k(matching.background_similarity(profiles), 5)
     pruned = matching.top5_alumni_matches(profiles, rare_alumni=rare, max_pair_rows=0)
     assert _sorted(pruned.collect()) == _sorted(full.collect())
+
+
+def test_interest_similarity_equals_sql_within_rounding(spark, table_dir, duck):
+    got = {(r.student_id, r.alumni_id): r.score for r in q.interest_similarity(spark, table_dir).collect()}
+    want = {(r[0], r[1]): r[2] for r in duck.execute(reference_sql.INTEREST_SIMILARITY).fetchall()}
+    # pairs whose score is positive only by rounding noise may differ
+    tiny = 1e-12
+    assert {k for k, v in got.items() if v > tiny} == {k for k, v in want.items() if v > tiny}
+    for k, v in want.items():
+        if v > tiny:
+            assert math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-12)
