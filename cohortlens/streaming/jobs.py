@@ -1,7 +1,8 @@
 """Structured Streaming jobs over landing folders.
 
 Every job takes a source folder of Parquet files (new files are picked up as
-they land), an output folder and a checkpoint folder.  The checkpoint holds
+they land; ``max_files_per_trigger`` bounds each micro-batch), an output
+folder and a checkpoint folder.  The checkpoint holds
 the source offsets and the operator state, so a stopped job restarted with
 the same checkpoint resumes where it left off: no record is lost or
 repeated.
@@ -55,9 +56,10 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 def load_profiles_stream(spark: SparkSession, source: str, schema: StructType,
                          out_dir: str, checkpoint: str,
-                         available_now: bool = True, glob: str | None = None) -> StreamingQuery:
+                         available_now: bool = True, glob: str | None = None,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Flatten landing profiles continuously into ``out_dir`` (append, by cohort)."""
-    docs = prof.to_documents(read_stream(spark, source, schema, glob=glob), keep=["record_id"])
+    docs = prof.to_documents(read_stream(spark, source, schema, max_files_per_trigger, glob=glob), keep=["record_id"])
     writer = (docs.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).partitionBy("cohort")
               .option("path", out_dir))
@@ -72,9 +74,10 @@ def _overwrite_each_batch(path: str):
 
 def route_counts_stream(spark: SparkSession, source: str, schema: StructType,
                         out_dir: str, checkpoint: str,
-                        available_now: bool = True, glob: str | None = None) -> StreamingQuery:
+                        available_now: bool = True, glob: str | None = None,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running count of lookup outcomes (outcome, n_rows)."""
-    counts = (read_stream(spark, source, schema, glob=glob)
+    counts = (read_stream(spark, source, schema, max_files_per_trigger, glob=glob)
               .select(json_kind.response_outcome("body").alias("outcome"))
               .groupBy("outcome").agg(F.count(F.lit(1)).alias("n_rows")))
     writer = (counts.writeStream.outputMode("complete")
@@ -85,9 +88,10 @@ def route_counts_stream(spark: SparkSession, source: str, schema: StructType,
 
 def hourly_audit_stream(spark: SparkSession, source: str, schema: StructType,
                         out_dir: str, checkpoint: str,
-                        available_now: bool = True, glob: str | None = None) -> StreamingQuery:
+                        available_now: bool = True, glob: str | None = None,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Outcome counts per whole UTC hour of fetch time (window_start, outcome, n_rows)."""
-    rows = read_stream(spark, source, schema, glob=glob).select(
+    rows = read_stream(spark, source, schema, max_files_per_trigger, glob=glob).select(
         F.window("fetched_at", "1 hour").start.alias("window_start"),
         json_kind.response_outcome("body").alias("outcome"))
     counts = rows.groupBy("window_start", "outcome").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -99,9 +103,10 @@ def hourly_audit_stream(spark: SparkSession, source: str, schema: StructType,
 
 def dedupe_responses_stream(spark: SparkSession, source: str, schema: StructType,
                             out_dir: str, checkpoint: str,
-                            available_now: bool = True, glob: str | None = None) -> StreamingQuery:
+                            available_now: bool = True, glob: str | None = None,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Each distinct (url, fetched_at, http_status, body) delivery, once."""
-    rows = (read_stream(spark, source, schema, glob=glob)
+    rows = (read_stream(spark, source, schema, max_files_per_trigger, glob=glob)
             .select("url", "fetched_at", "http_status", "body")
             .dropDuplicates(["url", "fetched_at", "http_status", "body"]))
     writer = (rows.writeStream.format("parquet").outputMode("append")

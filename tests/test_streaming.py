@@ -31,7 +31,8 @@ def test_stream_load_restart_exactly_once(spark, scratch):
     # restart with the same checkpoint after more files landed, then again
     _land(profiles_df(spark, rows[5:9]), landing, "b")
     _land(profiles_df(spark, rows[9:]), landing, "c")
-    jobs.run_to_end(jobs.load_profiles_stream(spark, landing, PROFILE_TABLE, out, ckpt))
+    jobs.run_to_end(jobs.load_profiles_stream(spark, landing, PROFILE_TABLE, out, ckpt,
+                                              max_files_per_trigger=1))
     jobs.run_to_end(jobs.load_profiles_stream(spark, landing, PROFILE_TABLE, out, ckpt))
     got = sorted(r.record_id for r in spark.read.parquet(out).collect())
     assert got == list(range(12))
