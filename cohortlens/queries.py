@@ -9,6 +9,8 @@ return what they wrote, read back from storage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,23 @@ from cohortlens.functions import education as edu
 from cohortlens.functions import experience as exp
 from cohortlens.functions import lists
 from cohortlens.functions.cohort import cohort_tag_from_path, parse_cohort_id
+from cohortlens.operators import analytics, components, matching, models
+from cohortlens.operators import collection as coll
 from cohortlens.operators import profiles as prof
+from cohortlens.operators import responses as resp
+from cohortlens.operators import roster as ro
+from cohortlens.plans import extract
+from cohortlens.plans.collection import (append_documents, create_database, drop,
+                                         save_collection, truncate, write_version)
+from cohortlens.plans.load import documents_with_ids, quarantine
+from cohortlens.plans.load import load_profiles as load
+from cohortlens.plans.repair import repair_audit, repair_files
+from cohortlens.session import table_path, work_path
 from cohortlens.sources import tables
+from cohortlens.sources.landed import json_elements, json_objects, landed_cohorts, raw_file_stats
+from cohortlens.sources.profiles_json import profiles_from_bodies
+from cohortlens.sources.roster import normalise_roster
+from cohortlens.streaming import jobs
 
 
 # ---- flattening --------------------------------------------------------------
@@ -180,21 +197,17 @@ def parse_cohort_id_query(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def scan_roster_csv(spark: SparkSession, table_dir: str) -> DataFrame:
     """Roster rows with label and link, NULL text read as ''."""
-    from cohortlens.sources.roster import normalise_roster
     return normalise_roster(tables.roster(spark, table_dir))
 
 
 def cohort_paths(spark: SparkSession, table_dir: str, prefix: str = "profiles/") -> DataFrame:
     """Landed-profile and rejected-link file names of every roster cohort."""
-    from cohortlens.operators.roster import cohort_paths as paths
-    return paths(tables.roster(spark, table_dir), prefix)
+    return ro.cohort_paths(tables.roster(spark, table_dir), prefix)
 
 
 def group_urls_by_cohort(spark: SparkSession, table_dir: str) -> DataFrame:
     """Links per cohort in roster order; unparseable labels are reported to a
     table under the shared folder rather than stopping the job."""
-    from cohortlens.operators import roster as ro
-    from cohortlens.session import work_path
     r = tables.roster(spark, table_dir)
     ro.unparseable_labels(r).write.parquet(work_path(spark, "unparseable_labels"))
     return ro.group_urls_by_cohort(r)
@@ -202,47 +215,40 @@ def group_urls_by_cohort(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def roster_quality_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per cohort: rows, blank links, distinct links and repeated links."""
-    from cohortlens.operators.roster import roster_quality_report as report
-    return report(tables.roster(spark, table_dir))
+    return ro.roster_quality_report(tables.roster(spark, table_dir))
 
 
 def scan_landed_cohorts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Cohorts that already have landed output, in either file layout."""
-    from cohortlens.sources.landed import landed_cohorts
     return landed_cohorts(tables.landed_files(spark, table_dir).select("path"))
 
 
 def anti_join_landed(spark: SparkSession, table_dir: str) -> DataFrame:
     """Roster rows of cohorts that have not landed yet."""
-    from cohortlens.operators.roster import anti_join_landed as anti
-    from cohortlens.sources.landed import landed_cohorts
     landed = landed_cohorts(tables.landed_files(spark, table_dir).select("path"))
-    return anti(tables.roster(spark, table_dir), landed)
+    return ro.anti_join_landed(tables.roster(spark, table_dir), landed)
 
 
 # ---- responses -------------------------------------------------------------------
 
 def route_responses(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every lookup response classified as scraped, invalid or dropped."""
-    from cohortlens.operators.responses import route_responses as route
-    return route(tables.responses(spark, table_dir))
+    return resp.route_responses(tables.responses(spark, table_dir))
 
 
 def latest_response_per_url(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per link: attempts, first and last fetch time and the latest outcome."""
-    from cohortlens.operators.responses import latest_response_per_url as latest
-    return latest(tables.responses(spark, table_dir))
+    return resp.latest_response_per_url(tables.responses(spark, table_dir))
 
 
 def join_roster_responses(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every roster row paired with each response for its exact link."""
-    from cohortlens.operators.responses import join_roster_responses as pair
-    return pair(tables.roster(spark, table_dir), tables.responses(spark, table_dir))
+    return resp.join_roster_responses(tables.roster(spark, table_dir),
+                                      tables.responses(spark, table_dir))
 
 
 def audit_lookups(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per cohort: lookup attempts and their outcomes."""
-    from cohortlens.operators import responses as resp
     routed = resp.route_attempts(tables.roster(spark, table_dir),
                                  tables.responses(spark, table_dir))
     return resp.audit_counts(routed)
@@ -250,14 +256,11 @@ def audit_lookups(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def scan_profiles_json(spark: SparkSession, table_dir: str) -> DataFrame:
     """Response bodies that are JSON objects, parsed with the fixed profile schema."""
-    from cohortlens.sources.profiles_json import profiles_from_bodies
     return profiles_from_bodies(tables.responses(spark, table_dir))
 
 
 def extract_cohorts(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write landed objects, rejects and audit per cohort; return the audit."""
-    from cohortlens.plans import extract
-    from cohortlens.session import work_path
     out = out_dir or work_path(spark, "extract_cohorts")
     return extract.extract_cohorts(spark, tables.roster(spark, table_dir),
                                    tables.responses(spark, table_dir), out)
@@ -265,15 +268,12 @@ def extract_cohorts(spark: SparkSession, table_dir: str, out_dir: str | None = N
 
 def resume_extract_cohorts(spark: SparkSession, table_dir: str, out_dir: str) -> DataFrame:
     """Finish an extract into ``out_dir``, skipping cohorts already landed there."""
-    from cohortlens.plans import extract
     return extract.extract_cohorts(spark, tables.roster(spark, table_dir),
                                    tables.responses(spark, table_dir), out_dir)
 
 
 def sink_cohort_json(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write scraped objects, one JSON Lines dataset per cohort; return what was written."""
-    from cohortlens.plans import extract
-    from cohortlens.session import work_path
     out = out_dir or work_path(spark, "cohort_objects")
     staged = f"{out}/_staged"
     (extract.scraped_objects(tables.roster(spark, table_dir), tables.responses(spark, table_dir))
@@ -285,8 +285,6 @@ def sink_cohort_json(spark: SparkSession, table_dir: str, out_dir: str | None =
 
 def sink_rejects_csv(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write failed links, one header-less CSV dataset per cohort; return them."""
-    from cohortlens.plans import extract
-    from cohortlens.session import work_path
     out = out_dir or work_path(spark, "cohort_rejects")
     staged = f"{out}/_staged"
     extract.rejected_urls(tables.roster(spark, table_dir),
@@ -300,33 +298,27 @@ def sink_rejects_csv(spark: SparkSession, table_dir: str, out_dir: str | None =
 
 def scan_raw_files(spark: SparkSession, table_dir: str) -> DataFrame:
     """Characters, bytes and lines of every landed file."""
-    from cohortlens.sources.landed import raw_file_stats
     return raw_file_stats(tables.landed_files(spark, table_dir))
 
 
 def scan_json_elements(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every element of every landed JSON array file, with its kind."""
-    from cohortlens.sources.landed import json_elements
     return json_elements(tables.landed_files(spark, table_dir))
 
 
 def filter_json_objects(spark: SparkSession, table_dir: str) -> DataFrame:
     """The object elements of landed array files, with key counts."""
-    from cohortlens.sources.landed import json_objects
     return json_objects(tables.landed_files(spark, table_dir))
 
 
 def repair_cohort_files(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write repaired array files and a problem report to a new location."""
-    from cohortlens.plans.repair import repair_files
-    from cohortlens.session import work_path
     out = out_dir or work_path(spark, "repaired_files")
     return repair_files(tables.landed_files(spark, table_dir), out)
 
 
 def audit_repair(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per cohort: array files and their element counts before and after keeping objects."""
-    from cohortlens.plans.repair import repair_audit
     return repair_audit(tables.landed_files(spark, table_dir))
 
 
@@ -334,8 +326,6 @@ def audit_repair(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def load_profiles(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten and tag all profiles into a cohort-partitioned table; return it."""
-    from cohortlens.plans.load import load_profiles as load
-    from cohortlens.session import work_path
     out = out_dir or work_path(spark, "flat_profiles")
     return load(tables.profiles(spark, table_dir), out)
 
@@ -345,9 +335,6 @@ def quarantine_invalid_profiles(spark: SparkSession, table_dir: str,
     """Write rows without an identifier to a quarantine table and return them.
 
     The good rows are handed on to the load, which writes them too."""
-    from cohortlens.plans.load import load_profiles as load
-    from cohortlens.plans.load import quarantine
-    from cohortlens.session import work_path
     out = out_dir or work_path(spark, "quarantine")
     good = quarantine(tables.profiles(spark, table_dir), f"{out}/bad")
     load(good, f"{out}/flat")
@@ -355,25 +342,19 @@ def quarantine_invalid_profiles(spark: SparkSession, table_dir: str,
 
 
 def _collection_db(spark: SparkSession) -> str:
-    import uuid
 
-    from cohortlens.plans.collection import create_database
-    from cohortlens.session import work_path
     name = "collection_" + uuid.uuid4().hex[:12]
     return create_database(spark, name, work_path(spark, "collection_db"))
 
 
 def _docs_copy(spark: SparkSession, table_dir: str) -> tuple[str, DataFrame]:
     """Copy the existing documents into a fresh collection table."""
-    from cohortlens.plans.collection import save_collection
     table = f"{_collection_db(spark)}.profile_docs"
     return table, save_collection(tables.profile_docs(spark, table_dir), table)
 
 
 def collection_append(spark: SparkSession, table_dir: str) -> DataFrame:
     """Append a fresh load of all profiles to a copy of the collection."""
-    from cohortlens.plans.collection import append_documents
-    from cohortlens.plans.load import documents_with_ids
     table, _ = _docs_copy(spark, table_dir)
     new_docs = documents_with_ids(prof.to_documents(tables.profiles(spark, table_dir)), "load")
     out = append_documents(new_docs, table)
@@ -383,9 +364,6 @@ def collection_append(spark: SparkSession, table_dir: str) -> DataFrame:
 def replace_loaded_cohorts(spark: SparkSession, table_dir: str,
                            cohorts: tuple[str, ...] = ("Cohort_3", "Cohort_12", "Cohort_30")) -> DataFrame:
     """Reload some cohorts into a copy of the collection, replacing their documents."""
-    from cohortlens.operators import collection as coll
-    from cohortlens.plans.collection import write_version
-    from cohortlens.session import work_path
     docs = tables.profile_docs(spark, table_dir)
     new_docs = prof.to_documents(tables.profiles(spark, table_dir))
     merged = coll.replace_cohorts(docs, new_docs, list(cohorts))
@@ -394,9 +372,6 @@ def replace_loaded_cohorts(spark: SparkSession, table_dir: str,
 
 def upsert_profile_docs(spark: SparkSession, table_dir: str) -> DataFrame:
     """Merge each person's newest landed profile into the collection; writes the result."""
-    from cohortlens.operators import collection as coll
-    from cohortlens.plans.collection import write_version
-    from cohortlens.session import work_path
     merged = coll.upsert_latest(tables.profile_docs(spark, table_dir),
                                 tables.profiles(spark, table_dir))
     return write_version(merged, work_path(spark, "upserted_collection"))
@@ -404,9 +379,6 @@ def upsert_profile_docs(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def dedupe_profile_docs(spark: SparkSession, table_dir: str) -> DataFrame:
     """Remove repeated documents, keeping the first loaded; writes the result."""
-    from cohortlens.operators import collection as coll
-    from cohortlens.plans.collection import write_version
-    from cohortlens.session import work_path
     kept = coll.dedupe(tables.profile_docs(spark, table_dir))
     return write_version(kept.select(*schemas.COLLECTION_COLUMNS),
                          work_path(spark, "deduped_collection"))
@@ -415,7 +387,6 @@ def dedupe_profile_docs(spark: SparkSession, table_dir: str) -> DataFrame:
 def collection_find(spark: SparkSession, table_dir: str, cohort: str = "Cohort_12",
                     degree: str = "MS") -> DataFrame:
     """Documents of one cohort whose recent degree contains a text, chosen fields only."""
-    from cohortlens.operators import collection as coll
     docs = tables.profile_docs(spark, table_dir)
     cond = (F.col("cohort") == cohort) & F.col("recent_degree").contains(degree)
     return coll.find(docs, cond, ["doc_id", "public_identifier", "recent_degree",
@@ -424,15 +395,11 @@ def collection_find(spark: SparkSession, table_dir: str, cohort: str = "Cohort_1
 
 def collection_count(spark: SparkSession, table_dir: str, cohort: str = "Cohort_12") -> DataFrame:
     """Number of documents of one cohort."""
-    from cohortlens.operators import collection as coll
     return coll.count(tables.profile_docs(spark, table_dir), F.col("cohort") == cohort)
 
 
 def collection_update(spark: SparkSession, table_dir: str, cohort: str = "Cohort_12") -> DataFrame:
     """Set state to 'Remote' and clear city for one cohort's documents; writes the new collection."""
-    from cohortlens.operators import collection as coll
-    from cohortlens.plans.collection import write_version
-    from cohortlens.session import work_path
     docs = tables.profile_docs(spark, table_dir).select(*schemas.COLLECTION_COLUMNS)
     updated = coll.update(docs, F.col("cohort") == cohort,
                           {"state": F.lit("Remote"), "city": F.lit(None).cast("string")})
@@ -441,9 +408,6 @@ def collection_update(spark: SparkSession, table_dir: str, cohort: str = "Cohort
 
 def collection_delete(spark: SparkSession, table_dir: str) -> DataFrame:
     """Remove documents without an identifier or with negative years; writes the survivors."""
-    from cohortlens.operators import collection as coll
-    from cohortlens.plans.collection import write_version
-    from cohortlens.session import work_path
     docs = tables.profile_docs(spark, table_dir).select(*schemas.COLLECTION_COLUMNS)
     years = F.col("total_years_of_experience").try_cast("int")
     cond = F.col("public_identifier").isNull() | F.coalesce(years < 0, F.lit(False))
@@ -452,14 +416,12 @@ def collection_delete(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def collection_truncate(spark: SparkSession, table_dir: str) -> DataFrame:
     """Empty a copy of the collection, keeping its definition."""
-    from cohortlens.plans.collection import truncate
     table, _ = _docs_copy(spark, table_dir)
     return truncate(spark, table)
 
 
 def collection_drop(spark: SparkSession, table_dir: str) -> DataFrame:
     """Drop a copy of the collection with its data."""
-    from cohortlens.plans.collection import drop
     table, _ = _docs_copy(spark, table_dir)
     return drop(spark, table)
 
@@ -468,49 +430,41 @@ def collection_drop(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def top_companies_by_cohort(spark: SparkSession, table_dir: str) -> DataFrame:
     """The ten employers with most people per cohort."""
-    from cohortlens.operators import analytics
     return analytics.top_companies_by_cohort(tables.profiles(spark, table_dir))
 
 
 def degree_mix_by_cohort(spark: SparkSession, table_dir: str) -> DataFrame:
     """Landed profiles per cohort and most recent degree."""
-    from cohortlens.operators import analytics
     return analytics.degree_mix_by_cohort(tables.profiles(spark, table_dir))
 
 
 def language_counts_by_cohort(spark: SparkSession, table_dir: str) -> DataFrame:
     """Landed profiles per cohort and language."""
-    from cohortlens.operators import analytics
     return analytics.language_counts_by_cohort(tables.profiles(spark, table_dir))
 
 
 def location_counts_by_cohort(spark: SparkSession, table_dir: str) -> DataFrame:
     """Landed profiles and people per cohort, country and city."""
-    from cohortlens.operators import analytics
     return analytics.location_counts_by_cohort(tables.profiles(spark, table_dir))
 
 
 def cohort_experience_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per cohort: profiles, profiles with dated work, and years of experience statistics."""
-    from cohortlens.operators import analytics
     return analytics.cohort_experience_summary(tables.profiles(spark, table_dir))
 
 
 def approx_distinct_companies_by_cohort(spark: SparkSession, table_dir: str) -> DataFrame:
     """Estimated number of distinct employers per cohort (HyperLogLog)."""
-    from cohortlens.operators import analytics
     return analytics.approx_distinct_companies_by_cohort(tables.profiles(spark, table_dir))
 
 
 def approx_experience_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
     """Estimated median and 90th percentile of years of experience per cohort."""
-    from cohortlens.operators import analytics
     return analytics.approx_experience_quantiles(tables.profiles(spark, table_dir))
 
 
 def cohort_load_reconciliation(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per cohort id: roster rows and links, landed rows and people, collection documents."""
-    from cohortlens.operators import analytics
     return analytics.cohort_load_reconciliation(tables.roster(spark, table_dir),
                                                 tables.profiles(spark, table_dir),
                                                 tables.profile_docs(spark, table_dir))
@@ -520,26 +474,21 @@ def cohort_load_reconciliation(spark: SparkSession, table_dir: str) -> DataFrame
 
 def profile_features(spark: SparkSession, table_dir: str) -> DataFrame:
     """Background tokens of each person's latest profile."""
-    from cohortlens.operators import matching
     return matching.profile_features(tables.profiles(spark, table_dir))
 
 
 def background_similarity(spark: SparkSession, table_dir: str) -> DataFrame:
     """Jaccard score of every student-alumnus pair sharing a background token."""
-    from cohortlens.operators import matching
     return matching.background_similarity(tables.profiles(spark, table_dir))
 
 
 def top5_alumni_matches(spark: SparkSession, table_dir: str) -> DataFrame:
     """The five alumni per student with the highest background similarity."""
-    from cohortlens.operators import matching
     return matching.top5_alumni_matches(tables.profiles(spark, table_dir))
 
 
 def recommend_alumni(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Top five alumni per current student, written as the matches table."""
-    from cohortlens.operators import matching
-    from cohortlens.session import work_path
     out = out_dir or work_path(spark, "matches")
     matching.top5_alumni_matches(tables.profiles(spark, table_dir)).write.parquet(out)
     return spark.read.parquet(out)
@@ -547,19 +496,16 @@ def recommend_alumni(spark: SparkSession, table_dir: str, out_dir: str | None =
 
 def interest_similarity(spark: SparkSession, table_dir: str) -> DataFrame:
     """Tf-idf cosine of students' and alumni's free-text interests."""
-    from cohortlens.operators import matching
     return matching.interest_similarity(tables.profiles(spark, table_dir))
 
 
 def approx_top5_matches(spark: SparkSession, table_dir: str) -> DataFrame:
     """About five similar alumni per student from MinHash candidates, scored exactly."""
-    from cohortlens.operators import matching
     return matching.approx_top5_matches(tables.profiles(spark, table_dir))
 
 
 def alumni_employer_components(spark: SparkSession, table_dir: str) -> DataFrame:
     """People grouped into networks linked by shared employers."""
-    from cohortlens.operators import analytics, components, matching
     persons = matching.latest_persons(tables.profiles(spark, table_dir),
                                       [F.array_distinct(analytics.stripped_companies())
                                        .alias("companies")])
@@ -580,14 +526,11 @@ def _read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def _stream_source(spark: SparkSession, table_dir: str, name: str):
     """The table folder as a stream source, picking up only ``name``'s files."""
-    from cohortlens.session import table_path
     return spark.read.parquet(table_path(table_dir, name)).schema, f"{name}.parquet"
 
 
 def stream_load_profiles(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream all landed profiles into the flat table; return the table."""
-    from cohortlens.session import work_path
-    from cohortlens.streaming import jobs
     schema, glob = _stream_source(spark, table_dir, tables.PROFILES)
     out = out_dir or work_path(spark, "stream_flat_profiles")
     jobs.run_to_end(jobs.load_profiles_stream(spark, table_dir, schema, f"{out}/table",
@@ -600,8 +543,6 @@ def stream_load_profiles(spark: SparkSession, table_dir: str, out_dir: str | Non
 
 def stream_route_responses(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running counts of lookup outcomes from a stream of responses; returns the result table."""
-    from cohortlens.session import work_path
-    from cohortlens.streaming import jobs
     schema, glob = _stream_source(spark, table_dir, tables.RESPONSES)
     out = out_dir or work_path(spark, "stream_route_counts")
     jobs.run_to_end(jobs.route_counts_stream(spark, table_dir, schema, f"{out}/table",
@@ -611,8 +552,6 @@ def stream_route_responses(spark: SparkSession, table_dir: str, out_dir: str | N
 
 def stream_lookup_audit_hourly(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lookup outcomes per UTC hour from a stream, late rows updating their hour; returns the table."""
-    from cohortlens.session import work_path
-    from cohortlens.streaming import jobs
     schema, glob = _stream_source(spark, table_dir, tables.RESPONSES)
     out = out_dir or work_path(spark, "stream_hourly_audit")
     jobs.run_to_end(jobs.hourly_audit_stream(spark, table_dir, schema, f"{out}/table",
@@ -623,8 +562,6 @@ def stream_lookup_audit_hourly(spark: SparkSession, table_dir: str, out_dir: str
 
 def stream_dedupe_responses(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each distinct response delivery once, from a stream; returns the written rows."""
-    from cohortlens.session import work_path
-    from cohortlens.streaming import jobs
     schema, glob = _stream_source(spark, table_dir, tables.RESPONSES)
     out = out_dir or work_path(spark, "stream_deduped_responses")
     jobs.run_to_end(jobs.dedupe_responses_stream(spark, table_dir, schema, f"{out}/table",
@@ -637,13 +574,11 @@ def stream_dedupe_responses(spark: SparkSession, table_dir: str, out_dir: str |
 
 def profile_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
     """People clustered by background tokens (k-means)."""
-    from cohortlens.operators import models
     return models.profile_clusters(tables.profiles(spark, table_dir))
 
 
 def profile_topic_model(spark: SparkSession, table_dir: str) -> DataFrame:
     """Interest topic mix per person from summaries and job descriptions (LDA)."""
-    from cohortlens.operators import models
     return models.profile_topic_model(tables.profiles(spark, table_dir))
 
 
@@ -651,17 +586,14 @@ def profile_topic_model(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def interest_top5_matches(spark: SparkSession, table_dir: str) -> DataFrame:
     """The five alumni per student with the highest interest similarity."""
-    from cohortlens.operators import matching
     return matching.interest_top5_matches(tables.profiles(spark, table_dir))
 
 
 def blended_recommendations(spark: SparkSession, table_dir: str) -> DataFrame:
     """The five alumni per student by background and interest scores combined."""
-    from cohortlens.operators import matching
     return matching.blended_recommendations(tables.profiles(spark, table_dir))
 
 
 def profile_drift(spark: SparkSession, table_dir: str) -> DataFrame:
     """Collection documents that differ from their person's latest landed profile."""
-    from cohortlens.operators import collection as coll
     return coll.drift(tables.profile_docs(spark, table_dir), tables.profiles(spark, table_dir))

@@ -59,7 +59,8 @@ def load_profiles_stream(spark: SparkSession, source: str, schema: StructType,
                          available_now: bool = True, glob: str | None = None,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Flatten landing profiles continuously into ``out_dir`` (append, by cohort)."""
-    docs = prof.to_documents(read_stream(spark, source, schema, max_files_per_trigger, glob=glob), keep=["record_id"])
+    rows = read_stream(spark, source, schema, max_files_per_trigger, glob=glob)
+    docs = prof.to_documents(rows, keep=["record_id"])
     writer = (docs.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).partitionBy("cohort")
               .option("path", out_dir))
