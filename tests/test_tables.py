@@ -384,3 +384,24 @@ def test_interest_similarity_equals_sql_within_rounding(spark, table_dir, duck):
     for k, v in want.items():
         if v > tiny:
             assert math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_blended_and_interest_rankings_on_tables(spark, table_dir):
+    bg = {(r.student_id, r.alumni_id): r.score for r in q.background_similarity(spark, table_dir).collect()}
+    it = {(r.student_id, r.alumni_id): r.score for r in q.interest_similarity(spark, table_dir).collect()}
+
+    def ranked(scores):
+        by_s = defaultdict(list)
+        for (s, a), v in scores.items():
+            by_s[s].append((-round(v, 9), a))
+        return {s: [a for _, a in sorted(c)[:5]] for s, c in by_s.items()}
+
+    def top(df):
+        out = defaultdict(list)
+        for r in df.collect():
+            out[r.student_id].append((r.match_rank, r.alumni_id))
+        return {s: [a for _, a in sorted(v)] for s, v in out.items()}
+
+    blended = {k: 0.5 * bg.get(k, 0.0) + 0.5 * it.get(k, 0.0) for k in set(bg) | set(it)}
+    assert top(q.blended_recommendations(spark, table_dir)) == ranked(blended)
+    assert top(q.interest_top5_matches(spark, table_dir)) == ranked(it)
