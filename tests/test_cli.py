@@ -20,3 +20,21 @@ def test_runs_a_job(spark, data_root, scratch):
     out = os.path.join(scratch, "degree_mix")
     assert main(["degree_mix_by_cohort", "--tables", tables, "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_resume_needs_and_uses_a_job_dir(spark, data_root, scratch):
+    import pytest
+    tables = os.path.join(data_root, "sf0.001")
+    with pytest.raises(SystemExit):
+        main(["resume_extract_cohorts", "--tables", tables, "--output", os.path.join(scratch, "x")])
+    job_dir = os.path.join(scratch, "extract")
+    out = os.path.join(scratch, "audit")
+    assert main(["resume_extract_cohorts", "--tables", tables, "--job-dir", job_dir,
+                 "--output", out]) == 0
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{job_dir}/audit").count() > 0
+
+
+def test_candidate_probability():
+    from cohortlens.operators.matching import candidate_probability
+    assert candidate_probability(1.0) == 1.0 and candidate_probability(0.0) == 0.0
+    assert candidate_probability(0.5) > 0.95 and candidate_probability(0.2) < 0.2
