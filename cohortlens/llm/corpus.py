@@ -32,16 +32,21 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def map_batches(df: DataFrame, function: Callable, schema: str, **options) -> DataFrame:
-    """df.mapInArrow(function) with options bound to it.
+def python_workers() -> None:
+    """Let Python workers import this package.
 
-    Workers import this package.  On a cluster it arrives with --py-files; for
-    workers on this machine, its own folder is put on their path.
+    On a cluster it arrives with --py-files; for workers on this machine, its
+    own folder is put on their path.
     """
-    environment = df.sparkSession.sparkContext.environment
+    environment = SparkSession.active().sparkContext.environment
     paths = environment.get("PYTHONPATH", "").split(os.pathsep)
     if PACKAGE_FOLDER not in paths:
         environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, PACKAGE_FOLDER]))
+
+
+def map_batches(df: DataFrame, function: Callable, schema: str, **options) -> DataFrame:
+    """df.mapInArrow(function) with options bound to it."""
+    python_workers()
     return df.mapInArrow(partial(function, **options), schema)
 
 

@@ -1,0 +1,43 @@
+"""Connected components over link tables of any size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortlens.llm.corpus import stored
+
+
+def _tidy(edges: DataFrame) -> DataFrame:
+    return stored(edges.where("node > root").distinct())
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first())
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node that isn't the smallest of its component.
+
+    edges has long columns node and root, in any direction.  Every round
+    points each node's neighbours at the smallest one (first among all
+    neighbours, then among smaller ones), so the rounds grow with the
+    logarithm of the longest chain.  Minima are combined before the shuffle
+    and one row per node is joined back, so a node with very many links can
+    be split over tasks.
+    """
+    edges = _tidy(edges.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")))
+    before, now = None, _state(edges)
+    while now != before and now[0]:
+        both = edges.union(edges.select("root", "node")).toDF("x", "y")
+        least = both.groupBy("x").agg(F.min("y").alias("m")).select(
+            F.col("x").alias("at"), F.least("x", "m").alias("m"))
+        larger = both.where("y > x").join(least, F.col("x") == F.col("at")).select(
+            F.col("y").alias("node"), F.col("m").alias("root"))
+        edges = _tidy(larger)
+        least = edges.groupBy("node").agg(F.min("root").alias("m")).withColumnRenamed("node", "at")
+        smaller = edges.join(least, F.col("node") == F.col("at"))
+        edges = _tidy(smaller.select(F.col("root").alias("node"), F.col("m").alias("root")).union(
+            least.select("at", "m")))
+        before, now = now, _state(edges)
+    return edges
