@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.corpus import map_batches, read, slices, text_bytes, tokenizer_file
-from cohortlens.llm.token_ids import SPLIT, byte_of_symbol, special_tokens, tokenizer
+from cohortlens.llm.token_ids import SPLIT, byte_of_symbol, encode, fast_encoding, special_tokens, tokenizer
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
+LONG_WORD = 10_000
 
 # Letters, digits and spaces on which regex and the tokenizer's own splitter
 # agree: Latin to Cyrillic, general punctuation, CJK, kana and Hangul.  Texts
@@ -43,30 +44,36 @@ def proven_words(path: str) -> frozenset[str]:
     return frozenset(w for w, e in zip(words, encoded) if len(e.ids) == 1)
 
 
+class WordSizes(dict):
+    """Tokens of each word: 1 for the proven ones, merged when first met for others."""
+
+    def __init__(self, path: str):
+        super().__init__(dict.fromkeys(proven_words(path), 1))
+        self.path, self.merge = path, fast_encoding(path).encode_ordinary
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+            self.update(dict.fromkeys(proven_words(self.path), 1))
+        self[word] = size = len(self.merge(word) if len(word) < LONG_WORD else encode(word, self.path))
+        return size
+
+
 class Counter:
-    """Counts the tokens of texts; keeps the sizes of words seen."""
+    """Counts the tokens of whole texts."""
 
     def __init__(self, path: str):
-        self.path, self.split = path, regex.compile(SPLIT)
+        self.path, self.split, self.sizes = path, regex.compile(SPLIT), WordSizes(path)
         self.special = sorted(special_tokens(path), key=len, reverse=True)
-        self.special_split = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
-        self.sizes = dict.fromkeys(proven_words(path), 1)
 
     def count(self, text: str) -> int:
         if not SHORTCUT_TEXT.fullmatch(text):
-            return len(tokenizer(self.path).encode(text, add_special_tokens=False).ids)
+            return len(encode(text, self.path))
         parts = [text]
         if any(s in text for s in self.special):
-            parts = self.special_split.split(text)
-        words = [w for p in parts for w in self.split.findall(p)] if len(parts) > 1 else self.split.findall(text)
-        new = list(set(words).difference(self.sizes))
-        if new:
-            if len(self.sizes) > REMEMBERED_WORDS:
-                self.sizes = dict.fromkeys(proven_words(self.path), 1)
-                new = list(set(words).difference(self.sizes))
-            merged = tokenizer(self.path).encode_batch_fast(new, add_special_tokens=False)
-            self.sizes.update(zip(new, (len(e.ids) for e in merged)))
-        return len(parts) - 1 + sum(map(self.sizes.__getitem__, words))
+            parts = regex.split("|".join(map(regex.escape, self.special)), text)
+        size = self.sizes.__getitem__
+        return len(parts) - 1 + sum(sum(map(size, self.split.findall(part))) for part in parts)
 
 
 @cache
