@@ -87,7 +87,7 @@ def fold_bucket(batches: Iterator[pa.RecordBatch], table_bytes: int) -> Iterator
                 else:
                     rest.append(i)
             if rest:
-                yield part.take(pa.array(rest))
+                yield pa.RecordBatch.from_arrays(part.take(pa.array(rest)).columns, schema=GROUP)
     yield from _rows(table, False)
 
 
