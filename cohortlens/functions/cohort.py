@@ -37,18 +37,17 @@ def cohort_id_from_tag(tag: Column | str) -> Column:
     return F.when(digits != "", digits.try_cast("int")).cast("int")
 
 
-def landed_cohort_id(path: Column | str) -> Column:
-    """Cohort named by a landed path, in either layout, else NULL.
+def landed_cohort_ids(path: Column | str) -> Column:
+    """All cohorts a landed path names, in either layout, each once.
 
-    ``.../Cohort_<n>.<anything>`` (the file name) or a ``cohort_id=<n>``
-    directory anywhere in the path.
+    ``.../Cohort_<n>.<anything>`` (the file name) and every ``cohort_id=<n>``
+    directory in the path.
     """
     p = F.col(path) if isinstance(path, str) else path
     file_name = F.substring_index(p, "/", -1)
-    by_name = F.regexp_extract(file_name, r"^Cohort_([0-9]+)\.", 1)
-    by_dir = F.regexp_extract(p, r"(?:^|/)cohort_id=([0-9]+)/", 1)
-    digits = F.when(by_name != "", by_name).when(by_dir != "", by_dir)
-    return digits.try_cast("int")
+    digits = F.concat(F.regexp_extract_all(file_name, F.lit(r"^Cohort_([0-9]+)\."), F.lit(1)),
+                      F.regexp_extract_all(p, F.lit(r"(?:^|/)cohort_id=([0-9]+)(?=/)"), F.lit(1)))
+    return F.array_distinct(F.array_compact(F.transform(digits, lambda d: d.try_cast("int"))))
 
 
 def profiles_file_name(prefix: Column | str, cohort_id: Column | str) -> Column:

@@ -1,9 +1,9 @@
-"""JSON classification of raw text with the variant type.
+"""JSON classification of raw text.
 
-``try_parse_json`` parses inside the JVM; ``schema_of_variant`` names the
-top-level kind.  Two parser differences from Python's ``json`` module are
-worth knowing: Spark accepts trailing text after a complete value, and it
-rejects objects with repeated keys (they read as unparseable).
+A text counts only if all of it is one JSON value, with nothing but white
+space around it.  Spark's parser stops after the first complete value, so the
+text is placed into an array before a marker: trailing text then breaks the
+array or changes its length.  Objects may repeat keys; the last value counts.
 """
 
 from __future__ import annotations
@@ -13,10 +13,25 @@ from pyspark.sql import functions as F
 
 SCRAPED, INVALID, DROPPED = "scraped", "invalid", "dropped"
 
+MARKER = ',["end of text"]]'
+STRICT = {"allowSingleQuotes": "false"}
 
-def parse(text: Column | str) -> Column:
-    """Variant value of the text, NULL when missing or not valid JSON."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+
+def whole_value(text: Column, kind: str) -> Column:
+    """The text's one JSON value as Spark type ``kind``; NULL if it isn't one value of that type."""
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(MARKER)), f"array<{kind}>", STRICT)
+    return F.when(F.size(values) == 2, values[0])
+
+
+def is_json(text: Column) -> Column:
+    """True if the whole text is one JSON value."""
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(MARKER)), "array<string>", STRICT)
+    return F.coalesce(F.size(values) == 2, F.lit(False))
+
+
+def opens_with(text: Column, sign: str) -> Column:
+    """True if the first character that isn't JSON white space is ``sign``."""
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith(sign)
 
 
 def kind_of(value: Column) -> Column:
@@ -39,9 +54,9 @@ def kind_of(value: Column) -> Column:
 def response_outcome(body: Column | str) -> Column:
     """Route a lookup body: object -> scraped, unparseable -> invalid,
     any other JSON value -> dropped.  The HTTP status is not consulted."""
-    kind = kind_of(parse(body))
-    return (F.when(kind == "object", SCRAPED)
-            .when(kind.isNull(), INVALID)
+    text = F.col(body) if isinstance(body, str) else body
+    return (F.when(~is_json(text), INVALID)
+            .when(opens_with(text, "{"), SCRAPED)
             .otherwise(DROPPED))
 
 
@@ -51,3 +66,9 @@ def string_field(value: Column, key: str) -> Column:
         F.schema_of_variant(F.try_variant_get(value, f"$.{key}", "variant")) == "STRING",
         F.try_variant_get(value, f"$.{key}", "string"),
     )
+
+
+def string_in_object(text: Column, key: str) -> Column:
+    """The string at a top-level key of a JSON object's text, else NULL; other keys aren't parsed."""
+    value = F.from_json(text, f"`{key}` variant", STRICT)[key]
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))

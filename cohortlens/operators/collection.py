@@ -26,12 +26,12 @@ def _holds(cond: Column) -> Column:
 
 def find(docs: DataFrame, cond: Column, fields: list[str]) -> DataFrame:
     """Documents matching ``cond``, projected to ``fields``."""
-    return docs.where(_holds(cond)).select(*fields)
+    return docs.where(cond).select(*fields)
 
 
 def count(docs: DataFrame, cond: Column) -> DataFrame:
     """One row: n_docs, the number of matching documents (0 if none)."""
-    return docs.agg(F.count_if(_holds(cond)).cast("long").alias("n_docs"))
+    return docs.where(cond).agg(F.count("*").alias("n_docs"))
 
 
 def update(docs: DataFrame, cond: Column, assignments: Mapping[str, Column]) -> DataFrame:
@@ -79,13 +79,6 @@ def append(docs: DataFrame, new_docs: DataFrame) -> DataFrame:
     return content(docs).unionByName(content(new_docs))
 
 
-def replace_cohorts(docs: DataFrame, new_docs: DataFrame, cohorts: list[str]) -> DataFrame:
-    """Documents of other cohorts plus the new documents of ``cohorts``."""
-    keep = content(docs).where(~_holds(F.col("cohort").isin(list(cohorts))))
-    fresh = content(new_docs).where(F.col("cohort").isin(list(cohorts)))
-    return keep.unionByName(fresh)
-
-
 def latest_per_key(profiles: DataFrame, keys: list[str], payload: list[Column]) -> DataFrame:
     """The latest row per key: greatest scraped_at (NULL lowest), then record_id.
 
@@ -97,11 +90,21 @@ def latest_per_key(profiles: DataFrame, keys: list[str], payload: list[Column])
     return profiles.groupBy(*keys).agg(win).select(*keys, "w.*")
 
 
+def new_document(rows: DataFrame) -> DataFrame:
+    """Flattened, tagged rows as new documents: a fresh doc_id of 24 hex digits and the time of insertion.
+
+    The ids are random, so write the result before reading it twice.
+    """
+    doc_id = F.substring(F.replace(F.expr("uuid()"), F.lit("-"), F.lit("")), 1, 24)
+    return rows.select(doc_id.alias("doc_id"), *schemas.DOCUMENT_COLUMNS, F.current_timestamp().alias("loaded_at"))
+
+
 def upsert_latest(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Merge the newest landed profile per (cohort, public_identifier).
 
-    Documents whose key occurs in ``profiles`` are replaced by one flattened
-    row for that key; all other documents (NULL identifiers included) stay.
+    Documents whose key occurs in ``profiles`` are replaced by one new
+    document for that key; all others (NULL identifiers included) stay as they
+    are, with their doc_id and loaded_at.
     """
     tagged = (profiles.where(~is_blank("public_identifier"))
               .withColumn("cohort", cohort_tag_from_path("source_file")))
@@ -109,10 +112,13 @@ def upsert_latest(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     flat = prof.flat_columns(",")[1:]
     newest = latest_per_key(tagged, ["cohort", "public_identifier"], flat)
     keys = newest.select("cohort", "public_identifier")
-    kept = (content(docs).join(keys, ["cohort", "public_identifier"], "left_anti")
-            .select(*schemas.DOCUMENT_COLUMNS))
-    return kept.unionByName(newest.select(*schemas.DOCUMENT_COLUMNS))
+    kept = docs.join(keys, ["cohort", "public_identifier"], "left_anti").select(*schemas.COLLECTION_COLUMNS)
+    return kept.unionByName(new_document(newest))
+
 
+def refresh(docs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Merge new profiles, then remove documents without a person, then repeated documents."""
+    return dedupe(delete(upsert_latest(docs, profiles), is_blank("public_identifier")))
 
 
 def drift(docs: DataFrame, profiles: DataFrame) -> DataFrame:

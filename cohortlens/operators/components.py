@@ -1,15 +1,4 @@
-"""Connected components of people linked by shared employers.
-
-The graph is bipartite: people on one side, companies on the other, an edge
-for every (person, company) pair.  Labels start as each person's own
-identifier and the smallest label is propagated person -> company -> person
-until nothing changes, so each component ends labelled by its least
-identifier.  Every round is two aggregations (``min`` combines on the map
-side) and two joins; the company side of the second join is salted, because
-one employer can be shared by a large share of all people.  Labels are
-checkpointed to the shared checkpoint folder each round, which keeps the
-lineage short and lets a lost executor cost one round, not the whole job.
-"""
+"""Connected components, and networks of people linked by shared employers."""
 
 from __future__ import annotations
 
@@ -19,7 +8,42 @@ from pyspark.sql import functions as F
 from cohortlens.operators.skew import salted_join
 from cohortlens.session import checkpoint_dir
 
-DEFAULT_COMPANY_SALTS = 16
+
+def _tidy(edges: DataFrame) -> DataFrame:
+    return edges.where("node > root").distinct().checkpoint()
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first())
+
+
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node that isn't the smallest of its component.
+
+    edges has columns node and root of one type, in any direction.  Every
+    round points each node's neighbours at the smallest one (first among all
+    neighbours, then among smaller ones), so the rounds grow with the
+    logarithm of the longest chain.  Minima are combined before the shuffle
+    and one row per node is joined back, so the links of a node with very many
+    can be split over tasks.  Every round ends in the shared checkpoint
+    folder: a lost executor costs one round.
+    """
+    checkpoint_dir(edges.sparkSession)
+    edges = _tidy(edges.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")))
+    before, now = None, _state(edges)
+    while now != before and now[0]:
+        both = edges.union(edges.select("root", "node")).toDF("x", "y")
+        least = both.groupBy("x").agg(F.min("y").alias("m")).select(
+            F.col("x").alias("at"), F.least("x", "m").alias("m"))
+        larger = both.where("y > x").join(least, F.col("x") == F.col("at")).select(
+            F.col("y").alias("node"), F.col("m").alias("root"))
+        edges = _tidy(larger)
+        least = edges.groupBy("node").agg(F.min("root").alias("m")).withColumnRenamed("node", "at")
+        smaller = edges.join(least, F.col("node") == F.col("at"))
+        edges = _tidy(smaller.select(F.col("root").alias("node"), F.col("m").alias("root")).union(
+            least.select("at", "m")))
+        before, now = now, _state(edges)
+    return edges
 
 
 def employer_edges(persons: DataFrame) -> DataFrame:
@@ -28,48 +52,21 @@ def employer_edges(persons: DataFrame) -> DataFrame:
             .distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame,
-                         salts: int = DEFAULT_COMPANY_SALTS,
-                         max_rounds: int | None = None) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """public_identifier, component_id (least id in the component), component_size.
 
     ``nodes`` has one row per person; ``edges`` links persons to companies.
-    Persons without edges are components of their own.  Runs until no label
-    changes; ``max_rounds`` only guards against a bug, and reaching it raises.
+    All people of a company are linked to its smallest identifier, never to
+    each other.  Persons without edges are components of their own.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    labels = nodes.select("public_identifier",
-                          F.col("public_identifier").alias("label")).checkpoint()
-    e = edges.select("public_identifier", "company",
-                     F.pmod(F.xxhash64("public_identifier"), F.lit(salts)).cast("int").alias("salt"))
-    e = e.checkpoint()
-    rounds = 0
-    while True:
-        rounds += 1
-        comp = (e.join(labels, "public_identifier")
-                .groupBy("company", "salt").agg(F.min("label").alias("l"))
-                .groupBy("company").agg(F.min("l").alias("clabel")))
-        # replicate each company's label to every salt bucket, so the edges of
-        # a hot company are joined by `salts` tasks instead of one
-        comp_s = comp.select("company", "clabel",
-                             F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
-        via = (e.join(comp_s, ["company", "salt"])
-               .groupBy("public_identifier").agg(F.min("clabel").alias("via")))
-        new = (labels.join(via, "public_identifier", "left")
-               .select("public_identifier",
-                       F.least("label", F.coalesce("via", "label")).alias("label"),
-                       (F.coalesce(F.col("via") < F.col("label"), F.lit(False))).alias("changed"))
-               .checkpoint())
-        changed = new.where("changed").limit(1).count()
-        labels = new.select("public_identifier", "label")
-        if changed == 0:
-            break
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    checkpoint_dir(nodes.sparkSession)
+    edges = edges.select("public_identifier", "company").checkpoint()
+    firsts = edges.groupBy("company").agg(F.min("public_identifier").alias("root"))
+    links = edges.join(firsts, "company").select(F.col("public_identifier").alias("node"), "root")
+    labels = nodes.join(smallest_reachable(links), F.col("public_identifier") == F.col("node"), "left").select(
+        "public_identifier", F.coalesce("root", "public_identifier").alias("label")).checkpoint()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    # one giant component (everyone linked through a common employer) would
-    # put a large share of all people into one join task; salt it
+    # a common employer can link a large share of all people into one component
     return (salted_join(sizes, labels, ["label"], "public_identifier")
             .select("public_identifier", F.col("label").alias("component_id"),
                     F.col("component_size").cast("long")))

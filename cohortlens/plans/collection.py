@@ -53,6 +53,20 @@ def replace_partitions(df: DataFrame, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def replace_cohorts(df: DataFrame, table: str, cohorts: list[str]) -> DataFrame:
+    """Make ``df`` the only documents of ``cohorts``; other partitions are not touched.
+
+    A cohort for which ``df`` has no rows is emptied.
+    """
+    spark = df.sparkSession
+    replace_partitions(df.where(F.col("cohort").isin(cohorts)), table)
+    for cohort in cohorts:
+        if df.where(F.col("cohort") == cohort).isEmpty():
+            value = cohort.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (cohort = '{value}')")
+    return spark.table(table)
+
+
 def truncate(spark: SparkSession, table: str) -> DataFrame:
     """Empty the table but keep its definition.
 

@@ -1,8 +1,8 @@
 """Load job: landed nested profiles to the flat, cohort-tagged table.
 
-Scan, flatten and write form one stage with no shuffle: each task flattens
-its own rows and writes them into the cohort partitions it sees.  The write
-uses dynamic partition overwrite, so a rerun replaces exactly the cohorts it
+Rows are flattened where they are read, then gathered by cohort so that a
+cohort gets few files; Spark splits cohorts that are too large for one task.
+The write uses dynamic partition overwrite, so a rerun replaces exactly the cohorts it
 loads and never duplicates documents; cohorts absent from the input stay.
 """
 
@@ -22,7 +22,8 @@ def load_profiles(profiles: DataFrame, path: str, keep: list[str] | None = None)
     Returns the whole table read back (all cohorts, earlier ones included).
     """
     docs = prof.to_documents(profiles, keep=keep)
-    (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # few files per cohort, and a large cohort's rows over several tasks
+    (docs.hint("rebalance", "cohort").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("cohort").parquet(path))
     return read_flat_table(profiles.sparkSession, path, docs.schema)
 
@@ -48,11 +49,3 @@ def quarantine(profiles: DataFrame, quarantine_path: str) -> DataFrame:
     good, bad = split_valid(profiles)
     bad.write.mode("append").parquet(quarantine_path)
     return good
-
-
-def documents_with_ids(docs: DataFrame, run_id: str) -> DataFrame:
-    """Give new documents a collection id and an insert time."""
-    return docs.select(
-        F.concat(F.lit(run_id), F.lit("-"),
-                 F.monotonically_increasing_id().cast("string")).alias("doc_id"),
-        *schemas.DOCUMENT_COLUMNS, F.current_timestamp().alias("loaded_at"))

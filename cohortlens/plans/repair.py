@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.cohort import landed_cohort_id
+from cohortlens.functions.cohort import landed_cohort_ids
 from cohortlens.sources.landed import file_problem, repaired_files
 
 
@@ -29,10 +29,9 @@ def repair_files(files: DataFrame, out_dir: str) -> DataFrame:
 
 def repair_audit(files: DataFrame) -> DataFrame:
     """Per cohort id: qualifying files and their element counts before and after."""
-    counts = repaired_files(files).select(landed_cohort_id("path").alias("cohort_id"),
+    counts = repaired_files(files).select(F.explode(landed_cohort_ids("path")).alias("cohort_id"),
                                           "n_before", "n_after")
-    return (counts.where(F.col("cohort_id").isNotNull())
-            .groupBy("cohort_id")
+    return (counts.groupBy("cohort_id")
             .agg(F.count(F.lit(1)).alias("n_files"),
                  F.sum("n_before").cast("long").alias("n_before"),
                  F.sum("n_after").cast("long").alias("n_after")))

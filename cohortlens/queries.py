@@ -19,18 +19,18 @@ from cohortlens.functions import education as edu
 from cohortlens.functions import experience as exp
 from cohortlens.functions import lists
 from cohortlens.functions.cohort import cohort_tag_from_path, parse_cohort_id
-from cohortlens.operators import analytics, components, matching, models
+from cohortlens.operators import analytics, components, matching, models, trace
 from cohortlens.operators import collection as coll
 from cohortlens.operators import profiles as prof
 from cohortlens.operators import responses as resp
 from cohortlens.operators import roster as ro
 from cohortlens.plans import extract
 from cohortlens.plans.collection import (append_documents, create_database, drop,
-                                         save_collection, truncate, write_version)
-from cohortlens.plans.load import documents_with_ids, quarantine
+                                         replace_cohorts, save_collection, truncate, write_version)
+from cohortlens.plans.load import quarantine
 from cohortlens.plans.load import load_profiles as load
 from cohortlens.plans.repair import repair_audit, repair_files
-from cohortlens.session import table_path, work_path
+from cohortlens.session import checkpoint_dir, table_path, work_path
 from cohortlens.sources import tables
 from cohortlens.sources.landed import json_elements, json_objects, landed_cohorts, raw_file_stats
 from cohortlens.sources.profiles_json import profiles_from_bodies
@@ -254,6 +254,14 @@ def audit_lookups(spark: SparkSession, table_dir: str) -> DataFrame:
     return resp.audit_counts(routed)
 
 
+def trace_roster_rows(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How far each roster row's person got; rows without a cohort are also written to a table of their own."""
+    roster = tables.roster(spark, table_dir)
+    ro.unparseable_labels(roster).write.parquet(out_dir or work_path(spark, "set_aside_rows"))
+    return trace.trace_roster_rows(roster, tables.responses(spark, table_dir), tables.profiles(spark, table_dir),
+                                   tables.profile_docs(spark, table_dir))
+
+
 def scan_profiles_json(spark: SparkSession, table_dir: str) -> DataFrame:
     """Response bodies that are JSON objects, parsed with the fixed profile schema."""
     return profiles_from_bodies(tables.responses(spark, table_dir))
@@ -275,23 +283,22 @@ def resume_extract_cohorts(spark: SparkSession, table_dir: str, out_dir: str) ->
 def sink_cohort_json(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write scraped objects, one JSON Lines dataset per cohort; return what was written."""
     out = out_dir or work_path(spark, "cohort_objects")
-    staged = f"{out}/_staged"
-    (extract.scraped_objects(tables.roster(spark, table_dir), tables.responses(spark, table_dir))
-     .write.parquet(staged))
-    objects = spark.read.parquet(staged)
+    checkpoint_dir(spark)
+    objects = extract.scraped_objects(tables.roster(spark, table_dir), tables.responses(spark, table_dir)).checkpoint()
     extract.write_cohort_objects(objects, f"{out}/objects")
-    return objects.select("cohort_id", "roster_seq", "public_identifier")
+    written = extract.read_objects(spark, out).distinct()
+    return objects.join(written, ["cohort_id", "body"], "left_semi").select(
+        "cohort_id", "roster_seq", "public_identifier")
 
 
 def sink_rejects_csv(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write failed links, one header-less CSV dataset per cohort; return them."""
     out = out_dir or work_path(spark, "cohort_rejects")
-    staged = f"{out}/_staged"
-    extract.rejected_urls(tables.roster(spark, table_dir),
-                          tables.responses(spark, table_dir)).write.parquet(staged)
-    rejects = spark.read.parquet(staged)
+    checkpoint_dir(spark)
+    rejects = extract.rejected_urls(tables.roster(spark, table_dir), tables.responses(spark, table_dir)).checkpoint()
     extract.write_cohort_rejects(rejects, f"{out}/rejects")
-    return rejects
+    written = extract.read_rejects(spark, out).distinct()
+    return rejects.join(written, ["cohort_id", "url"], "left_semi").select("cohort_id", "roster_seq", "url")
 
 
 # ---- landed files ------------------------------------------------------------------
@@ -356,7 +363,7 @@ def _docs_copy(spark: SparkSession, table_dir: str) -> tuple[str, DataFrame]:
 def collection_append(spark: SparkSession, table_dir: str) -> DataFrame:
     """Append a fresh load of all profiles to a copy of the collection."""
     table, _ = _docs_copy(spark, table_dir)
-    new_docs = documents_with_ids(prof.to_documents(tables.profiles(spark, table_dir)), "load")
+    new_docs = coll.new_document(prof.to_documents(tables.profiles(spark, table_dir)))
     out = append_documents(new_docs, table)
     return out.select(*schemas.DOCUMENT_COLUMNS)
 
@@ -364,17 +371,23 @@ def collection_append(spark: SparkSession, table_dir: str) -> DataFrame:
 def replace_loaded_cohorts(spark: SparkSession, table_dir: str,
                            cohorts: tuple[str, ...] = ("Cohort_3", "Cohort_12", "Cohort_30")) -> DataFrame:
     """Reload some cohorts into a copy of the collection, replacing their documents."""
-    docs = tables.profile_docs(spark, table_dir)
-    new_docs = prof.to_documents(tables.profiles(spark, table_dir))
-    merged = coll.replace_cohorts(docs, new_docs, list(cohorts))
-    return write_version(merged, work_path(spark, "replaced_collection"))
+    table, _ = _docs_copy(spark, table_dir)
+    loaded = prof.to_documents(tables.profiles(spark, table_dir)).where(F.col("cohort").isin(list(cohorts)))
+    return replace_cohorts(coll.new_document(loaded), table, list(cohorts)).select(*schemas.DOCUMENT_COLUMNS)
 
 
 def upsert_profile_docs(spark: SparkSession, table_dir: str) -> DataFrame:
     """Merge each person's newest landed profile into the collection; writes the result."""
     merged = coll.upsert_latest(tables.profile_docs(spark, table_dir),
                                 tables.profiles(spark, table_dir))
-    return write_version(merged, work_path(spark, "upserted_collection"))
+    written = write_version(merged, work_path(spark, "upserted_collection"))
+    return written.select(*schemas.DOCUMENT_COLUMNS)
+
+
+def refresh_collection(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Merge new profiles, remove documents without a person and duplicates; writes the whole collection."""
+    current = coll.refresh(tables.profile_docs(spark, table_dir), tables.profiles(spark, table_dir))
+    return write_version(current.select(*schemas.COLLECTION_COLUMNS), work_path(spark, "refreshed_collection"))
 
 
 def dedupe_profile_docs(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -525,15 +538,20 @@ def _read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _stream_source(spark: SparkSession, table_dir: str, name: str):
-    """The table folder as a stream source, picking up only ``name``'s files."""
-    return spark.read.parquet(table_path(table_dir, name)).schema, f"{name}.parquet"
+    """(folder, schema, file filter) to stream a table, be it one file or a folder of files."""
+    path = table_path(table_dir, name)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jvm_path).isDirectory():
+        return path, tables.SCHEMAS[name], None
+    return table_dir, tables.SCHEMAS[name], f"{name}.parquet"
 
 
 def stream_load_profiles(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream all landed profiles into the flat table; return the table."""
-    schema, glob = _stream_source(spark, table_dir, tables.PROFILES)
+    source, schema, glob = _stream_source(spark, table_dir, tables.PROFILES)
     out = out_dir or work_path(spark, "stream_flat_profiles")
-    jobs.run_to_end(jobs.load_profiles_stream(spark, table_dir, schema, f"{out}/table",
+    jobs.run_to_end(jobs.load_profiles_stream(spark, source, schema, f"{out}/table",
                                               f"{out}/checkpoint", glob=glob))
     cols = ["record_id"] + schemas.DOCUMENT_COLUMNS
     # read with the written schema: no type inference on cohort folder names
@@ -543,18 +561,18 @@ def stream_load_profiles(spark: SparkSession, table_dir: str, out_dir: str | Non
 
 def stream_route_responses(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running counts of lookup outcomes from a stream of responses; returns the result table."""
-    schema, glob = _stream_source(spark, table_dir, tables.RESPONSES)
+    source, schema, glob = _stream_source(spark, table_dir, tables.RESPONSES)
     out = out_dir or work_path(spark, "stream_route_counts")
-    jobs.run_to_end(jobs.route_counts_stream(spark, table_dir, schema, f"{out}/table",
+    jobs.run_to_end(jobs.route_counts_stream(spark, source, schema, f"{out}/table",
                                              f"{out}/checkpoint", glob=glob))
     return _read_result(spark, f"{out}/table", "outcome string, n_rows bigint")
 
 
 def stream_lookup_audit_hourly(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lookup outcomes per UTC hour from a stream, late rows updating their hour; returns the table."""
-    schema, glob = _stream_source(spark, table_dir, tables.RESPONSES)
+    source, schema, glob = _stream_source(spark, table_dir, tables.RESPONSES)
     out = out_dir or work_path(spark, "stream_hourly_audit")
-    jobs.run_to_end(jobs.hourly_audit_stream(spark, table_dir, schema, f"{out}/table",
+    jobs.run_to_end(jobs.hourly_audit_stream(spark, source, schema, f"{out}/table",
                                              f"{out}/checkpoint", glob=glob))
     return _read_result(spark, f"{out}/table",
                         "window_start timestamp, outcome string, n_rows bigint")
@@ -562,9 +580,9 @@ def stream_lookup_audit_hourly(spark: SparkSession, table_dir: str, out_dir: str
 
 def stream_dedupe_responses(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each distinct response delivery once, from a stream; returns the written rows."""
-    schema, glob = _stream_source(spark, table_dir, tables.RESPONSES)
+    source, schema, glob = _stream_source(spark, table_dir, tables.RESPONSES)
     out = out_dir or work_path(spark, "stream_deduped_responses")
-    jobs.run_to_end(jobs.dedupe_responses_stream(spark, table_dir, schema, f"{out}/table",
+    jobs.run_to_end(jobs.dedupe_responses_stream(spark, source, schema, f"{out}/table",
                                                  f"{out}/checkpoint", glob=glob))
     return _read_result(spark, f"{out}/table",
                         "url string, fetched_at timestamp, http_status int, body string")
@@ -594,6 +612,13 @@ def blended_recommendations(spark: SparkSession, table_dir: str) -> DataFrame:
     return matching.blended_recommendations(tables.profiles(spark, table_dir))
 
 
+def profile_history(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dated versions of each person's profile over repeated landings, written as a table."""
+    out = out_dir or work_path(spark, "profile_history")
+    trace.profile_history(tables.profiles(spark, table_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def profile_drift(spark: SparkSession, table_dir: str) -> DataFrame:
     """Collection documents that differ from their person's latest landed profile."""
     return coll.drift(tables.profile_docs(spark, table_dir), tables.profiles(spark, table_dir))

@@ -79,3 +79,27 @@ RESPONSES = T.StructType([
     T.StructField("http_status", T.IntegerType()),
     T.StructField("body", T.StringType()),
 ])
+
+ROSTER = T.StructType([
+    T.StructField("roster_seq", T.LongType()),
+    T.StructField("cohort_label", T.StringType()),
+    T.StructField("profile_url", T.StringType()),
+    T.StructField("full_name", T.StringType()),
+])
+
+LANDED_FILES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("content", T.StringType()),
+    T.StructField("modified_at", T.TimestampType()),
+])
+
+# Landed profiles with where and when they landed; certifications also name their authority.
+LANDED_PROFILES = T.StructType(
+    [T.StructField("record_id", T.LongType()),
+     T.StructField("source_file", T.StringType()),
+     T.StructField("file_pos", T.IntegerType()),
+     T.StructField("scraped_at", T.TimestampType())]
+    + PROFILE.fields[:-1]
+    + [T.StructField("certifications", T.ArrayType(T.StructType([
+        T.StructField("name", T.StringType()), T.StructField("authority", T.StringType())])))]
+)

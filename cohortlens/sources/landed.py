@@ -3,7 +3,8 @@
 Landed files are held as one row per file (``path``, ``content``): either a
 table such as ``landed_files`` or the result of :func:`read_raw_files` over a
 folder.  A JSON array file cannot be split, so these scans parallelise over
-files; each file is parsed once, in the JVM, into a variant value.
+files; each is parsed in the JVM, element by element.  One element must stay
+below Spark's variant size limit (128 MiB); a file may be larger.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import json_kind
-from cohortlens.functions.cohort import landed_cohort_id
+from cohortlens.functions.cohort import landed_cohort_ids
 
 
 def read_raw_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
@@ -57,16 +58,12 @@ def raw_file_stats(files: DataFrame) -> DataFrame:
 
 def landed_cohorts(files: DataFrame) -> DataFrame:
     """Distinct cohort ids named by landed paths, in either file layout."""
-    return (files.select(landed_cohort_id("path").alias("cohort_id"))
-            .where(F.col("cohort_id").isNotNull())
-            .distinct())
+    return files.select(F.explode(landed_cohort_ids("path")).alias("cohort_id")).distinct()
 
 
 def array_elements(content: Column) -> Column:
     """The top-level JSON array as ARRAY<VARIANT>; NULL if not an array."""
-    value = json_kind.parse(content)
-    return F.when(F.schema_of_variant(value).startswith("ARRAY"),
-                  F.try_variant_get(value, "$", "array<variant>"))
+    return json_kind.whole_value(content, "array<variant>")
 
 
 def is_object(value: Column) -> Column:
@@ -98,10 +95,11 @@ def json_objects(files: DataFrame) -> DataFrame:
 
 def file_problem(content: Column) -> Column:
     """Why a file is not a JSON array: empty, unparseable or not_array; else NULL."""
-    value = json_kind.parse(content)
     return (F.when(F.length(F.trim(content)) == 0, "empty")
-            .when(value.isNull(), "unparseable")
-            .when(~F.schema_of_variant(value).startswith("ARRAY"), "not_array"))
+            # objects, also several on lines of their own
+            .when(~json_kind.opens_with(content, "[") & F.try_parse_json(content).isNotNull(), "not_array")
+            .when(~json_kind.is_json(content), "unparseable")
+            .when(array_elements(content).isNull(), "element_too_large"))
 
 
 def repaired_files(files: DataFrame) -> DataFrame:
@@ -110,12 +108,11 @@ def repaired_files(files: DataFrame) -> DataFrame:
     Columns: path, n_before, n_after, content (a JSON array of the objects in
     original order, each with all its keys and values).
     """
-    arr = array_elements(F.col("content"))
-    return (files.select("path", arr.alias("arr"))
+    # the elements' text keeps whole numbers of any length, which variants round
+    texts = json_kind.whole_value(F.col("content"), "array<string>")
+    objects = F.filter("texts", lambda _, i: is_object(F.get("arr", i)))
+    return (files.select("path", array_elements(F.col("content")).alias("arr"), texts.alias("texts"))
             .where(F.col("arr").isNotNull())
-            .select("path",
-                    F.size("arr").cast("long").alias("n_before"),
-                    F.size(F.filter("arr", is_object)).cast("long").alias("n_after"),
-                    F.concat(F.lit("["),
-                             F.array_join(F.transform(F.filter("arr", is_object), lambda v: F.to_json(v)), ","),
-                             F.lit("]")).alias("content")))
+            .select("path", F.size("arr").cast("long").alias("n_before"), objects.alias("objects"))
+            .select("path", "n_before", F.size("objects").cast("long").alias("n_after"),
+                    F.concat(F.lit("["), F.array_join("objects", ","), F.lit("]")).alias("content")))

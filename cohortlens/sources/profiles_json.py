@@ -17,8 +17,7 @@ from cohortlens.functions import json_kind
 def profiles_from_bodies(responses: DataFrame, body_col: str = "body",
                          keep: tuple[str, ...] = ("url", "fetched_at")) -> DataFrame:
     """Rows whose body is a JSON object, parsed into the 13 profile fields."""
-    value = json_kind.parse(body_col)
-    is_obj = F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
+    is_obj = json_kind.response_outcome(body_col) == json_kind.SCRAPED
     parsed = F.from_json(F.col(body_col), schemas.PROFILE, {"mode": "PERMISSIVE"})
     return (responses.where(is_obj)
             .select(*keep, parsed.alias("p"))

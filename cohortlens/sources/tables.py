@@ -1,6 +1,7 @@
 """Readers for the project's Parquet tables.
 
-Each reader returns a lazy DataFrame; Catalyst prunes unused columns (nested
+Every table is read with its fixed schema, by column name: a column that a
+table lacks is NULL.  Each reader returns a lazy DataFrame; Catalyst prunes unused columns (nested
 fields included) and pushes filters into the Parquet scan, so callers select
 only what they need.
 """
@@ -9,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens import schemas
 from cohortlens.session import table_path
 
 ROSTER = "roster"
@@ -17,9 +19,17 @@ PROFILES = "profiles"
 LANDED_FILES = "landed_files"
 PROFILE_DOCS = "profile_docs"
 
+SCHEMAS = {
+    ROSTER: schemas.ROSTER,
+    RESPONSES: schemas.RESPONSES,
+    PROFILES: schemas.LANDED_PROFILES,
+    LANDED_FILES: schemas.LANDED_FILES,
+    PROFILE_DOCS: schemas.COLLECTION,
+}
+
 
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(table_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(table_dir, name))
 
 
 def roster(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -39,6 +49,8 @@ def profiles(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def landed_files(spark: SparkSession, table_dir: str) -> DataFrame:
     """path, content, modified_at: the whole text of each landed file."""
+    # objects in landed files may repeat keys, which variants refuse by default
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_table(spark, table_dir, LANDED_FILES)
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.functions.cohort import (cohort_id_from_tag, cohort_tag_from_path,
-                                         landed_cohort_id, parse_cohort_id)
+                                         landed_cohort_ids, parse_cohort_id)
 from cohortlens.functions.json_kind import response_outcome
 from cohortlens.operators import responses as resp
 
@@ -34,17 +34,19 @@ def test_cohort_tag(spark, path, tag):
 
 
 def test_cohort_ids_from_paths_and_tags(spark):
-    rows = [("landing/Cohort_12.json", 12), ("landing/run/cohort_id=16/part-0.json", 16),
-            ("landing/Cohort_12", None), ("landing/Cohort_x.json", None),
-            ("cohort_id=4/Cohort_5.json", 5), ("landing/other.json", None)]
-    df = spark.createDataFrame(rows, "p string, e int")
-    for r in df.select(landed_cohort_id("p").alias("c"), "e").collect():
+    rows = [("landing/Cohort_12.json", [12]), ("landing/run/cohort_id=16/part-0.json", [16]),
+            ("landing/Cohort_12", []), ("landing/Cohort_x.json", []), ("cohort_id=4/cohort_id=5/Cohort_5.json", [5, 4]),
+            ("cohort_id=4/Cohort_5.json", [5, 4]), ("landing/other.json", []), ("cohort_id=99999999999/x", [])]
+    df = spark.createDataFrame(rows, "p string, e array<int>")
+    for r in df.select(landed_cohort_ids("p").alias("c"), "e").collect():
         assert r.c == r.e
     tags = spark.createDataFrame([("Cohort_12",), ("Cohort_x",), ("cohort_3",), (None,)], "t string")
     assert [r[0] for r in tags.select(cohort_id_from_tag("t")).collect()] == [12, None, None, None]
 
 
 BODIES = [
+    ('{"a":1} x', "invalid"), ('{"a":1,"a":2}', "scraped"), ('{"a":1}]', "invalid"), ("1,2", "invalid"),
+    (' \n{"a":1}\t', "scraped"), ("{'a':1}", "invalid"),
     ('{"full_name":"A"}', "scraped"), ('{"message":"quota"}', "scraped"), ("{}", "scraped"),
     ("[{}]", "dropped"), ("[]", "dropped"), ("null", "dropped"), ('"not found"', "dropped"),
     ("3", "dropped"), ("true", "dropped"), ("<html>", "invalid"), (None, "invalid"),

@@ -81,22 +81,33 @@ def test_upsert_replaces_key_and_is_idempotent(spark):
     rows = sorted((r.cohort, r.public_identifier or "", r.city or "") for r in merged.collect())
     assert rows == [("Cohort_1", "", "X"), ("Cohort_1", "p1", "new"), ("Cohort_2", "p1", "X"),
                     ("Cohort_3", "p9", "fresh")]
-    again = coll.upsert_latest(merged.withColumn("doc_id", F.lit("z")).withColumn("loaded_at", F.lit(T0)),
-                               profiles)
-    assert _rows(again) == _rows(merged)
-
-
-def test_replace_cohorts_idempotent(spark):
-    docs = _docs(spark, [_doc("a", "p", "Cohort_1"), _doc("b", "p", "Cohort_1"), _doc("c", "q", "Cohort_2")])
-    new = profiles_df(spark, [profile_row(1, public_identifier="n", source_file="x/Cohort_2.json"),
-                              profile_row(2, public_identifier="m", source_file="x/Cohort_3.json")])
-    from cohortlens.operators import profiles as prof
-    new_docs = prof.to_documents(new)
-    once = coll.replace_cohorts(docs, new_docs, ["Cohort_2", "Cohort_3", "Cohort_9"])
-    assert sorted((r.cohort, r.public_identifier) for r in once.collect()) == \
-        [("Cohort_1", "p"), ("Cohort_1", "p"), ("Cohort_2", "n"), ("Cohort_3", "m")]
-    twice = coll.replace_cohorts(once, new_docs, ["Cohort_2", "Cohort_3", "Cohort_9"])
-    assert _rows(twice) == _rows(once)
+    ids = {r.doc_id: r.loaded_at for r in merged.collect()}
+    assert ids["c"] == ids["d"] == T0 and None not in ids and len(ids) == 4
+    assert _rows(coll.content(coll.upsert_latest(merged, profiles))) == _rows(coll.content(merged))
+
+
+def test_replace_touches_only_the_loaded_cohorts(spark, scratch):
+    db = plan.create_database(spark, "replace_test_db", f"{scratch}/db")
+    table = f"{db}.docs"
+    plan.save_collection(_docs(spark, [_doc("a", "p", "Cohort_1"), _doc("b", "p", "Cohort_1"),
+                                       _doc("c", "q", "Cohort_2"), _doc("d", "q", "Cohort_9")]), table)
+    fresh = _docs(spark, [_doc("e", "n", "Cohort_2"), _doc("f", "m", "Cohort_3"), _doc("g", "x", "Cohort_4")])
+    for _ in range(2):
+        found = plan.replace_cohorts(fresh, table, ["Cohort_2", "Cohort_3", "Cohort_9"])
+        assert sorted((r.cohort, r.doc_id) for r in found.collect()) == \
+            [("Cohort_1", "a"), ("Cohort_1", "b"), ("Cohort_2", "e"), ("Cohort_3", "f")]
+    plan.drop(spark, table)
+
+
+def test_refresh_leaves_a_collection_that_can_be_refreshed_again(spark, scratch):
+    docs = _docs(spark, [_doc("a", "p1", "Cohort_1"), _doc("b", "p2", "Cohort_1", T1), _doc("c", "p2", "Cohort_1"),
+                         _doc("d", " ", "Cohort_1"), _doc("e", None, "Cohort_2")])
+    profiles = profiles_df(spark, [profile_row(1, public_identifier="p1", source_file="x/Cohort_1.json", city="new")])
+    once = plan.write_version(coll.refresh(docs, profiles), f"{scratch}/once")
+    found = {r.public_identifier: r for r in once.collect()}
+    assert set(found) == {"p1", "p2"} and found["p2"].doc_id == "c" and found["p1"].city == "new"
+    twice = plan.write_version(coll.refresh(once, profiles), f"{scratch}/twice")
+    assert _rows(coll.content(twice)) == _rows(coll.content(once))
 
 
 def test_catalog_truncate_and_drop(spark, scratch):

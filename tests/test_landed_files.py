@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 
 from cohortlens.plans.repair import repair_audit, repair_files
+from pyspark.sql import functions as F
+
 from cohortlens.sources import landed
 
 # Made-up file contents for the test, including deliberately broken files.
@@ -82,3 +84,16 @@ def test_read_raw_files_includes_empty(spark, scratch):
     assert names == ["Cohort_1.json", "Cohort_2.json", "part-0.json"]
     assert sorted(r.cohort_id for r in landed.landed_cohorts(files).collect()) == [1, 2, 3]
     assert landed.read_raw_files(spark, f"{scratch}/missing").count() == 0
+
+
+def test_only_whole_arrays_count_and_numbers_keep_their_digits(spark):
+    long_number = "1" * 45
+    files = spark.createDataFrame([
+        ("good", f'[{{"a":{long_number}}}, "{{}}", {{"b":1,"b":2}}]'), ("tail", '[{"a":1}] junk'), ("two", "[1],[2]"),
+        ("object", '{"a":1}'), ("cut", '[{"a":1')], "path string, content string")
+    found = landed.repaired_files(files).collect()
+    assert [(r.path, r.n_before, r.n_after, r.content) for r in found] == [
+        ("good", 3, 2, f'[{{"a":{long_number}}},{{"b":1,"b":2}}]')]
+    problems = {r.path: r.p for r in files.select("path", landed.file_problem(F.col("content")).alias("p")).collect()}
+    assert problems == {"good": None, "tail": "unparseable", "two": "unparseable", "object": "not_array",
+                        "cut": "unparseable"}

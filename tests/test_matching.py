@@ -215,8 +215,16 @@ def _union_find(persons, edges):
     return {p: (min(ms), len(ms)) for ms in comps.values() for p in ms}
 
 
-@pytest.mark.parametrize("salts", [1, 4])
-def test_components_union_find(spark, salts):
+def test_long_chain_settles_in_few_rounds(spark, monkeypatch):
+    rounds, tidy = [], components._tidy
+    monkeypatch.setattr(components, "_tidy", lambda edges: rounds.append(1) or tidy(edges))
+    chain = spark.range(1000).selectExpr("id + 1 as node", "id as root")
+    assert {(r.node, r.root) for r in components.smallest_reachable(chain).collect()} == {
+        (i, 0) for i in range(1, 1001)}
+    assert len(rounds) <= 1 + 2 * 14
+
+
+def test_components_union_find(spark):
     rng = random.Random(5)
     persons = [f"q{i:03d}" for i in range(80)]
     edges = set()
@@ -231,7 +239,7 @@ def test_components_union_find(spark, salts):
     nodes = spark.createDataFrame([(p,) for p in persons], "public_identifier string")
     e = spark.createDataFrame(sorted(edges), "public_identifier string, company string")
     got = {r.public_identifier: (r.component_id, r.component_size)
-           for r in components.connected_components(nodes, e, salts=salts).collect()}
+           for r in components.connected_components(nodes, e).collect()}
     assert got == _union_find(persons, edges)
 
 
