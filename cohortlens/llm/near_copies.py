@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.corpus import keep_ids, map_batches, read, slices, stored, text_bytes
-from cohortlens.llm.links import components
+from cohortlens.operators.components import smallest_reachable
 
 SHINGLE = 5
 PERCENT = 75
@@ -232,7 +232,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     buckets = banded.groupBy("group").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("class_id")).alias("who"))
     buckets = stored(buckets.where("n > 1").groupBy("n", "who").agg(F.min("group").alias("group")).select(
         "group", F.ceil(F.col("n") / BLOCK_DOCS).alias("blocks")))
-    likely = components(connect_groups(banded, buckets, classes.select("class_id", "n_shingles", "load"), False))
+    likely = smallest_reachable(connect_groups(banded, buckets, classes.select("class_id", "n_shingles", "load"), False))
 
     # confirm on the full sets, within each likely group
     grouped = likely.select(F.col("node").alias("class_id"), F.col("root").alias("group")).union(
@@ -242,7 +242,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
         F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
     texts = docs.select(F.col("doc_id").alias("_id"), text_bytes().alias("load")).join(
         counted.select("class_id", "n_shingles"), F.col("_id") == F.col("class_id")).drop("_id")
-    linked = components(connect_groups(counted.select("class_id", "group"), groups, texts, True))
+    linked = smallest_reachable(connect_groups(counted.select("class_id", "group"), groups, texts, True))
 
     named = classes.select("set_key", "class_id").join(linked, F.col("class_id") == F.col("node"), "left").select(
         "set_key", F.coalesce("root", "class_id").alias("component"))
