@@ -37,6 +37,13 @@ def cohort_id_from_tag(tag: Column | str) -> Column:
     return F.when(digits != "", digits.try_cast("int")).cast("int")
 
 
+def folder_cohort_ids(path: Column | str) -> Column:
+    """Cohorts named by the ``cohort_id=<n>`` directories of a path."""
+    p = F.col(path) if isinstance(path, str) else path
+    digits = F.regexp_extract_all(p, F.lit(r"(?:^|/)cohort_id=([0-9]+)(?=/)"), F.lit(1))
+    return F.array_distinct(F.array_compact(F.transform(digits, lambda d: d.try_cast("int"))))
+
+
 def landed_cohort_ids(path: Column | str) -> Column:
     """All cohorts a landed path names, in either layout, each once.
 
@@ -44,10 +51,8 @@ def landed_cohort_ids(path: Column | str) -> Column:
     directory in the path.
     """
     p = F.col(path) if isinstance(path, str) else path
-    file_name = F.substring_index(p, "/", -1)
-    digits = F.concat(F.regexp_extract_all(file_name, F.lit(r"^Cohort_([0-9]+)\."), F.lit(1)),
-                      F.regexp_extract_all(p, F.lit(r"(?:^|/)cohort_id=([0-9]+)(?=/)"), F.lit(1)))
-    return F.array_distinct(F.array_compact(F.transform(digits, lambda d: d.try_cast("int"))))
+    by_name = F.regexp_extract(F.substring_index(p, "/", -1), r"^Cohort_([0-9]+)\.", 1).try_cast("int")
+    return F.array_distinct(F.concat(F.array_compact(F.array(by_name)), folder_cohort_ids(p)))
 
 
 def profiles_file_name(prefix: Column | str, cohort_id: Column | str) -> Column:

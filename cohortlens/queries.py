@@ -19,7 +19,7 @@ from cohortlens.functions import education as edu
 from cohortlens.functions import experience as exp
 from cohortlens.functions import lists
 from cohortlens.functions.cohort import cohort_tag_from_path, parse_cohort_id
-from cohortlens.operators import analytics, components, matching, models, trace
+from cohortlens.operators import analytics, components, matching, models, outreach, trace
 from cohortlens.operators import collection as coll
 from cohortlens.operators import profiles as prof
 from cohortlens.operators import responses as resp
@@ -27,6 +27,7 @@ from cohortlens.operators import roster as ro
 from cohortlens.plans import extract
 from cohortlens.plans.collection import (append_documents, create_database, drop,
                                          replace_cohorts, save_collection, truncate, write_version)
+from cohortlens.plans.ingest import ingest_cohorts
 from cohortlens.plans.load import quarantine
 from cohortlens.plans.load import load_profiles as load
 from cohortlens.plans.repair import repair_audit, repair_files
@@ -254,6 +255,12 @@ def audit_lookups(spark: SparkSession, table_dir: str) -> DataFrame:
     return resp.audit_counts(routed)
 
 
+def ingest_roster_cohorts(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take every roster cohort from responses or landed files to documents; returns the collection."""
+    return ingest_cohorts(spark, tables.roster(spark, table_dir), tables.responses(spark, table_dir),
+                          tables.landed_files(spark, table_dir), out_dir or work_path(spark, "ingested_cohorts"))
+
+
 def trace_roster_rows(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """How far each roster row's person got; rows without a cohort are also written to a table of their own."""
     roster = tables.roster(spark, table_dir)
@@ -602,6 +609,13 @@ def profile_topic_model(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # ---- further matching and collection checks ----------------------------------------------
 
+def plan_alumni_outreach(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Up to five similar alumni per student, no alumnus twice, with what they share; written as a table."""
+    out = out_dir or work_path(spark, "outreach")
+    outreach.plan_outreach(tables.profiles(spark, table_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def interest_top5_matches(spark: SparkSession, table_dir: str) -> DataFrame:
     """The five alumni per student with the highest interest similarity."""
     return matching.interest_top5_matches(tables.profiles(spark, table_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import json_kind
-from cohortlens.functions.cohort import landed_cohort_ids
+from cohortlens.functions.cohort import folder_cohort_ids, landed_cohort_ids
 
 
 def read_raw_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
@@ -102,17 +102,36 @@ def file_problem(content: Column) -> Column:
             .when(array_elements(content).isNull(), "element_too_large"))
 
 
+def object_texts(files: DataFrame) -> DataFrame:
+    """For each JSON array file: path, n_before (its elements) and the text of its objects in order."""
+    # the elements' text keeps whole numbers of any length, which variants round
+    texts = json_kind.whole_value(F.col("content"), "array<string>")
+    objects = F.filter("texts", lambda _, i: is_object(F.get("arr", i)))
+    return (files.select("path", array_elements(F.col("content")).alias("arr"), texts.alias("texts"))
+            .where(F.col("arr").isNotNull())
+            .select("path", F.size("arr").cast("long").alias("n_before"), objects.alias("objects")))
+
+
 def repaired_files(files: DataFrame) -> DataFrame:
     """For each JSON array file: counts and the content keeping only objects.
 
     Columns: path, n_before, n_after, content (a JSON array of the objects in
     original order, each with all its keys and values).
     """
-    # the elements' text keeps whole numbers of any length, which variants round
-    texts = json_kind.whole_value(F.col("content"), "array<string>")
-    objects = F.filter("texts", lambda _, i: is_object(F.get("arr", i)))
-    return (files.select("path", array_elements(F.col("content")).alias("arr"), texts.alias("texts"))
-            .where(F.col("arr").isNotNull())
-            .select("path", F.size("arr").cast("long").alias("n_before"), objects.alias("objects"))
-            .select("path", "n_before", F.size("objects").cast("long").alias("n_after"),
-                    F.concat(F.lit("["), F.array_join("objects", ","), F.lit("]")).alias("content")))
+    return object_texts(files).select(
+        "path", "n_before", F.size("objects").cast("long").alias("n_after"),
+        F.concat(F.lit("["), F.array_join("objects", ","), F.lit("]")).alias("content"))
+
+
+def landed_objects(files: DataFrame) -> DataFrame:
+    """cohort_id and body of every landed object.
+
+    Array files count for each cohort their path names.  Other files hold an
+    object a line, and count for the cohorts whose folder they lie in.
+    """
+    arrays = object_texts(files).select(F.explode(landed_cohort_ids("path")).alias("cohort_id"), "objects").select(
+        "cohort_id", F.explode("objects").alias("body"))
+    lines = files.where(array_elements(F.col("content")).isNull()).select(
+        F.explode(folder_cohort_ids("path")).alias("cohort_id"), "content").select(
+        "cohort_id", F.explode(F.split("content", "\n")).alias("body"))
+    return arrays.union(lines.where(json_kind.response_outcome("body") == json_kind.SCRAPED))
