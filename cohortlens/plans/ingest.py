@@ -42,7 +42,9 @@ def ingest_cohorts(spark: SparkSession, roster: DataFrame, responses: DataFrame,
     scraped = read_objects(spark, f"{out_dir}/extract").join(landed, "cohort_id", "left_anti")
     parsed = earlier.union(scraped.select("cohort_id", "body")).select(
         F.concat(F.lit("Cohort_"), "cohort_id").alias("cohort"), F.from_json("body", schemas.PROFILE).alias("p"))
-    docs = prof.flatten_profiles(parsed.select("cohort", "p.*"), keep=["cohort"]).select(*schemas.DOCUMENT_COLUMNS)
-    (docs.hint("rebalance", "cohort").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # gathered by cohort before flattening, so that each object is parsed once
+    gathered = parsed.hint("rebalance", "cohort").select("cohort", "p.*")
+    docs = prof.flatten_profiles(gathered, keep=["cohort"]).select(*schemas.DOCUMENT_COLUMNS)
+    (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("cohort").parquet(f"{out_dir}/documents"))
     return read_version(spark, f"{out_dir}/documents", docs.schema)
