@@ -1,9 +1,9 @@
 """Readers for the project's Parquet tables.
 
 Every table is read with its fixed schema, by column name: a column that a
-table lacks is NULL.  Each reader returns a lazy DataFrame; Catalyst prunes unused columns (nested
-fields included) and pushes filters into the Parquet scan, so callers select
-only what they need.
+table lacks is NULL.  Each reader returns a lazy DataFrame; Catalyst prunes
+unused columns (nested fields included) and pushes filters into the Parquet
+scan, so callers select only what they need.
 """
 
 from __future__ import annotations
