@@ -37,6 +37,7 @@ from cohortlens.sources.landed import json_elements, json_objects, landed_cohort
 from cohortlens.sources.profiles_json import profiles_from_bodies
 from cohortlens.sources.roster import normalise_roster
 from cohortlens.streaming import jobs
+from cohortlens.streaming.extract import extract_cohorts_stream
 
 
 # ---- flattening --------------------------------------------------------------
@@ -595,6 +596,15 @@ def stream_dedupe_responses(spark: SparkSession, table_dir: str, out_dir: str |
                         "url string, fetched_at timestamp, http_status int, body string")
 
 
+def stream_extract_cohorts(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep each cohort's objects, rejects and audit up to date from a stream of responses; returns the audit."""
+    source, schema, glob = _stream_source(spark, table_dir, tables.RESPONSES)
+    out = out_dir or work_path(spark, "stream_extract")
+    jobs.run_to_end(extract_cohorts_stream(spark, tables.roster(spark, table_dir), source, schema, f"{out}/cohorts",
+                                           f"{out}/checkpoint", glob=glob))
+    return extract.read_audit(spark, f"{out}/cohorts")
+
+
 # ---- models --------------------------------------------------------------------------------
 
 def profile_clusters(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -594,6 +594,7 @@ BY_QUERY = {
     "latest_response_per_url": LATEST_RESPONSE_PER_URL,
     "audit_lookups": AUDIT_LOOKUPS,
     "extract_cohorts": AUDIT_LOOKUPS,
+    "stream_extract_cohorts": AUDIT_LOOKUPS,
     "resume_extract_cohorts": AUDIT_LOOKUPS,
     "sink_rejects_csv": SINK_REJECTS_CSV,
     "sink_cohort_json": SINK_COHORT_JSON,

@@ -48,7 +48,7 @@ def read_stream(spark: SparkSession, source: str, schema: StructType,
     return reader.parquet(source)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def run(writer, available_now: bool) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -64,7 +64,7 @@ def load_profiles_stream(spark: SparkSession, source: str, schema: StructType,
     writer = (docs.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).partitionBy("cohort")
               .option("path", out_dir))
-    return _run(writer, available_now)
+    return run(writer, available_now)
 
 
 def _overwrite_each_batch(path: str):
@@ -84,7 +84,7 @@ def route_counts_stream(spark: SparkSession, source: str, schema: StructType,
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_overwrite_each_batch(out_dir)))
-    return _run(writer, available_now)
+    return run(writer, available_now)
 
 
 def hourly_audit_stream(spark: SparkSession, source: str, schema: StructType,
@@ -99,7 +99,7 @@ def hourly_audit_stream(spark: SparkSession, source: str, schema: StructType,
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_overwrite_each_batch(out_dir)))
-    return _run(writer, available_now)
+    return run(writer, available_now)
 
 
 def dedupe_responses_stream(spark: SparkSession, source: str, schema: StructType,
@@ -112,7 +112,7 @@ def dedupe_responses_stream(spark: SparkSession, source: str, schema: StructType
             .dropDuplicates(["url", "fetched_at", "http_status", "body"]))
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out_dir))
-    return _run(writer, available_now)
+    return run(writer, available_now)
 
 
 def run_to_end(query: StreamingQuery) -> None:

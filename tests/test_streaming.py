@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
+from cohortlens.plans import extract
 from cohortlens.streaming import jobs
+from cohortlens.streaming.extract import extract_cohorts_stream
 from tests.helpers import PROFILE_TABLE, profile_row, profiles_df
 
 RESPONSES = "url string, fetched_at timestamp, http_status int, body string"
@@ -63,3 +66,44 @@ def test_stream_counts_and_dedupe_across_restarts(spark, scratch):
                       (dt.datetime(2023, 6, 1, 3), "dropped"): 1}
     deduped = sorted((r.url, r.fetched_at) for r in spark.read.parquet(f"{scratch}/dedupe").collect())
     assert deduped == sorted([("u1", t0), ("u2", t0), ("u3", late), ("u1", t0 + dt.timedelta(hours=1))])
+
+
+def test_stream_extract_equals_batch_extract(spark, scratch):
+    roster = spark.createDataFrame(
+        [(0, "Cohort 1", "u1"), (1, "Cohort 2", "u1"), (2, "Cohort 2", "u2"), (3, "Cohort 3", "u3"),
+         (4, "Cohort 4", "u4"), (5, "Cohort 5", ""), (6, "Cohort x", "u1"), (7, "Cohort 3", "u3")],
+        "roster_seq long, cohort_label string, profile_url string")
+
+    def at(day):
+        return dt.datetime(2024, 1, day)
+    arrivals = [
+        [("u1", at(2), 200, '{"a": 1}'), ("u2", at(5), 200, '{"b":\n 1}'), ("u3", at(1), 500, None)],
+        # u1 fails after a success, u3 is scraped after a failure, u2's older row comes late
+        [("u1", at(3), 500, None), ("u2", at(4), 500, "<html>"), ("u3", at(2), 200, '{"c": 1}'),
+         ("on no roster", at(1), 200, "{}"), (None, at(1), 200, "{}")],
+        [("u3", at(2), 200, '{"c": 1}'), ("u4", at(1), 200, "[]"), ("u4", at(1), 200, "[]")],
+    ]
+    frames = [spark.createDataFrame(rows, RESPONSES) for rows in arrivals]
+    everything = frames[0].union(frames[1]).union(frames[2])
+    extract.extract_cohorts(spark, roster, everything, f"{scratch}/whole")
+
+    def outputs(path):
+        return [sorted(map(tuple, read(spark, path).collect()))
+                for read in (extract.read_audit, extract.read_objects, extract.read_rejects)]
+    expected = outputs(f"{scratch}/whole")
+    assert expected[0] == [(1, 1, 0, 1, 0), (2, 2, 1, 1, 0), (3, 2, 2, 0, 0), (4, 1, 0, 0, 1), (5, 1, 0, 1, 0)]
+
+    for name, order in (("forward", (0, 1, 2)), ("backward", (2, 1, 0))):
+        landing, out = f"{scratch}/{name}_landing", f"{scratch}/{name}"
+        os.makedirs(landing)
+        for i in order:  # stopped and started again after every file
+            _land(frames[i], landing, f"part{i}")
+            jobs.run_to_end(extract_cohorts_stream(spark, roster, landing, everything.schema, out, f"{out}_ckpt"))
+        assert outputs(out) == expected
+        # the last batch is repeated, as after a failure before its commit
+        last = max(int(f) for f in os.listdir(f"{out}_ckpt/commits") if f.isdigit())
+        shutil.copytree(f"{out}_ckpt", f"{out}_failed", ignore=lambda folder, names: [
+            f for f in names if folder.endswith("commits") and f in (str(last), f".{last}.crc")])
+        jobs.run_to_end(extract_cohorts_stream(spark, roster, landing, everything.schema, out, f"{out}_failed"))
+        assert os.path.exists(f"{out}_failed/commits/{last}")
+        assert outputs(out) == expected

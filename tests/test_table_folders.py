@@ -23,7 +23,7 @@ def folder_tables(spark, data_root, scratch):
 
 
 @pytest.mark.parametrize("name", ["stream_load_profiles", "stream_route_responses", "stream_lookup_audit_hourly",
-                                  "stream_dedupe_responses"])
+                                  "stream_dedupe_responses", "stream_extract_cohorts"])
 def test_streams_read_one_file_and_many_alike(spark, folder_tables, name):
     one, many = (sorted(map(str, getattr(queries, name)(spark, d).collect())) for d in folder_tables)
     assert one == many and one
