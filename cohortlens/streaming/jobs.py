@@ -16,7 +16,8 @@ repeated.
   be dropped for being late; the state holds one small row per (hour,
   outcome).
 * :func:`dedupe_responses_stream`  passes each distinct delivery once.  The
-  dedupe state keeps every delivery key seen; use the RocksDB state store
+  dedupe state keeps every delivery key seen, with a digest in place of the
+  body; use the RocksDB state store
   provider for large streams so that state spills to local disk.
 
 Aggregations publish their full, current result on every micro-batch with
@@ -108,8 +109,8 @@ def dedupe_responses_stream(spark: SparkSession, source: str, schema: StructType
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Each distinct (url, fetched_at, http_status, body) delivery, once."""
     rows = (read_stream(spark, source, schema, max_files_per_trigger, glob=glob)
-            .select("url", "fetched_at", "http_status", "body")
-            .dropDuplicates(["url", "fetched_at", "http_status", "body"]))
+            .select("url", "fetched_at", "http_status", "body", F.sha2("body", 256).alias("body_key"))
+            .dropDuplicates(["url", "fetched_at", "http_status", "body_key"]).drop("body_key"))
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out_dir))
     return run(writer, available_now)
