@@ -33,7 +33,7 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # A long run with a digit in it, and whatever is assigned to a secret's name.
 RUN = r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{12,}+"
 NAME = r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
-ASSIGNED = NAME + r"\x20{0,3}[=:]\x20{0,3}[\"']?[^\s\"']{6,200}+[\"']?"
+ASSIGNED = NAME + r"\x20{0,3}[=:]\x20{0,3}[\"']?[^\s\"']{6,}+[\"']?"
 
 LEAST_PRECISION = 0.995
 
@@ -135,8 +135,21 @@ def secret_model() -> tuple[Trees, float]:
     return trees, float(odds[order][np.flatnonzero(precise)[-1]])
 
 
+def merged(spans: Column) -> Column:
+    """Spans in order, those that overlap joined into one."""
+    def add(done: Column, span: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        rest = F.substring(span["found"], last["end"] - span["start"] + 1, F.length(span["found"]))
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"),
+                          F.concat(last["found"], rest).alias("found"))
+        return F.when(span["start"] < last["end"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))
+                      ).otherwise(F.concat(done, F.array(span)))
+    none = F.array().cast("array<struct<start:int,end:int,found:string>>")
+    return F.aggregate(F.array_sort(spans), none, add)
+
+
 def secrets(text: Column) -> Column:
-    """Spans of likely secrets; a run inside an accepted assignment is part of it."""
+    """Spans of likely secrets; an assignment and a run that overlap are one secret."""
     trees, threshold = secret_model()
 
     def likely(spans: Column) -> Column:
@@ -145,10 +158,7 @@ def secrets(text: Column) -> Column:
         chosen = F.filter(described, lambda s: trees.column(
             [s["x"][i] for i in range(6)]) >= threshold)
         return F.transform(chosen, lambda s: s["span"])
-    whole = likely(matches(text, ASSIGNED))
-    runs = F.filter(likely(matches(text, RUN)), lambda r: ~F.exists(
-        whole, lambda w: (w["start"] < r["end"]) & (r["start"] < w["end"])))
-    return F.array_sort(F.concat(whole, runs))
+    return merged(likely(F.concat(matches(text, ASSIGNED), matches(text, RUN))))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
