@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, card and phone numbers have fixed formats: a
 pattern proposes them and a check (number range, check digit, digit count)
-confirms them.  Secrets such as passwords and access keys have none.  For
-them, generous generators propose overlapping candidates, boosted trees judge
+confirms them.  Other ways to write them are judged in free_formats.  Secrets
+such as passwords and access keys have no fixed format.  For them, generous generators propose overlapping candidates, boosted trees judge
 each by its format and context, and a threshold calibrated on examples apart
 from the training ones selects what to redact.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.boosting import Trees, fit_trees
 from cohortlens.llm.corpus import read
+from cohortlens.llm.free_formats import CANDIDATES, accepted, candidates, outside
 
 # Possessive quantifiers and look-behinds keep the patterns linear in long
 # runs; they match what the plain patterns in the comments match.
@@ -33,7 +34,8 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # A long run with a digit in it, and whatever is assigned to a secret's name.
 RUN = r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{12,}+"
 NAME = r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
-ASSIGNED = NAME + r"\x20{0,3}[=:]\x20{0,3}[\"']?[^\s\"']{6,}+[\"']?"
+KEY = NAME + r"[\\\"']{0,2}\x20{0,3}[=:]\x20{0,3}"  # the name may be quoted, as in JSON
+ASSIGNED = KEY + r"[\\\"']{0,2}[^\s\"']{6,}+[\"']?"
 
 LEAST_PRECISION = 0.995
 
@@ -72,14 +74,14 @@ def fixed_formats(text: Column) -> dict[str, Column]:
 
 def secret_features(found: Column) -> list[Column]:
     """Format and context of a candidate; `secret_numbers` computes the same for examples."""
-    value = F.regexp_replace(found, "^" + NAME + r"\x20{0,3}[=:]\x20{0,3}|[\"']", "")
+    value = F.regexp_replace(found, "^" + KEY + r"|[\\\"']", "")
     size = F.greatest(F.length(value), F.lit(1))
     return [F.length(value).cast("double"),
             F.length(F.regexp_replace(value, "[^0-9]", "")) / size,
             F.length(F.regexp_replace(value, "[^A-Z]", "")) / size,
             F.length(F.regexp_replace(value, "[^_/+-]", "")) / size,
             F.regexp_count(value, F.lit("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])")) / size,
-            found.rlike("^" + NAME + r"\x20{0,3}[=:]").cast("double")]
+            found.rlike("^" + KEY).cast("double")]
 
 
 def secret_numbers(value: str, assigned: bool) -> list[float]:
@@ -116,7 +118,7 @@ def secret_examples(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
         secret.append(i % 2)
         if i % 2:
             short = draw.random() < 0.2  # a short password only counts where it is assigned
-            value = word() + str(draw.randint(10, 9999)) if short else key()
+            value = word() + str(draw.randint(2, 9999)) + draw.choice(["", "", "x", "!", "Z"]) if short else key()
             rows.append(secret_numbers(value, short or draw.random() < 0.5))
         else:
             prose = draw.random() < 0.15  # "token: some words"
@@ -164,21 +166,27 @@ def secrets(text: Column) -> Column:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """doc_id and one array of (start, end, found) per kind: email, ip, card, phone, secret.
 
+    free_form has (kind, start, end, found) of e-mail and IP addresses, card
+    and phone numbers in other formats, as far as no span above covers them.
     Positions are code points, end exclusive.  Null texts count as empty; one
     row per row of docs; other columns are not read.
     """
     text = F.col("_text")
     kinds = fixed_formats(text) | {"secret": secrets(text)}
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text")).select(
-        "doc_id", *(spans.alias(kind) for kind, spans in kinds.items()))
+    proposed = {f"_{kind}": matches(text, pattern) for kind, pattern in CANDIDATES.items()}
+    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text")).select(
+        "doc_id", "_text", *(spans.alias(kind) for kind, spans in (kinds | proposed).items()))
+    free = F.concat(*(candidates(kind, F.col(f"_{kind}"), text) for kind in CANDIDATES))
+    return found.select("doc_id", *kinds, outside(free, F.concat(*kinds)).alias("_free")).select(
+        "doc_id", *kinds, accepted(F.col("_free")).alias("free_form"))
 
 
-def listed(kinds: list[str]) -> Column:
-    """kind:start:end of all spans, comma-joined."""
-    def named(kind: str) -> Column:
-        return F.transform(kind, lambda s: F.concat_ws(
-            ":", F.lit(kind), s["start"].cast("string"), s["end"].cast("string")))
-    return F.array_join(F.concat(*map(named, kinds)), ",")
+def listed(kinds: list[str], free_form: bool = False) -> Column:
+    """kind:start:end of all spans, comma-joined; those in free formats last."""
+    def named(spans: str, kind: str | None = None) -> Column:
+        return F.transform(spans, lambda s: F.concat_ws(
+            ":", F.lit(kind) if kind else s["kind"], s["start"].cast("string"), s["end"].cast("string")))
+    return F.array_join(F.concat(*(named(k, k) for k in kinds), *([named("free_form")] if free_form else [])), ",")
 
 
 def personal_data(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -186,4 +194,4 @@ def personal_data(spark: SparkSession, table_dir: str) -> DataFrame:
     base = ["email", "ip", "card", "phone"]
     found = find_personal_data(read(spark, table_dir, "documents"))
     return found.select("doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in base),
-                        F.sha2(listed(base), 256).alias("base_sha256"), listed([*base, "secret"]).alias("spans"))
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed([*base, "secret"], True).alias("spans"))
