@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.corpus import keep_ids, map_batches, read, slices, stored, text_bytes
+from cohortlens.llm.corpus import map_batches, read, slices, stored, text_bytes
 from cohortlens.operators.components import smallest_reachable
 
 SHINGLE = 5
@@ -257,8 +257,15 @@ def near_copies(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """docs with one document left of every group of near copies, columns unchanged."""
-    kept = keep_ids(docs, find_near_copies(docs).where("kept"))
-    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    return kept.dropDuplicates(["doc_id"])
+    """docs with one document left of every group of near copies, columns unchanged.
+
+    The smallest doc_id of a group stays, null last.  Rows are told apart by a
+    key of their own, so different texts may share a doc_id or have none.
+    """
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = find_near_copies(keyed.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_member"), "component_id")
+    named = keyed.select("_row", "doc_id").join(groups, F.col("_row") == F.col("_member"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = named.groupBy("component_id").agg(first.alias("_kept")).select("_kept")
+    return keyed.join(kept, F.col("_row") == F.col("_kept"), "left_semi").select(*docs.columns)

@@ -60,5 +60,12 @@ def test_drop_keeps_one_of_each_group(docs, prose):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 9, 10]
 
 
+def test_drop_keeps_different_texts_without_or_with_shared_ids(docs, prose):
+    rows = [(None, prose(1)), (None, prose(2)), (7, prose(3)), (7, prose(4)), (8, prose(4)), (None, prose(3))]
+    kept = drop_near_copies(docs(rows)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted(
+        [(0, prose(1)), (0, prose(2)), (7, prose(3)), (7, prose(4))])
+
+
 def test_empty_table(docs):
     assert find_near_copies(docs([])).collect() == []
