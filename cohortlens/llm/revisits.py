@@ -18,15 +18,19 @@ PERMITTED = ["cache-control", "content-location", "date", "etag", "expires", "va
 
 
 def canonical_url(url: Column) -> Column:
-    """Address without scheme, user, default port, fragment and case of the host; query parts in order."""
+    """Address without scheme, user, default port, fragment and case of the host; query parts in order.
+
+    An address without "//" stays as it is, without its fragment.
+    """
     bare = F.regexp_replace(F.trim(url), "#.*$", "")
     host = F.lower(F.regexp_extract(bare, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?@]*@)?([^/?]*)", 1))
     host = F.regexp_replace(F.regexp_replace(host, r":(80|443)?$", ""), r"\.$", "")
     path = F.regexp_extract(bare, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?]*([^?]*)", 1)
     query = F.regexp_extract(bare, r"\?(.*)$", 1)
     parts = F.array_join(F.array_sort(F.split(query, "&")), "&")
-    return F.concat(host, F.when(path == "", "/").otherwise(path), F.when(query != "", F.concat(F.lit("?"), parts))
-                    .otherwise(""))
+    whole = F.concat(host, F.when(path == "", "/").otherwise(path), F.when(query != "", F.concat(F.lit("?"), parts))
+                     .otherwise(""))
+    return F.when(bare.rlike("^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//"), whole).otherwise(bare)
 
 
 def lower_keys(headers: Column) -> Column:

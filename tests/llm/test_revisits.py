@@ -24,6 +24,12 @@ def test_canonical_urls(spark):
     assert {r[0] for r in rows} == {"example.com/a?a=1&b=2"}
 
 
+def test_addresses_without_a_host_part_stay_apart(spark):
+    urls = ["dns:example.com", " dns:example.org#x", "example.com/a?b=1", "example.com/b?b=1"]
+    rows = spark.createDataFrame([(u,) for u in urls], "u string").select(canonical_url(F.col("u"))).collect()
+    assert [r[0] for r in rows] == ["dns:example.com", "dns:example.org", "example.com/a?b=1", "example.com/b?b=1"]
+
+
 def test_latest_earlier_response_of_a_hot_address(spark):
     draw, rows = random.Random(4), []
     for i in range(1500):
