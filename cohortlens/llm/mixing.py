@@ -4,7 +4,8 @@ A document that should appear e times on average gives floor(e) whole copies.
 The rest comes from a sample in which its inclusion probability is the
 fraction left, e - floor(e): documents are ranked by the odds of a random
 number divided by the odds of that probability, and the lowest ranks are
-taken until the source's words reach their target.
+taken until the source's words reach their target.  A document too long for
+what is left is passed over.
 
 No source is sorted in one task.  Documents fall into slots of the rank,
 slot totals show in which slot the target lies, and only that slot's
@@ -64,6 +65,34 @@ def _by_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
     return joined.drop("_source")
 
 
+def _draw(ranked: DataFrame, gaps: DataFrame, least: int) -> DataFrame:
+    """Draw documents in order of rank up to the first that no longer fits into its source's gap.
+
+    Those longer than the whole gap or shorter than least are passed over.
+    """
+    rows = _by_source(ranked, gaps).withColumn(
+        "usable", F.col("open") & ~F.col("drawn") & F.col("size").between(F.lit(least), F.col("gap")))
+    # the slot in which each source fills its gap
+    slots = rows.where("usable").groupBy("source", "slot").agg(
+        F.sum("size").alias("slot_size"), F.first("gap").alias("gap"))
+    running = Window.partitionBy("source").orderBy("slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = slots.withColumn("until", F.sum("slot_size").over(running))
+    cuts = stored(reached.groupBy("source").agg(
+        F.coalesce(F.min(F.when(F.col("until") > F.col("gap"), F.col("slot"))), F.lit(SLOTS)).alias("cut"),
+        F.coalesce(F.max(F.when(F.col("until") <= F.col("gap"), F.col("until"))), F.lit(0)).alias("sure")))
+
+    # in that slot, take documents in order of rank while they fit
+    placed = _by_source(rows, cuts)
+    in_cut = F.coalesce(F.col("usable") & (F.col("slot") == F.col("cut")), F.lit(False))
+    in_order = Window.partitionBy("source").orderBy("place", "doc_id", "size").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    edge = placed.where(in_cut).withColumn("fits", F.col("sure") + F.sum("size").over(in_order) <= F.col("gap"))
+    others = placed.where(~in_cut).withColumn(
+        "fits", F.coalesce(F.col("usable") & (F.col("slot") < F.col("cut")), F.lit(False)))
+    drawn = others.unionByName(edge).withColumn("drawn", F.col("drawn") | F.col("fits"))
+    return stored(drawn.select(*ranked.columns))
+
+
 def mix(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), most_copies: int = MOST_COPIES,
         preference: Column | None = None, seed: int = 0) -> DataFrame:
     """How often the mix takes each document.
@@ -96,36 +125,21 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), most_copi
         F.least(F.floor(F.col("place") * SLOTS), F.lit(SLOTS - 1)).alias("slot"),
         (F.col("whole") < most_copies).alias("open")))
 
-    # the slot in which each source reaches its target
-    slots = ranked.groupBy("source", "slot").agg(
-        F.sum(F.when(F.col("open"), F.col("size")).otherwise(0)).alias("slot_size"),
-        F.sum(F.col("size") * F.col("whole")).alias("slot_whole"), F.first("target").alias("target"))
-    of_source = Window.partitionBy("source")
-    running = of_source.orderBy("slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    reached = slots.withColumns({"wanted": F.col("target") - F.sum("slot_whole").over(of_source),
-                                 "until": F.sum("slot_size").over(running)})
-    cuts = stored(reached.groupBy("source").agg(
-        F.coalesce(F.min(F.when(F.col("until") > F.col("wanted"), F.col("slot"))), F.lit(SLOTS)).alias("cut"),
-        F.first("wanted").alias("wanted"),
-        F.coalesce(F.max(F.when(F.col("until") <= F.col("wanted"), F.col("until"))), F.lit(0)).alias("sure")))
-
-    # in that slot, take documents in order of rank while they fit
-    placed = _by_source(ranked, cuts)
-    in_cut = F.col("slot") == F.col("cut")
-    others = placed.where(~in_cut).withColumn("taken_size", F.lit(0))
-    in_order = Window.partitionBy("source").orderBy("place", "doc_id", "size").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    edge = placed.where(in_cut).withColumn(
-        "taken_size", F.sum(F.when(F.col("open"), F.col("size")).otherwise(0)).over(in_order))
-    fits = F.when(in_cut, F.col("sure") + F.col("taken_size") <= F.col("wanted")).otherwise(F.col("slot") < F.col("cut"))
-    drawn = stored(others.unionByName(edge).withColumn("drawn", F.col("open") & fits))
+    # go down the ranking until no document fits into what is left of its source's target
+    wanted = stored(ranked.groupBy("source").agg(
+        (F.first("target") - F.sum(F.col("size") * F.col("whole"))).alias("wanted")))
+    drawn = _draw(ranked.withColumn("drawn", F.lit(False)), wanted.withColumnRenamed("wanted", "gap"), 0)
+    while True:
+        taken = drawn.groupBy("source").agg(F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0)).alias("taken"))
+        gaps = stored(_by_source(taken, wanted).select("source", (F.col("wanted") - F.col("taken")).alias("gap")))
+        if _by_source(drawn, gaps).where("open and not drawn and size > 0 and size <= gap").isEmpty():
+            break
+        drawn = _draw(drawn, gaps, 1)
 
     # one more document per source closes the gap that is left, if one fits better than none
     gap = F.col("gap")
-    gaps = drawn.groupBy("source").agg((F.first("wanted") - F.sum(
-        F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("gap"))
     near = F.struct(F.abs(F.col("size") - gap).alias("off"), "place", "doc_id")
-    closing = _by_source(drawn.where("open and not drawn and size > 0"), stored(gaps)).where(
+    closing = _by_source(drawn.where("open and not drawn and size > 0"), gaps).where(
         F.abs(F.col("size") - gap) < gap).groupBy("source").agg(F.min(near).alias("closing"))
     result = _by_source(drawn, stored(closing))
     is_closing = F.coalesce(F.col("closing.doc_id").eqNullSafe(F.col("doc_id")) & F.col("closing").isNotNull()

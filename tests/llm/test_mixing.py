@@ -39,6 +39,13 @@ def test_targets_and_copies(docs, prose):
         assert abs(taken[s] - wanted[s]) <= 3
 
 
+def test_a_long_document_does_not_end_the_draw(docs, prose):
+    rows = [(0, prose(0, 2000), "a"), *((i, prose(i, 30), "a") for i in range(1, 50)), (50, prose(50, 1735), "b")]
+    found = [r for r in mix(docs(rows)).collect() if r.doc_id < 50]
+    assert found[0].target == pytest.approx(1735)
+    assert sum(r["size"] * r.copies for r in found) == 49 * 30
+
+
 def test_reruns_agree_whatever_the_partitions(docs, prose):
     frame = docs(table(prose))
     once, again = (sorted(map(str, mix(d).collect())) for d in (frame, frame.repartition(7)))
