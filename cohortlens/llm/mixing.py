@@ -14,6 +14,8 @@ documents are put in order.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from cohortlens.llm.corpus import WORD, read, stored
 
 SLOTS = 4096
 MOST_COPIES = 3
+WEIGHTS = (1.0, 2.0, 3.0)
 BROADCAST_SOURCES = 100_000
 
 
@@ -65,16 +68,38 @@ def _by_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
     return joined.drop("_source")
 
 
-def _draw(ranked: DataFrame, gaps: DataFrame, least: int) -> DataFrame:
-    """Draw documents in order of rank up to the first that no longer fits into its source's gap.
+def _expected(sized: DataFrame, targets: DataFrame, most_copies: int) -> DataFrame:
+    """Add targets and `mean`, how often each document should appear on average.
 
-    Those longer than the whole gap or shorter than least are passed over.
+    Within a source, mean grows with the document's preference, up to
+    most_copies, and sizes times means add up to the target.  Documents are
+    summed by preference; those with the highest ones reach the limit first,
+    and the first that stays below it fixes the rate for itself and the rest.
+    """
+    levels = _by_source(sized.groupBy("source", "liked").agg(F.sum("size").alias("words")), targets)
+    order = Window.partitionBy("source").orderBy(F.col("liked").desc())
+    full = F.coalesce(F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rest = F.sum(F.col("words") * F.col("liked")).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    rates = levels.withColumn("rate", F.try_divide(F.col("target") - most_copies * full, rest))
+    below = F.col("rate") * F.col("liked") <= most_copies
+    # without such a document, all of them are taken most_copies times, or none if there are no words
+    every = F.when(F.first("target") > 0, F.lit(float("inf"))).otherwise(0.0)
+    rate = F.coalesce(F.max_by("rate", F.when(below, F.col("liked"))), every)
+    planned = _by_source(sized, stored(targets.join(
+        rates.groupBy(F.col("source").alias("_rated")).agg(rate.alias("rate")),
+        F.col("source").eqNullSafe(F.col("_rated"))).drop("_rated")))
+    return planned.withColumn("mean", F.greatest(F.least(F.col("liked") * F.col("rate"), F.lit(float(most_copies))),
+                                                 F.lit(0.0)))
+
+
+def _draw(usable: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The rows to draw: in order of rank up to the first that no longer fits into its source's gap.
+
+    usable holds rows that fit into the gap on their own.
     """
-    rows = _by_source(ranked, gaps).withColumn(
-        "usable", F.col("open") & ~F.col("drawn") & F.col("size").between(F.lit(least), F.col("gap")))
+    rows = _by_source(usable, gaps)
     # the slot in which each source fills its gap
-    slots = rows.where("usable").groupBy("source", "slot").agg(
-        F.sum("size").alias("slot_size"), F.first("gap").alias("gap"))
+    slots = rows.groupBy("source", "slot").agg(F.sum("size").alias("slot_size"), F.first("gap").alias("gap"))
     running = Window.partitionBy("source").orderBy("slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     reached = slots.withColumn("until", F.sum("slot_size").over(running))
     cuts = stored(reached.groupBy("source").agg(
@@ -83,82 +108,94 @@ def _draw(ranked: DataFrame, gaps: DataFrame, least: int) -> DataFrame:
 
     # in that slot, take documents in order of rank while they fit
     placed = _by_source(rows, cuts)
-    in_cut = F.coalesce(F.col("usable") & (F.col("slot") == F.col("cut")), F.lit(False))
-    in_order = Window.partitionBy("source").orderBy("place", "doc_id", "size").rowsBetween(
+    in_order = Window.partitionBy("source").orderBy("place", "doc_id", "size", "row").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    edge = placed.where(in_cut).withColumn("fits", F.col("sure") + F.sum("size").over(in_order) <= F.col("gap"))
-    others = placed.where(~in_cut).withColumn(
-        "fits", F.coalesce(F.col("usable") & (F.col("slot") < F.col("cut")), F.lit(False)))
-    drawn = others.unionByName(edge).withColumn("drawn", F.col("drawn") | F.col("fits"))
-    return stored(drawn.select(*ranked.columns))
+    edge = placed.where("slot = cut").withColumn("until", F.col("sure") + F.sum("size").over(in_order))
+    return placed.where("slot < cut").select("row", "source", "size").union(
+        edge.where("until <= gap").select("row", "source", "size"))
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), most_copies: int = MOST_COPIES,
-        preference: Column | None = None, seed: int = 0) -> DataFrame:
-    """How often the mix takes each document.
-
-    Returns doc_id, size (words), source_size, target (words of its source in
-    the mix) and copies, one row per row of docs.  preference, a positive
-    number per document, makes some documents of a source likelier than
-    others; without it all are alike.  The result is the same in every run.
-    A null or empty text has size 0.  Rows repeated with the same doc_id
-    share a random number.  Other columns are not read.
-    """
+def plan_copies(rows: DataFrame, weights: tuple[float, ...], most_copies: int, preference: Column | None,
+                seed: int) -> DataFrame:
+    """mix for rows that are told apart by a column `row`, which the result carries."""
+    size = word_count(F.col("text"))
     liked = F.lit(1.0) if preference is None else preference.cast("double")
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), liked.alias("liked")))
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"),
-                                          F.sum(F.col("size") * F.col("liked")).alias("liked_size"))
-    targets = stored(source_targets(sources, weights, most_copies))
-
-    mean = F.least(F.coalesce(F.try_divide(F.col("liked") * F.col("target"), F.col("liked_size")), F.lit(0.0)),
-                   F.lit(float(most_copies)))
+    # in steps of a sixteenth of an octave, so that the sums by preference stay few
+    liked = F.pow(F.lit(2.0), F.round(F.log2(liked) * 16) / 16)
     # 52 random bits, in the middle of their step so that the odds are finite
-    draw = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
-    planned = _by_source(sized, targets).withColumns({"mean": mean, "draw": draw})
+    draw = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
+    sized = stored(rows.select("row", "doc_id", "source", size.alias("size"), draw.alias("draw"),
+                               F.coalesce(liked, F.lit(1.0)).alias("liked")))
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    planned = _expected(sized, stored(source_targets(sources, weights, most_copies)), most_copies)
     planned = planned.withColumn("whole", F.floor("mean").cast("long")).withColumn(
         "inclusion", F.col("mean") - F.col("whole"))
     # rank = odds(draw) / odds(inclusion), written as rank / (1 + rank) to lie in 0..1
     drawn_odds = F.col("draw") * (1 - F.col("inclusion"))
     place = F.try_divide(drawn_odds, drawn_odds + (1 - F.col("draw")) * F.col("inclusion"))
     ranked = stored(planned.withColumn("place", F.coalesce(place, F.lit(1.0))).select(
-        "doc_id", "source", "size", "source_size", "target", "whole", "place",
-        F.least(F.floor(F.col("place") * SLOTS), F.lit(SLOTS - 1)).alias("slot"),
-        (F.col("whole") < most_copies).alias("open")))
+        "row", "doc_id", "source", "size", "source_size", "target", "whole", "place",
+        F.least(F.floor(F.col("place") * SLOTS), F.lit(SLOTS - 1)).alias("slot")))
 
     # go down the ranking until no document fits into what is left of its source's target
-    wanted = stored(ranked.groupBy("source").agg(
-        (F.first("target") - F.sum(F.col("size") * F.col("whole"))).alias("wanted")))
-    drawn = _draw(ranked.withColumn("drawn", F.lit(False)), wanted.withColumnRenamed("wanted", "gap"), 0)
-    while True:
-        taken = drawn.groupBy("source").agg(F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0)).alias("taken"))
-        gaps = stored(_by_source(taken, wanted).select("source", (F.col("wanted") - F.col("taken")).alias("gap")))
-        if _by_source(drawn, gaps).where("open and not drawn and size > 0 and size <= gap").isEmpty():
-            break
-        drawn = _draw(drawn, gaps, 1)
+    gaps = stored(ranked.groupBy("source").agg(
+        (F.first("target") - F.sum(F.col("size") * F.col("whole"))).alias("gap")))
+    unused = ranked.where((F.col("whole") < most_copies) & (F.col("size") > 0)).select(
+        "row", "doc_id", "source", "size", "place", "slot")
+    drawn = []
+    while not (usable := _by_source(unused, gaps).where("size <= gap").drop("gap")).isEmpty():
+        drawn.append(stored(_draw(usable, gaps)))
+        # gaps only shrink: what doesn't fit now never will, but may still close a gap
+        taken = drawn[-1].groupBy(F.col("source").alias("_taken")).agg(F.sum("size").alias("taken"))
+        gaps = stored(gaps.join(taken, F.col("source").eqNullSafe(F.col("_taken")), "left").select(
+            "source", (F.col("gap") - F.coalesce("taken", F.lit(0))).alias("gap")))
+        near = _by_source(unused, gaps).where("size < 2 * gap").drop("gap")
+        unused = stored(near.join(drawn[-1].select("row"), "row", "left_anti"))
 
     # one more document per source closes the gap that is left, if one fits better than none
-    gap = F.col("gap")
-    near = F.struct(F.abs(F.col("size") - gap).alias("off"), "place", "doc_id")
-    closing = _by_source(drawn.where("open and not drawn and size > 0"), gaps).where(
-        F.abs(F.col("size") - gap) < gap).groupBy("source").agg(F.min(near).alias("closing"))
-    result = _by_source(drawn, stored(closing))
-    is_closing = F.coalesce(F.col("closing.doc_id").eqNullSafe(F.col("doc_id")) & F.col("closing").isNotNull()
-                            & F.col("open") & ~F.col("drawn"), F.lit(False))
-    copies = F.col("whole") + (F.col("drawn") | is_closing).cast("long")
-    return result.select("doc_id", "size", "source_size", "target", copies.alias("copies"))
+    off = F.abs(F.col("size") - F.col("gap"))
+    closing = _by_source(unused, gaps).where(off < F.col("gap")).groupBy("source").agg(
+        F.min(F.struct(off.alias("off"), "place", "doc_id", "row"))["row"].alias("row")).select("row")
+    extra = reduce(DataFrame.union, [d.select("row") for d in drawn], closing)
+    result = ranked.join(extra.withColumn("extra", F.lit(1)), "row", "left")
+    return result.select("row", "doc_id", "size", "source_size", "target",
+                         (F.col("whole") + F.coalesce("extra", F.lit(0))).alias("copies"))
+
+
+def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int = MOST_COPIES,
+        preference: Column | None = None, seed: int = 0) -> DataFrame:
+    """How often the mix takes each document.
+
+    Returns doc_id, size (words), source_size, target (words of its source in
+    the mix) and copies, one row per row of docs.  preference, a positive
+    number per document, makes some documents of a source likelier than
+    others; without it all are alike.  The result is the same in every run.
+    A null or empty text has size 0.  Rows may repeat or share a doc_id; each
+    is drawn on its own.  Other columns are not read.
+    """
+    rows = docs.withColumn("row", F.monotonically_increasing_id())
+    return plan_copies(rows, weights, most_copies, preference, seed).drop("row")
+
+
+def by_length(text: Column) -> Column:
+    """A preference for longer documents, by the logarithm of their bytes: a short one teaches little."""
+    return F.log2(F.coalesce(F.octet_length(text), F.lit(0)) + 2)
 
 
 def mixed_sources(spark: SparkSession, table_dir: str) -> DataFrame:
     """Weigh the sources 1, 2, 3 in turn and show how many words the mix takes of each document."""
-    return mix(read(spark, table_dir, "documents")).select(
+    return mix(read(spark, table_dir, "documents"), preference=by_length(F.col("text"))).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def take_mix(docs: DataFrame) -> DataFrame:
-    """docs as the mix takes them: each row as often as its copies say, columns unchanged."""
-    copies = mix(docs).where("copies > 0").select(F.col("doc_id").alias("_mix_id"), F.col("copies").alias("_copies"))
-    # rows repeated with the same id share a verdict
-    copies = copies.groupBy("_mix_id").agg(F.max("_copies").alias("_copies"))
-    joined = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_mix_id"]))
-    repeated = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*(docs[c] for c in docs.columns))
+    """docs as the mix takes them: each row as often as its copies say, columns unchanged.
+
+    Longer documents are likelier.  Rows are told apart by a key of their own,
+    so they may share a doc_id or have none.
+    """
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    rows = keyed.select(F.col("_row").alias("row"), "doc_id", "source", "text")
+    copies = plan_copies(rows, WEIGHTS, MOST_COPIES, by_length(F.col("text")), 0).where("copies > 0")
+    joined = keyed.join(copies.select(F.col("row").alias("_row"), F.col("copies").alias("_copies")), "_row")
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)

@@ -1,6 +1,6 @@
 import pytest
 
-from cohortlens.llm.mixing import mix, take_mix
+from cohortlens.llm.mixing import by_length, mix, mixed_sources, take_mix
 
 
 def targets(sizes):
@@ -60,9 +60,39 @@ def test_preferred_documents_are_taken_more_often(docs, prose):
     assert sum(c for i, c in copies.items() if i % 4 < 2) > 2.5 * sum(c for i, c in copies.items() if i % 4 >= 2)
 
 
+def test_the_query_prefers_longer_documents(spark, docs, prose, scratch):
+    rows = [(i, prose(i, 10 if i % 2 else 200), "a" if i < 400 else "b") for i in range(800)]
+    docs(rows).write.parquet(f"{scratch}/documents.parquet")
+    share = {10: 0.0, 200: 0.0}
+    for r in mixed_sources(spark, scratch).collect():
+        if r.doc_id < 400:
+            share[r["size"]] += r.taken / r["size"] / 200
+    assert share[200] > 1.3 * share[10] > 0
+
+
+@pytest.mark.parametrize("weights", [(1.0, 1.0), (1.0, 40.0)])
+def test_preferences_keep_the_targets(docs, prose, weights):
+    from pyspark.sql import functions as F
+    rows = [(i, prose(i, 5 + i % 30), "a" if i < 500 else "b") for i in range(700)]
+    found = mix(docs(rows), weights, preference=F.col("doc_id") % 10 + 1).collect()
+    for first in (0, 500):
+        own = [r for r in found if first <= r.doc_id < first + 500 and (r.doc_id < 500) == (first == 0)]
+        assert abs(sum(r["size"] * r.copies for r in own) - own[0].target) <= 5
+        assert max(r.copies for r in own) <= 3
+
+
+@pytest.mark.parametrize("ids", [[None] * 900, [i % 300 for i in range(900)]])
+def test_rows_without_ids_of_their_own_reach_the_targets(docs, prose, ids):
+    rows = [(ids[i], prose(i, 20), "a" if i < 600 else "b") for i in range(900)]
+    taken = take_mix(docs(rows + [rows[0]])).groupBy("source").count().collect()
+    # 901 texts, shared 1 to 2, by sources of 601 and 300
+    assert {r.source: r["count"] for r in taken} == {"a": pytest.approx(300, abs=1), "b": pytest.approx(601, abs=1)}
+
+
 def test_taken_rows_repeat_whole(docs, prose):
+    from pyspark.sql import functions as F
     frame = docs(table(prose))
-    copies = {r.doc_id: r.copies for r in mix(frame).collect()}
+    copies = {r.doc_id: r.copies for r in mix(frame, preference=by_length(F.col("text"))).collect()}
     taken = take_mix(frame)
     assert taken.columns == frame.columns
     assert {r.doc_id: r["count"] for r in taken.groupBy("doc_id").count().collect()} == {
