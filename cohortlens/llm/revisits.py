@@ -70,16 +70,21 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     captured_at, headers (map) and body.  outcome is 'resolved', 'no response'
     (none earlier; also for a null url or time) or 'changed' (the validators
     disagree: entity tags where both records have one, else modification
-    dates).  Only resolved revisits get headers and a body.
+    dates).  Only resolved revisits get headers and a body.  Rows of one type
+    that repeat a record_id are one record; revisits without an id each give a
+    row and have no response.  Further columns are not read.
     """
-    known = records.where("url is not null and captured_at is not null").select(
+    known = records.where("record_id is not null and url is not null and captured_at is not null").select(
         "record_id", (F.col("record_type") == "response").alias("is_response"),
-        canonical_url(F.col("url")).alias("address"), "captured_at")
+        canonical_url(F.col("url")).alias("address"), "captured_at").dropDuplicates(["record_id", "is_response"])
     found = latest_response(known.where("is_response is not null"))
     revisits = records.where("record_type = 'revisit'").select(
         "record_id", "url", "captured_at", lower_keys(F.col("headers")).alias("new"))
+    revisits = revisits.where("record_id is not null").dropDuplicates(["record_id"]).union(
+        revisits.where("record_id is null"))
     responses = records.where("record_type = 'response'").select(
-        F.col("record_id").alias("_response_id"), lower_keys(F.col("headers")).alias("old"), "body")
+        F.col("record_id").alias("_response_id"), lower_keys(F.col("headers")).alias("old"), "body").dropDuplicates(
+        ["_response_id"])
     paired = revisits.join(found, F.col("record_id") == F.col("revisit_id"), "left").join(
         responses, F.col("response_id") == F.col("_response_id"), "left")
 

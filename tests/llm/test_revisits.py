@@ -60,5 +60,13 @@ def test_validators_and_headers(spark):
     assert found[2].body == "page" and found[3].body is None
 
 
+def test_repeated_rows_are_one_record(spark):
+    rows = [(1, "response", "http://x/", 0, {}, "page"), (2, "revisit", "http://x/", 1, {}, None),
+            (None, "revisit", "http://x/", 1, {}, None)]
+    found = resolve_revisits(table(spark, rows * 2)).collect()
+    assert sorted((str(r.record_id), r.outcome, r.body) for r in found if r.record_id) == [("2", "resolved", "page")]
+    assert [r.outcome for r in found if r.record_id is None] == ["no response"] * 2
+
+
 def test_empty_table(spark):
     assert resolve_revisits(table(spark, [])).collect() == []
