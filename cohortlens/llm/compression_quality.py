@@ -94,12 +94,15 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, sample_docs: int) -> DataFrame:
-    """doc_id, content and good of at most sample_docs labelled documents, never held-out ones."""
+    """doc_id, content and good of at most sample_docs labelled documents, never held-out ones.
+
+    Where several rows share a doc_id, one of them is taken.
+    """
     chosen = (labels.where(F.col(label).isin(0, 1) & ~held_out())
               .select(F.col("doc_id").alias("_id"), (F.col(label) == 1).alias("good"))
               .orderBy(F.xxhash64("_id"), "_id", "good").limit(sample_docs))
-    return docs.select("doc_id", text_bytes().alias("content")).join(
-        F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("doc_id", "content", "good")
+    found = docs.select("doc_id", text_bytes().alias("content")).join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
+    return found.groupBy("doc_id").agg(F.min(F.struct("content", "good")).alias("one")).select("doc_id", "one.*")
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality",
@@ -142,7 +145,10 @@ def text_function(function):
 
 
 def score(docs: DataFrame, model: CompressionModel) -> DataFrame:
-    """doc_id and score (0 to 1, higher: likelier good) of every whole text; null texts count as empty."""
+    """doc_id and score (0 to 1, higher: likelier good) of every whole text; null texts count as empty.
+
+    Repeated rows are scored again; further columns are not read.
+    """
     return docs.select("doc_id", text_function(model.scores)(text_bytes()).alias("score"))
 
 
@@ -155,6 +161,6 @@ def quality_scores(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """docs without those scored below the threshold, columns unchanged."""
+    """docs without those scored below the threshold, columns unchanged; rows that repeat share a verdict."""
     model = fit(docs, labels)
     return docs.where(text_function(model.scores)(text_bytes()) >= THRESHOLD)

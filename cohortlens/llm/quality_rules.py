@@ -90,10 +90,15 @@ def _judge(batches: Iterator[pa.RecordBatch], trees: Trees | None) -> Iterator[p
 
 
 def fit(counts: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Trees | None:
-    """Trees from the statistics of at most sample_docs labelled documents; None without both labels."""
+    """Trees from the statistics of at most sample_docs labelled documents; None without both labels.
+
+    Where several rows share a doc_id, one of them is taken.
+    """
     chosen = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("_id"), "quality").orderBy(
         F.xxhash64("_id"), "_id", "quality").limit(sample_docs)
-    sample = counts.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).orderBy("_id", "quality").toPandas()
+    found = counts.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
+    one = found.groupBy("_id").agg(F.min(F.struct("quality", *COUNTS)).alias("one"))
+    sample = one.select("_id", "one.*").orderBy("_id").toPandas()
     if sample.quality.nunique() < 2:
         return None
     return fit_trees(features(sample[COUNTS].to_numpy()), sample.quality.to_numpy(float), DIRECTIONS)
@@ -105,7 +110,8 @@ def apply_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     A document fails the hard limits with fewer than 20 words or with over 30%
     of its words in repeated windows; null and empty texts therefore fail.
     Others are kept if the trees give them a good enough score.  Without
-    labels of both kinds only the hard limits hold.
+    labels of both kinds only the hard limits hold.  Repeated rows are judged
+    again; further columns are not read.
     """
     counts = stored(map_batches(docs.select("doc_id", text_bytes().alias("content")), _measure, COUNTS_DDL))
     judged = map_batches(counts, _judge, COUNTS_DDL + ", score double", trees=fit(counts, labels))

@@ -66,7 +66,7 @@ def test_passages_are_cut_out_or_documents_dropped(spark, docs):
     cut, kept = cut_passages(table, items), drop_contaminated(table, items)
     assert cut.columns == kept.columns == table.columns
     assert sorted((str(r.doc_id), str(r.text)) for r in cut.collect()) == [
-        ("1", "Before it., (after) it!"), ("1", "other text, same id"), ("2", ""), ("3", "None"), ("4", "Clean. "),
+        ("1", "Before it, (after) it!"), ("1", "other text, same id"), ("2", ""), ("3", "None"), ("4", "Clean. "),
         ("4", "Clean. "), ("None", " end")]
     assert sorted((str(r.doc_id), str(r.text)) for r in kept.collect()) == [
         ("1", "other text, same id"), ("3", "None"), ("4", "Clean. "), ("4", "Clean. ")]

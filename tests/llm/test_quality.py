@@ -83,3 +83,13 @@ def test_compression_without_both_labels(corpus):
         model = compression.fit(table, some)
         assert all(r.score > 0.9 for r in compression.score(table, model).collect())
     assert compression.drop_low_quality(table.limit(0), labels).collect() == []
+
+
+def test_labelled_ids_on_many_rows_keep_the_samples_bounded(docs, prose, junk):
+    from cohortlens.llm import quality_rules
+    table = docs([(i % 3, (prose if i % 3 else junk)(i, 30)) for i in range(300)])
+    labels = table.sparkSession.createDataFrame([(0, 0), (1, 1), (2, 1)], "doc_id long, quality int")
+    sample = compression.labelled_sample(table, labels, "quality", 9000).collect()
+    assert len(sample) == len({r.doc_id for r in sample}) <= 3
+    assert len(quality_rules.apply_rules(table, labels).collect()) == 300
+    assert compression.score(table, compression.fit(table, labels)).count() == 300
