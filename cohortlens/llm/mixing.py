@@ -60,15 +60,14 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_copies: in
     return opened.select(*sizes.columns, target.alias("target"))
 
 
-def _by_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
-    """Add one-row-per-source columns to rows; null sources match."""
-    few = per_source.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
+def _by_source(rows: DataFrame, per_source: DataFrame, few: bool) -> DataFrame:
+    """Add one-row-per-source columns to rows; null sources match.  Broadcasts them if the sources are few."""
     other = per_source.withColumnRenamed("source", "_source")
     joined = rows.join(F.broadcast(other) if few else other, rows["source"].eqNullSafe(other["_source"]), "left")
     return joined.drop("_source")
 
 
-def _expected(sized: DataFrame, targets: DataFrame, most_copies: int) -> DataFrame:
+def _expected(sized: DataFrame, targets: DataFrame, most_copies: int, few: bool) -> DataFrame:
     """Add targets and `mean`, how often each document should appear on average.
 
     Within a source, mean grows with the document's preference, up to
@@ -76,7 +75,7 @@ def _expected(sized: DataFrame, targets: DataFrame, most_copies: int) -> DataFra
     summed by preference; those with the highest ones reach the limit first,
     and the first that stays below it fixes the rate for itself and the rest.
     """
-    levels = _by_source(sized.groupBy("source", "liked").agg(F.sum("size").alias("words")), targets)
+    levels = _by_source(sized.groupBy("source", "liked").agg(F.sum("size").alias("words")), targets, few)
     order = Window.partitionBy("source").orderBy(F.col("liked").desc())
     full = F.coalesce(F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     rest = F.sum(F.col("words") * F.col("liked")).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
@@ -87,19 +86,18 @@ def _expected(sized: DataFrame, targets: DataFrame, most_copies: int) -> DataFra
     rate = F.coalesce(F.max_by("rate", F.when(below, F.col("liked"))), every)
     planned = _by_source(sized, stored(targets.join(
         rates.groupBy(F.col("source").alias("_rated")).agg(rate.alias("rate")),
-        F.col("source").eqNullSafe(F.col("_rated"))).drop("_rated")))
+        F.col("source").eqNullSafe(F.col("_rated"))).drop("_rated")), few)
     return planned.withColumn("mean", F.greatest(F.least(F.col("liked") * F.col("rate"), F.lit(float(most_copies))),
                                                  F.lit(0.0)))
 
 
-def _draw(usable: DataFrame, gaps: DataFrame) -> DataFrame:
+def _draw(usable: DataFrame, few: bool) -> DataFrame:
     """The rows to draw: in order of rank up to the first that no longer fits into its source's gap.
 
-    usable holds rows that fit into the gap on their own.
+    usable holds the gap with every row, and rows that fit into it on their own.
     """
-    rows = _by_source(usable, gaps)
     # the slot in which each source fills its gap
-    slots = rows.groupBy("source", "slot").agg(F.sum("size").alias("slot_size"), F.first("gap").alias("gap"))
+    slots = usable.groupBy("source", "slot").agg(F.sum("size").alias("slot_size"), F.first("gap").alias("gap"))
     running = Window.partitionBy("source").orderBy("slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     reached = slots.withColumn("until", F.sum("slot_size").over(running))
     cuts = stored(reached.groupBy("source").agg(
@@ -107,7 +105,7 @@ def _draw(usable: DataFrame, gaps: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.when(F.col("until") <= F.col("gap"), F.col("until"))), F.lit(0)).alias("sure")))
 
     # in that slot, take documents in order of rank while they fit
-    placed = _by_source(rows, cuts)
+    placed = stored(_by_source(usable, cuts, few).where("slot <= cut"))
     in_order = Window.partitionBy("source").orderBy("place", "doc_id", "size", "row").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     edge = placed.where("slot = cut").withColumn("until", F.col("sure") + F.sum("size").over(in_order))
@@ -127,7 +125,9 @@ def plan_copies(rows: DataFrame, weights: tuple[float, ...], most_copies: int, p
     sized = stored(rows.select("row", "doc_id", "source", size.alias("size"), draw.alias("draw"),
                                F.coalesce(liked, F.lit(1.0)).alias("liked")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    planned = _expected(sized, stored(source_targets(sources, weights, most_copies)), most_copies)
+    targets = stored(source_targets(sources, weights, most_copies))
+    few = targets.count() <= BROADCAST_SOURCES
+    planned = _expected(sized, targets, most_copies, few)
     planned = planned.withColumn("whole", F.floor("mean").cast("long")).withColumn(
         "inclusion", F.col("mean") - F.col("whole"))
     # rank = odds(draw) / odds(inclusion), written as rank / (1 + rank) to lie in 0..1
@@ -142,19 +142,19 @@ def plan_copies(rows: DataFrame, weights: tuple[float, ...], most_copies: int, p
         (F.first("target") - F.sum(F.col("size") * F.col("whole"))).alias("gap")))
     unused = ranked.where((F.col("whole") < most_copies) & (F.col("size") > 0)).select(
         "row", "doc_id", "source", "size", "place", "slot")
-    drawn = []
-    while not (usable := _by_source(unused, gaps).where("size <= gap").drop("gap")).isEmpty():
-        drawn.append(stored(_draw(usable, gaps)))
-        # gaps only shrink: what doesn't fit now never will, but may still close a gap
+    unused, drawn = stored(_by_source(unused, gaps, few)), []
+    while not (usable := unused.where("size <= gap")).isEmpty():
+        drawn.append(stored(_draw(usable, few)))
         taken = drawn[-1].groupBy(F.col("source").alias("_taken")).agg(F.sum("size").alias("taken"))
         gaps = stored(gaps.join(taken, F.col("source").eqNullSafe(F.col("_taken")), "left").select(
             "source", (F.col("gap") - F.coalesce("taken", F.lit(0))).alias("gap")))
-        near = _by_source(unused, gaps).where("size < 2 * gap").drop("gap")
-        unused = stored(near.join(drawn[-1].select("row"), "row", "left_anti"))
+        # gaps only shrink: what is twice as long as one can't fill or close it any more
+        left = unused.drop("gap").join(drawn[-1].select("row"), "row", "left_anti")
+        unused = stored(_by_source(left, gaps, few).where("size < 2 * gap"))
 
     # one more document per source closes the gap that is left, if one fits better than none
     off = F.abs(F.col("size") - F.col("gap"))
-    closing = _by_source(unused, gaps).where(off < F.col("gap")).groupBy("source").agg(
+    closing = unused.where(off < F.col("gap")).groupBy("source").agg(
         F.min(F.struct(off.alias("off"), "place", "doc_id", "row"))["row"].alias("row")).select("row")
     extra = reduce(DataFrame.union, [d.select("row") for d in drawn], closing)
     result = ranked.join(extra.withColumn("extra", F.lit(1)), "row", "left")
