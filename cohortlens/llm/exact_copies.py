@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.corpus import keep_ids, map_batches, read, slices, stored, text_bytes
 
-TABLE_BYTES = 128 << 20
+TABLE_BYTES = 64 << 20
 
 GROUP = pa.schema([("text_sha256", pa.string()), ("keep_id", pa.int64()),
                    ("group_size", pa.int64()), ("content", pa.binary())])

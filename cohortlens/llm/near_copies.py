@@ -37,8 +37,8 @@ SKETCH_BITS = 1024
 # odd; beyond this count a pair is not similar enough (4.5 deviations).
 MOST_ODD_BITS = 168
 BLOCK_DOCS = 4096
-BLOCK_SHINGLES = 2_000_000
-REMEMBERED_WORDS = 1_000_000
+BLOCK_SHINGLES = 750_000
+REMEMBERED_WORDS = 250_000
 
 _random = np.random.default_rng(20)
 FACTORS = (_random.integers(0, 1 << 32, SAMPLES, np.uint32) | np.uint32(1))[:, None]
@@ -54,7 +54,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 class WordHashes(dict):
-    """64-bit hash of each word, remembered."""
+    """64-bit hash of each word, remembered up to a number of words, and until the end of a task."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= REMEMBERED_WORDS:
@@ -116,6 +116,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
                 pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
                 names=["doc_id", "n_shingles", "set_key", "bands", "sketch"])
+    _words.clear()
 
 
 def connected(sizes: np.ndarray, neighbours: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -186,6 +187,7 @@ def _connect(batches: Iterator[pa.RecordBatch], exact: bool) -> Iterator[pa.Reco
         linked = root != np.arange(len(ids))
         nodes.append(ids[linked])
         roots.append(ids[root[linked]])
+    _words.clear()
     if nodes:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes)), pa.array(np.concatenate(roots))],
                                          names=["node", "root"])
