@@ -60,6 +60,16 @@ def test_response_outcome(spark):
     assert [got[i] for i in range(len(BODIES))] == [o for _, o in BODIES]
 
 
+def test_text_after_a_value_makes_a_body_invalid(spark):
+    # made-up bodies: some close an enclosing array themselves
+    bodies = ['{"a":1},2] junk', '1,2]', '{"a":1},["x"]]', '{"a":1}] ]', '{} {}', '{"a":1},', '[1],[2]] junk', '{}]']
+    good = ['{"a":1,"a":2}', ' [1, {"b": "]"}]\n', '"1,2]"', '1']
+    rows = spark.createDataFrame([(b,) for b in bodies + good], "body string")
+    found = {r.body: r.o for r in rows.select("body", response_outcome("body").alias("o")).collect()}
+    assert {found[b] for b in bodies} == {"invalid"}
+    assert [found[b] for b in good] == ["scraped", "dropped", "dropped", "dropped"]
+
+
 def _responses(spark, rows):
     return spark.createDataFrame(rows, "url string, fetched_at timestamp, http_status int, body string")
 

@@ -97,3 +97,26 @@ def test_only_whole_arrays_count_and_numbers_keep_their_digits(spark):
     problems = {r.path: r.p for r in files.select("path", landed.file_problem(F.col("content")).alias("p")).collect()}
     assert problems == {"good": None, "tail": "unparseable", "two": "unparseable", "object": "not_array",
                         "cut": "unparseable"}
+
+
+def test_text_after_an_array_is_reported(spark, scratch):
+    # made-up contents that close an enclosing array themselves
+    files = spark.createDataFrame([("Cohort_1.json", '[{"a":1}],[2]] junk'), ("Cohort_2.json", '[{"a":1}],["x"]]'),
+                                   ("Cohort_3.json", '[{"a":1}] [2]')], "path string, content string")
+    assert landed.json_elements(files).collect() == [] and repair_files(files, scratch).collect() == []
+    assert {r.problem for r in spark.read.parquet(f"{scratch}/problems").collect()} == {"unparseable"}
+
+
+def test_repair_keeps_numbers_as_written(spark):
+    objects = ['{"a":0.12345678901234567890123,"b":-1.50}', '{"n":[1e400,1E-5,12345678901234567890123],"é":"1.50, \\"2.0\\" -3"}',
+               '{"last":"x 5"}']
+    files = spark.createDataFrame([("Cohort_1.json", f"[{objects[0]}, 7.10, {objects[1]},null ,{objects[2]}]")],
+                                  "path string, content string")
+    assert [r.content for r in landed.repaired_files(files).collect()] == ["[" + ",".join(objects) + "]"]
+
+
+def test_repair_of_a_large_file(spark):
+    item = {"text": 'words "quoted" 12.50 and \\ more ' * 50, "n": 0.5}
+    text = json.dumps([{**item, "id": i} for i in range(5000)])
+    files = spark.createDataFrame([("Cohort_1.json", text)], "path string, content string")
+    assert json.loads(landed.repaired_files(files).first().content) == json.loads(text)
