@@ -19,7 +19,8 @@ from cohortlens.functions import education as edu
 from cohortlens.functions import experience as exp
 from cohortlens.functions import lists
 from cohortlens.functions.cohort import cohort_tag_from_path, parse_cohort_id
-from cohortlens.operators import analytics, components, matching, models, outreach, trace
+from cohortlens.operators import (analytics, careers, communities, components, employer_sketches, matching, models,
+                                  outreach, trace)
 from cohortlens.operators import collection as coll
 from cohortlens.operators import profiles as prof
 from cohortlens.operators import responses as resp
@@ -534,6 +535,37 @@ def alumni_employer_components(spark: SparkSession, table_dir: str) -> DataFrame
                                            components.employer_edges(persons))
 
 
+def employer_communities(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Communities of people who worked at the same employers; a huge employer binds them less than a small one."""
+    persons = matching.latest_persons(tables.profiles(spark, table_dir),
+                                      [F.array_distinct(analytics.stripped_companies()).alias("companies")])
+    return communities.employer_communities(persons.select("public_identifier"), components.employer_edges(persons))
+
+
+# ---- careers -------------------------------------------------------------------------------
+
+def career_timeline(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each person's stretches of work, overlapping jobs merged, and the gaps between them."""
+    return careers.career_timeline(tables.profiles(spark, table_dir))
+
+
+def career_paths(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Sequences of job titles that at least 1% of people went through: common ways into a role."""
+    return careers.career_paths(tables.profiles(spark, table_dir))
+
+
+def time_to_role(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How long people took to reach each role, counting those who haven't got there yet."""
+    return careers.time_to_role(tables.profiles(spark, table_dir))
+
+
+def cohort_overlap(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Employers that any two cohorts share, estimated from one small stored summary per cohort."""
+    path = (out_dir or work_path(spark, "cohort-overlap")) + "/summaries"
+    employer_sketches.summarise_employers(tables.profiles(spark, table_dir)).write.parquet(path)
+    return employer_sketches.cohort_overlap(spark.read.parquet(path))
+
+
 # ---- streaming ---------------------------------------------------------------------------
 
 def _read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
