@@ -28,6 +28,7 @@ FORMATTED = pa.schema([("conv_id", pa.int64()), ("text", pa.string()),
                        ("loss_spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                        ("rewrites_history", pa.bool_())])
 BATCH_CHARS = 8 << 20
+CONTEXT = 6  # earlier turns rendered with each turn of a long conversation
 
 
 def escape(text: str) -> str:
@@ -54,19 +55,46 @@ def read_turns(formatted: str) -> list[Turn]:
     return [(role(m[1]), unescape(m[2])) for m in found]
 
 
+def _standing_in(turns: list[Turn], context: int) -> list[Turn]:
+    """The first and the latest of some turns; an even number between is left out, so that roles still alternate."""
+    return turns[:1] + turns[1 + max(0, len(turns) - 1 - context) // 2 * 2:]
+
+
+def _appended(turns: list[Turn], template: Template, context: int) -> tuple[str, list[tuple[int, int]]] | None:
+    """The formatted conversation and where each turn's text lies in it; None if a turn doesn't just append."""
+    now = template([])
+    pieces, size, spans = [now], len(now), []
+    for i, (role, text) in enumerate(turns):
+        earlier = _standing_in(turns[:i], context) if i > context else turns[:i]
+        done = now if len(earlier) == i else template(earlier)
+        now = template([*earlier, (role, text)])
+        probes = [template([*earlier, (role, letter)]) for letter in "xy"]
+        if not now.startswith(done) or not probes[0].startswith(done):
+            return None
+        start = len(os.path.commonprefix([p[len(done):] for p in probes]))
+        after = len(probes[0]) - len(done) - start - 1
+        spans.append((size + start, size + len(now) - len(done) - after))
+        pieces.append(now[len(done):])
+        size += len(pieces[-1])
+        if i > context and (i + 1 == len(turns) or (i + 1) & i == 0):
+            now = template(turns[:i + 1])
+            if now != "".join(pieces):
+                return None
+            pieces = [now]
+    return "".join(pieces), spans
+
+
 def text_spans(turns: list[Turn], template: Template) -> tuple[str, list[tuple[int, int]], bool]:
     """The formatted conversation, where each turn's text lies in it, and
-    whether the template rewrote earlier turns (then there are no spans)."""
-    done, spans = template([]), []
-    for i, (role, _) in enumerate(turns):
-        now = template(turns[:i + 1])
-        probes = [template([*turns[:i], (role, letter)]) for letter in "xy"]
-        if not now.startswith(done) or not probes[0].startswith(done):
-            return template(turns), [], True
-        start = len(os.path.commonprefix([p[len(done):] for p in probes])) + len(done)
-        spans.append((start, len(now) - (len(probes[0]) - start - 1)))
-        done = now
-    return done, spans, False
+    whether the template rewrote earlier turns (then there are no spans).
+
+    In a long conversation the first and the latest turns stand in for all
+    earlier ones, so the time grows with its length.  The whole text is
+    compared each time the number of turns has doubled, and at the end; where
+    it differs, every prefix is rendered whole.
+    """
+    found = _appended(turns, template, CONTEXT) or _appended(turns, template, len(turns))
+    return (*found, False) if found else (template(turns), [], True)
 
 
 def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, list[Turn]]]:

@@ -40,7 +40,7 @@ CANDIDATES = {
 }
 
 BEFORE, AFTER = 30, 12
-PHONE_WORDS = r"(?i)phone|telefon|t[eé]l[eé]|\btel|\bcall|\bfax|mobil|m[oó]vil|\bcell|handy|whatsapp|\bsms\b|\bdial|\bring |anruf|appel|llam"
+PHONE_WORDS = r"(?i)phone|telefon|t[eé]l[eé]|\btel|\bcall|\bfax|mobil|m[oó]vil|\bcell|handy|whatsapp|\bsms\b|\bdial|\bring |anruf|appel|llam|\b(?:my|your|our|his|her) number"
 IP_WORDS = r"(?i)\bip|address|adress|direcci|host|server|serv(?:eur|idor)|\bping|\bssh|\bnode|gateway|client|\bfrom "
 MAIL_WORDS = r"(?i)mail|contact|kontakt|write to|schreib|[eé]cri|escrib|correo"
 NUMBER_WORDS = (r"(?i)(?:isbn|issn|order|invoice|number|\bno|\bnr|\bid|version|ref|case|page|item|part|serial|ticket|"
@@ -85,7 +85,7 @@ def examples(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
 
     def plain() -> str:
         return f"{word()} {word()} {word()} {word()} "[-BEFORE:]
-    calls, counts = "phone|tel|call|fax|mobile|telefon|téléphone|móvil|cell", "order|invoice|isbn|id|ref|serial|item|total|about"
+    calls, counts = "phone|tel|call|fax|mobile|telefon|téléphone|móvil|cell|my number|her number", "order|invoice|isbn|id|ref|serial|item|total|about"
 
     def host() -> str:
         return f"{word()}{draw.choice(['', '-' + word()])}"
@@ -103,7 +103,7 @@ def examples(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
             return draw.choice([
                 (either, d("(nnd) nnd-dddd")), (either, d("(nnd)nnd-dddd")), (either, d("(0dd) dddddd")),
                 (either, d(f"nnd{gap}nnd{gap}dddd")), (either, d("1-nnd-nnd-dddd")), (either, d("0n dd dd dd dd")),
-                (introduced(calls), d("0ndd dddddd")), (introduced(calls), d("0nd/ddddddd")), (introduced(calls), d("nnd-dddd")),
+                (introduced(calls), d("0ndd dddddd")), (introduced(calls), d("0nddd dddddd")), (introduced(calls), d("0nd/ddddddd")), (introduced(calls), d("nnd-dddd")),
                 (introduced(calls), d("nndnnddddd")), (introduced(calls), d("0ndddddddd")), (introduced(calls), d("ndd dd dd dd"))])
         if kind == "ip":
             full = ipaddress.IPv6Address(draw.getrandbits(128) if draw.random() < 0.4 else

@@ -3,15 +3,18 @@
 E-mail addresses, IP addresses, card and phone numbers have fixed formats: a
 pattern proposes them and a check (number range, check digit, digit count)
 confirms them.  Other ways to write them are judged in free_formats.  Secrets
-such as passwords and access keys have no fixed format.  For them, generous generators propose overlapping candidates, boosted trees judge
-each by its format and context, and a threshold calibrated on examples apart
-from the training ones selects what to redact.
+such as passwords and access keys have no fixed format.  For them, generous
+generators propose overlapping candidates, boosted trees judge each by its
+format and context, and a threshold calibrated on examples apart from the
+training ones selects what to redact.
 """
 
 from __future__ import annotations
 
 import random
+import re
 import string
+import uuid
 from functools import cache
 
 import numpy as np
@@ -34,7 +37,8 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # A long run with a digit in it, and whatever is assigned to a secret's name.
 RUN = r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{12,}+"
 NAME = r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
-KEY = NAME + r"[\\\"']{0,2}\x20{0,3}[=:]\x20{0,3}"  # the name may be quoted, as in JSON
+KEY = NAME + r"(?:[\\\"']{0,2}\x20{0,3}[=:]\x20{0,3}|\x20is\x20)"  # the name may be quoted, as in JSON
+DIGEST = "^(?:[0-9a-f-]+|[0-9A-F-]+)$"  # also commit hashes and UUIDs
 ASSIGNED = KEY + r"[\\\"']{0,2}[^\s\"']{6,}+[\"']?"
 
 LEAST_PRECISION = 0.995
@@ -81,18 +85,23 @@ def secret_features(found: Column) -> list[Column]:
             F.length(F.regexp_replace(value, "[^A-Z]", "")) / size,
             F.length(F.regexp_replace(value, "[^_/+-]", "")) / size,
             F.regexp_count(value, F.lit("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])")) / size,
-            found.rlike("^" + KEY).cast("double")]
+            found.rlike("^" + KEY).cast("double"),
+            value.rlike(DIGEST).cast("double")]
 
 
 def secret_numbers(value: str, assigned: bool) -> list[float]:
     size = max(len(value), 1)
     switches = sum(a.isdigit() != b.isdigit() and (a + b).isalnum() for a, b in zip(value, value[1:]))
     return [len(value), sum(map(str.isdigit, value)) / size, sum(map(str.isupper, value)) / size,
-            sum(c in "_/+-" for c in value) / size, switches / size, float(assigned)]
+            sum(c in "_/+-" for c in value) / size, switches / size, float(assigned),
+            float(bool(re.search(DIGEST, value)))]
 
 
 def secret_examples(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Generated candidates: random keys and passwords, against names, dates and numbers found in prose."""
+    """Generated candidates: random keys and passwords, against names, dates, numbers and digests found in prose.
+
+    A hexadecimal value is a secret only where it is assigned to a secret's name.
+    """
     draw = random.Random(seed)
 
     def word() -> str:
@@ -111,6 +120,9 @@ def secret_examples(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
             lambda: draw.choice("-_/").join([*(word() for _ in range(draw.randint(2, 5))), number]),
             lambda: "".join(word().title() for _ in range(draw.randint(2, 4))) + number,
             lambda: word() + word() + word() + number,
+            lambda: "".join(draw.choices(draw.choice(["0123456789abcdef", "0123456789ABCDEF"]),
+                                         k=draw.choice([12, 16, 32, 40, 56, 64, 96, 128]))),
+            lambda: str(uuid.UUID(int=draw.getrandbits(128))),
             lambda: draw.choice("-_/").join([word().upper(), number, word()]),
         ])()
     rows, secret = [], []
@@ -119,7 +131,7 @@ def secret_examples(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
         if i % 2:
             short = draw.random() < 0.2  # a short password only counts where it is assigned
             value = word() + str(draw.randint(2, 9999)) + draw.choice(["", "", "x", "!", "Z"]) if short else key()
-            rows.append(secret_numbers(value, short or draw.random() < 0.5))
+            rows.append(secret_numbers(value, short or draw.random() < 0.5 or bool(re.search(DIGEST, value))))
         else:
             prose = draw.random() < 0.15  # "token: some words"
             rows.append(secret_numbers(word() + word() if prose else plain(), prose))
@@ -158,7 +170,7 @@ def secrets(text: Column) -> Column:
         described = F.transform(spans, lambda s: F.struct(
             s.alias("span"), F.array(*secret_features(s["found"])).alias("x")))
         chosen = F.filter(described, lambda s: trees.column(
-            [s["x"][i] for i in range(6)]) >= threshold)
+            [s["x"][i] for i in range(7)]) >= threshold)
         return F.transform(chosen, lambda s: s["span"])
     return merged(likely(F.concat(matches(text, ASSIGNED), matches(text, RUN))))
 

@@ -1,7 +1,10 @@
+import hashlib
+
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cohortlens.llm.chat_format import END, START, escape, format_conversations, marked_turns, read_turns, unescape
+from cohortlens.llm.chat_format import (END, START, escape, format_conversations, formatted_digests, marked_turns,
+                                        read_turns, text_spans, unescape)
 
 SCHEMA = "conv_id long, turn long, role string, text string, extra string"
 # made-up chat turns, some with control strings
@@ -39,5 +42,41 @@ def test_other_templates_and_rewritten_history(spark):
     assert counted.rewrites_history and counted.loss_spans == []
 
 
+def forgetful(turns):
+    """Leaves the first turn out once there are more than twenty."""
+    return marked_turns(turns[len(turns) > 20:])
+
+
+def test_long_conversations_are_located_like_short_ones():
+    # made-up turns
+    turns = [(("user", "assistant")[i % 2], f"{'<|' * (i % 3)}{i}") for i in range(75)]
+    written = []
+
+    def counting(turns):
+        written.append(len(turns))
+        return "start " + marked_turns(turns)
+    text, spans, rewrites = text_spans(turns, counting)
+    assert text == "start " + marked_turns(turns) and not rewrites
+    assert [unescape(text[a:b]) for a, b in spans] == [t for _, t in turns]
+    assert sum(written) < 40 * len(turns)
+    assert text_spans(turns, forgetful) == (forgetful(turns), [], True)
+    # a mark that depends on the number of earlier turns is rendered with all of them
+    def numbered(turns):
+        return "".join(f"{i}. {text}\n" for i, (_, text) in enumerate(turns))
+    text, spans, rewrites = text_spans(turns, numbered)
+    assert [text[a:b] for a, b in spans] == [t for _, t in turns] and not rewrites
+
+
+def test_digests_equal_those_of_the_turns(spark):
+    found = {r.conv_id: r for r in formatted_digests(spark.createDataFrame([(*r, "x") for r in ROWS], SCHEMA)).collect()}
+    for conv_id, row in found.items():
+        turns = [(r[2] or "", r[3] or "") for r in sorted((r for r in ROWS if r[0] == conv_id), key=lambda r: r[1])]
+        said = "".join(t for r, t in turns if r == "assistant")
+        assert row.n_turns == len(turns) and row.loss_chars == len(said)
+        assert row.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest()
+        assert row.loss_sha256 == hashlib.sha256(said.encode()).hexdigest()
+        assert row.formatted_chars == len(marked_turns(turns))
+
+
 def test_empty_table(spark):
     assert format_conversations(spark.createDataFrame([], SCHEMA)).collect() == []
