@@ -33,5 +33,10 @@ def is_blank(c: Column | str) -> Column:
     return col.isNull() | (strip(col) == F.lit(""))
 
 
+def plain_name(c: Column | str) -> Column:
+    """A name in lower case, each run of white space one space, none outside; NULL if nothing remains."""
+    return F.nullif(F.trim(F.regexp_replace(F.lower(_col(c)), WHITE_SPACE_CLASS + "+", " ")), F.lit(""))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

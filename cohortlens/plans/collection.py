@@ -59,11 +59,13 @@ def replace_cohorts(df: DataFrame, table: str, cohorts: list[str]) -> DataFrame:
     A cohort for which ``df`` has no rows is emptied.
     """
     spark = df.sparkSession
-    replace_partitions(df.where(F.col("cohort").isin(cohorts)), table)
-    for cohort in cohorts:
-        if df.where(F.col("cohort") == cohort).isEmpty():
-            value = cohort.replace("\\", "\\\\").replace("'", "\\'")
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (cohort = '{value}')")
+    wanted = df.where(F.col("cohort").isin(cohorts))
+    replace_partitions(wanted, table)
+    filled = {row.cohort for row in wanted.select("cohort").distinct().collect()}
+    emptied = [c.replace("\\", "\\\\").replace("'", "\\'") for c in cohorts if c not in filled]
+    if emptied:
+        parts = ", ".join(f"PARTITION (cohort = '{c}')" for c in emptied)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {parts}")
     return spark.table(table)
 
 

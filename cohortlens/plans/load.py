@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortlens import schemas
 from cohortlens.functions.text import is_blank
 from cohortlens.operators import profiles as prof
+from cohortlens.session import path_exists
 
 
 def load_profiles(profiles: DataFrame, path: str, keep: list[str] | None = None) -> DataFrame:
@@ -44,8 +45,12 @@ def quarantine(profiles: DataFrame, quarantine_path: str) -> DataFrame:
     """Write rows without a usable identifier to a quarantine table.
 
     Returns the good rows, unchanged, for the next step.  The bad rows are
-    written whole (all columns) so they can be inspected and replayed.
+    written whole (all columns) so they can be inspected and replayed; those
+    set aside by an earlier run (same record_id) aren't written again.
     """
     good, bad = split_valid(profiles)
+    if path_exists(profiles.sparkSession, quarantine_path):
+        known = profiles.sparkSession.read.schema(profiles.schema).parquet(quarantine_path).select("record_id").distinct()
+        bad = bad.join(known, "record_id", "left_anti").select(*profiles.columns)
     bad.write.mode("append").parquet(quarantine_path)
     return good

@@ -19,8 +19,8 @@ from cohortlens.functions import education as edu
 from cohortlens.functions import experience as exp
 from cohortlens.functions import lists
 from cohortlens.functions.cohort import cohort_tag_from_path, parse_cohort_id
-from cohortlens.operators import (analytics, careers, communities, components, employer_sketches, matching, models,
-                                  outreach, trace)
+from cohortlens.operators import (analytics, careers, communities, components, employer_sketches, identities, matching,
+                                  models, names, outreach, search, trace)
 from cohortlens.operators import collection as coll
 from cohortlens.operators import profiles as prof
 from cohortlens.operators import responses as resp
@@ -37,7 +37,7 @@ from cohortlens.sources import tables
 from cohortlens.sources.landed import json_elements, json_objects, landed_cohorts, raw_file_stats
 from cohortlens.sources.profiles_json import profiles_from_bodies
 from cohortlens.sources.roster import normalise_roster
-from cohortlens.streaming import jobs
+from cohortlens.streaming import jobs, retries
 from cohortlens.streaming.extract import extract_cohorts_stream
 
 
@@ -566,6 +566,31 @@ def cohort_overlap(spark: SparkSession, table_dir: str, out_dir: str | None = No
     return employer_sketches.cohort_overlap(spark.read.parquet(path))
 
 
+# ---- finding people ------------------------------------------------------------------------
+
+def resolve_people(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Group landed profiles by the person they describe, identifiers aside; written as a table.
+
+    Groups with more than one identifier are reported beside it, in several_identifiers.
+    """
+    out = out_dir or work_path(spark, "people")
+    profiles = tables.profiles(spark, table_dir)
+    identities.resolve_people(profiles).write.parquet(f"{out}/groups")
+    groups = spark.read.parquet(f"{out}/groups")
+    identities.several_identifiers(profiles, groups).write.parquet(f"{out}/several_identifiers")
+    return groups
+
+
+def match_roster_names(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The likely profiles of roster rows whose link is lost, by name, up to two typing errors apart."""
+    return names.match_roster_names(tables.roster(spark, table_dir), tables.profiles(spark, table_dir))
+
+
+def search_alumni(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ten alumni whose profile texts answer each of some questions best."""
+    return search.search_alumni(tables.profiles(spark, table_dir))
+
+
 # ---- streaming ---------------------------------------------------------------------------
 
 def _read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -628,6 +653,14 @@ def stream_dedupe_responses(spark: SparkSession, table_dir: str, out_dir: str |
                         "url string, fetched_at timestamp, http_status int, body string")
 
 
+def retry_failed_lookups(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """When to look failed links up again, from a stream of responses; returns the schedule."""
+    source, schema, glob = _stream_source(spark, table_dir, tables.RESPONSES)
+    out = out_dir or work_path(spark, "lookup_retries")
+    jobs.run_to_end(retries.retry_stream(spark, source, schema, f"{out}/changes", f"{out}/checkpoint", glob=glob))
+    return retries.retry_schedule(spark, f"{out}/changes")
+
+
 def stream_extract_cohorts(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each cohort's objects, rejects and audit up to date from a stream of responses; returns the audit."""
     source, schema, glob = _stream_source(spark, table_dir, tables.RESPONSES)

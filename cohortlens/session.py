@@ -104,3 +104,8 @@ def work_path(spark: SparkSession, name: str) -> str:
 def table_path(table_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a table folder."""
     return os.path.join(table_dir, f"{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
