@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from cohortlens import queries
 from cohortlens.operators import matching, pair_blocks
 from tests.test_matching import _brute_jaccard, people
 
@@ -28,3 +29,10 @@ def _rows(matches):
 def test_best_matches_over_many_blocks(people, small_blocks):
     rows, df = people
     assert _rows(matching.top5_alumni_matches(df)) == _best({p: s for p, (_, s) in _brute_jaccard(rows).items()})
+
+
+def test_recommendations_over_many_blocks(spark, people, small_blocks, scratch):
+    rows, df = people
+    df.write.parquet(f"{scratch}/profiles.parquet")
+    found = queries.recommend_alumni(spark, scratch, out_dir=f"{scratch}/matches")
+    assert _rows(found) == _best({p: s for p, (_, s) in _brute_jaccard(rows).items()})
