@@ -36,3 +36,11 @@ def test_recommendations_over_many_blocks(spark, people, small_blocks, scratch):
     df.write.parquet(f"{scratch}/profiles.parquet")
     found = queries.recommend_alumni(spark, scratch, out_dir=f"{scratch}/matches")
     assert _rows(found) == _best({p: s for p, (_, s) in _brute_jaccard(rows).items()})
+
+
+def test_approximate_matches_do_not_depend_on_blocks(people, monkeypatch):
+    _, df = people
+    whole = _rows(matching.approx_top5_matches(df))
+    monkeypatch.setattr(pair_blocks, "BLOCK_PEOPLE", 6)
+    monkeypatch.setattr(pair_blocks, "LEAST_ALUMNI", 5)
+    assert _rows(matching.approx_top5_matches(df)) == whole != set()
