@@ -6,7 +6,7 @@ import pytest
 
 from cohortlens import queries
 from cohortlens.operators import matching, pair_blocks
-from tests.test_matching import _brute_jaccard, people
+from tests.test_matching import _brute_interest, _brute_jaccard, people
 
 
 @pytest.fixture()
@@ -44,3 +44,10 @@ def test_approximate_matches_do_not_depend_on_blocks(people, monkeypatch):
     monkeypatch.setattr(pair_blocks, "BLOCK_PEOPLE", 6)
     monkeypatch.setattr(pair_blocks, "LEAST_ALUMNI", 5)
     assert _rows(matching.approx_top5_matches(df)) == whole != set()
+
+
+def test_background_scores_over_many_blocks(people, small_blocks):
+    rows, df = people
+    found = matching.background_similarity(df, joined_pairs=0).collect()
+    assert {(r.student_id, r.alumni_id): (r.shared, r.score) for r in found} == _brute_jaccard(rows)
+    assert len(found) == len(_brute_jaccard(rows))
