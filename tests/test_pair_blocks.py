@@ -51,3 +51,9 @@ def test_background_scores_over_many_blocks(people, small_blocks):
     found = matching.background_similarity(df, joined_pairs=0).collect()
     assert {(r.student_id, r.alumni_id): (r.shared, r.score) for r in found} == _brute_jaccard(rows)
     assert len(found) == len(_brute_jaccard(rows))
+
+
+def test_interest_scores_over_many_blocks(people, small_blocks):
+    rows, df = people
+    found = {(r.student_id, r.alumni_id): r.score for r in matching.interest_similarity(df).collect()}
+    assert found == pytest.approx(_brute_interest(rows), rel=1e-9)
