@@ -57,3 +57,10 @@ def test_interest_scores_over_many_blocks(people, small_blocks):
     rows, df = people
     found = {(r.student_id, r.alumni_id): r.score for r in matching.interest_similarity(df).collect()}
     assert found == pytest.approx(_brute_interest(rows), rel=1e-9)
+
+
+def test_best_interest_matches_over_many_blocks(people, small_blocks):
+    rows, df = people
+    found = {(r.student_id, r.alumni_id, r.match_rank) for r in matching.interest_top5_matches(df).collect()}
+    wanted = _best({pair: round(score, 12) for pair, score in _brute_interest(rows).items()})
+    assert found == {(s, a, place) for s, a, _, place in wanted}
