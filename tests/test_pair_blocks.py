@@ -64,3 +64,11 @@ def test_best_interest_matches_over_many_blocks(people, small_blocks):
     found = {(r.student_id, r.alumni_id, r.match_rank) for r in matching.interest_top5_matches(df).collect()}
     wanted = _best({pair: round(score, 12) for pair, score in _brute_interest(rows).items()})
     assert found == {(s, a, place) for s, a, _, place in wanted}
+
+
+def test_blended_matches_over_many_blocks(people, small_blocks):
+    rows, df = people
+    background, interest = {p: s for p, (_, s) in _brute_jaccard(rows).items()}, _brute_interest(rows)
+    blended = {p: round((background.get(p, 0) + interest.get(p, 0)) / 2, 12) for p in {*background, *interest}}
+    found = {(r.student_id, r.alumni_id, r.match_rank) for r in matching.blended_recommendations(df).collect()}
+    assert found == {(s, a, place) for s, a, _, place in _best(blended)}
