@@ -32,6 +32,8 @@ def ingest_cohorts(spark: SparkSession, roster: DataFrame, responses: DataFrame,
     new = attempts.join(landed, "cohort_id", "left_anti").select("roster_seq", "cohort_label", "profile_url")
     extract_cohorts(spark, new, responses, f"{out_dir}/extract")
 
+    # many files may lie in one split of their table, and parsing them takes longest
+    files = files.repartition(4 * spark.sparkContext.defaultParallelism, "path")
     by_line = (F.size(folder_cohort_ids("path")) > 0) & F.exists(
         F.split("content", "\n"), lambda line: json_kind.response_outcome(line) == json_kind.SCRAPED)
     files.select("path", F.when(~by_line, file_problem(F.col("content"))).alias("problem")).where(

@@ -106,7 +106,9 @@ def object_texts(files: DataFrame) -> DataFrame:
     """For each JSON array file: path, n_before (its elements) and the text of its objects in order."""
     # the elements' text is written anew from parsed values, which would round numbers
     texts = json_kind.whole_value(json_kind.quote_numbers(F.col("content")), "array<string>")
-    objects = F.transform(F.filter("texts", lambda _, i: is_object(F.get("arr", i))), json_kind.unquote_numbers)
+    # zipped, since Spark may put the parsing of a column that is looked up for every element into that lookup
+    objects = F.transform(F.filter(F.zip_with("texts", "arr", lambda text, v: F.when(is_object(v), text)), F.isnotnull),
+                          json_kind.unquote_numbers)
     return (files.select("path", array_elements(F.col("content")).alias("arr"), texts.alias("texts"))
             .where(F.col("arr").isNotNull())
             .select("path", F.size("arr").cast("long").alias("n_before"), objects.alias("objects")))

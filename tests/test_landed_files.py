@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 from cohortlens.plans.repair import repair_audit, repair_files
 from pyspark.sql import functions as F
@@ -120,3 +121,12 @@ def test_repair_of_a_large_file(spark):
     text = json.dumps([{**item, "id": i} for i in range(5000)])
     files = spark.createDataFrame([("Cohort_1.json", text)], "path string, content string")
     assert json.loads(landed.repaired_files(files).first().content) == json.loads(text)
+
+
+def test_a_file_is_not_parsed_again_for_each_element(spark):
+    files = spark.createDataFrame([("x/Cohort_2.json", '[{"a":1},"{}",{"b":2.50}]')], "path string, content string")
+    objects = landed.landed_objects(files)
+    assert [tuple(r) for r in objects.collect()] == [(2, '{"a":1}'), (2, '{"b":2.50}')]
+    plan = objects._jdf.queryExecution().optimizedPlan().toString()
+    # the kind is taken from the element at hand, not from an array parsed for it
+    assert set(re.findall(r"schemaOfVariant\((\w+)", plan)) == {"lambda"}
