@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
-from cohortlens.operators.outreach import choose_pairs
+from cohortlens.operators.matching import person_tokens
+from cohortlens.operators.outreach import choose_pairs, plan_outreach
 from cohortlens.plans.ingest import ingest_cohorts
+from tests.helpers import profile_row, profiles_df
 
 
 def test_landed_cohorts_are_read_and_others_scraped(spark, scratch):
@@ -38,3 +40,23 @@ def test_choice_equals_going_through_the_pairs_in_order(spark):
             wanted.add((student, alumnus, score, room[student]))
     table = spark.createDataFrame(pairs, "student_id string, alumni_id string, score double")
     assert set(map(tuple, choose_pairs(table, 3).collect())) == wanted
+
+
+def test_short_lists_give_the_choice_over_all_pairs(spark):
+    draw = random.Random(5)
+    # few languages, so that many people are alike and many scores equal
+    rows = [profile_row(n, public_identifier=f"{side}{n:02}", source_file=f"x/Cohort_{cohort}.json", education=[],
+                        experiences=[], languages=draw.sample("ABCDE", draw.randint(1, 3)))
+            for side, size, cohort in (("s", 14, 30), ("a", 60, 7)) for n in range(size)]
+    profiles = profiles_df(spark, rows)
+    people = {r.public_identifier: frozenset(r.tokens) for r in person_tokens(profiles).collect()}
+    order = sorted((-len(people[s] & people[a]) / len(people[s] | people[a]), s, a)
+                   for s in people for a in people if s[0] == "s" and a[0] == "a" and people[s] & people[a])
+    room, free, wanted = {}, set(), set()
+    for score, student, alumnus in order:
+        if room.get(student, 0) < 4 and alumnus not in free:
+            room[student] = room.get(student, 0) + 1
+            free.add(alumnus)
+            wanted.add((student, alumnus, -score, room[student]))
+    chosen = plan_outreach(profiles, per_student=4, listed=5)
+    assert {(r.student_id, r.alumni_id, r.score, r.match_rank) for r in chosen.collect()} == wanted
