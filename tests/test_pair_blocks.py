@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import random
+from urllib.parse import urlparse
+
 import pytest
 
 from cohortlens import queries
 from cohortlens.operators import matching, pair_blocks
+from tests.helpers import profile_row, profiles_df
 from tests.test_matching import _brute_interest, _brute_jaccard, people
 
 
@@ -72,3 +77,15 @@ def test_blended_matches_over_many_blocks(people, small_blocks):
     blended = {p: round((background.get(p, 0) + interest.get(p, 0)) / 2, 12) for p in {*background, *interest}}
     found = {(r.student_id, r.alumni_id, r.match_rank) for r in matching.blended_recommendations(df).collect()}
     assert found == {(s, a, place) for s, a, _, place in _best(blended)}
+
+
+def test_more_people_do_not_mean_more_copies_of_each(people, monkeypatch):
+    """Tasks, each with a copy of its students, grow with the cluster; further alumni only mean more blocks in a task."""
+    rows, df = people
+    monkeypatch.setattr(pair_blocks, "BLOCK_PEOPLE", 1)
+    monkeypatch.setattr(pair_blocks, "LEAST_ALUMNI", 1)
+    students = len({s for s, _ in _brute_jaccard(rows)})
+    people = matching._with_role(matching.person_tokens(df), "Cohort_30", "tokens")
+    best = pair_blocks.score_blocks(people, matching.background_scorer(), "score double", 5)
+    assert best.rdd.getNumPartitions() <= 2 * df.sparkSession.sparkContext.defaultParallelism + students
+    assert _rows(matching.top_k(best)) == _best({p: s for p, (_, s) in _brute_jaccard(rows).items()})
\ No newline at end of file
