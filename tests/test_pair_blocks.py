@@ -88,4 +88,14 @@ def test_more_people_do_not_mean_more_copies_of_each(people, monkeypatch):
     people = matching._with_role(matching.person_tokens(df), "Cohort_30", "tokens")
     best = pair_blocks.score_blocks(people, matching.background_scorer(), "score double", 5)
     assert best.rdd.getNumPartitions() <= 2 * df.sparkSession.sparkContext.defaultParallelism + students
-    assert _rows(matching.top_k(best)) == _best({p: s for p, (_, s) in _brute_jaccard(rows).items()})
\ No newline at end of file
+    assert _rows(matching.top_k(best)) == _best({p: s for p, (_, s) in _brute_jaccard(rows).items()})
+
+
+def test_terms_that_people_share_take_little_room(spark):
+    rng = random.Random(1)
+    words = [f"word{i}" for i in range(150)]
+    texts = [" ".join(rng.sample(words, 100)) for _ in range(600)]
+    df = profiles_df(spark, [profile_row(i, public_identifier=f"p{i}", summary=text) for i, text in enumerate(texts)])
+    people, _ = matching.people_terms(df.coalesce(1))
+    stored = sum(os.path.getsize(urlparse(file).path) for file in people.inputFiles())
+    assert people.count() == 600 and stored < sum(map(len, texts)) / 2
\ No newline at end of file
