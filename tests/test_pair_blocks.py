@@ -98,4 +98,11 @@ def test_terms_that_people_share_take_little_room(spark):
     df = profiles_df(spark, [profile_row(i, public_identifier=f"p{i}", summary=text) for i, text in enumerate(texts)])
     people, _ = matching.people_terms(df.coalesce(1))
     stored = sum(os.path.getsize(urlparse(file).path) for file in people.inputFiles())
-    assert people.count() == 600 and stored < sum(map(len, texts)) / 2
\ No newline at end of file
+    assert people.count() == 600 and stored < sum(map(len, texts)) / 2
+
+
+def test_band_keys_come_from_the_tokens_alone(spark):
+    sets = [["a", "b", "c"], ["c", "a", "b"], ["x", "y"]]
+    df = spark.createDataFrame([(s,) for s in sets], "tokens array<string>")
+    first, same, other = (r[0] for r in df.select(matching.band_keys(24, 3)).collect())
+    assert first == same and len(set(first)) == 24 and not set(first) & set(other)
\ No newline at end of file
