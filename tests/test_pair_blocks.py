@@ -101,6 +101,13 @@ def test_terms_that_people_share_take_little_room(spark):
     assert people.count() == 600 and stored < sum(map(len, texts)) / 2
 
 
+def test_counted_terms(spark):
+    texts = ["b a, B-c  b", "", None, "...", "Über über x1 ÜBER"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = [r.t and dict(zip(r.t.terms, r.t.counts)) for r in df.select(matching.counted_terms(df.text).alias("t")).collect()]
+    assert found == [{"a": 1, "b": 3, "c": 1}, None, None, None, {"x1": 1, "über": 3}]
+
+
 def test_band_keys_come_from_the_tokens_alone(spark):
     sets = [["a", "b", "c"], ["c", "a", "b"], ["x", "y"]]
     df = spark.createDataFrame([(s,) for s in sets], "tokens array<string>")
