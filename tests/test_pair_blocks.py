@@ -112,4 +112,14 @@ def test_band_keys_come_from_the_tokens_alone(spark):
     sets = [["a", "b", "c"], ["c", "a", "b"], ["x", "y"]]
     df = spark.createDataFrame([(s,) for s in sets], "tokens array<string>")
     first, same, other = (r[0] for r in df.select(matching.band_keys(24, 3)).collect())
-    assert first == same and len(set(first)) == 24 and not set(first) & set(other)
\ No newline at end of file
+    assert first == same and len(set(first)) == 24 and not set(first) & set(other)
+
+
+def test_blended_matches_of_people_without_texts(spark):
+    job = [(None, "Acme", None, None, None)]
+    df = profiles_df(spark, [
+        profile_row(1, public_identifier="s", experiences=job, source_file="l/Cohort_30.json"),
+        profile_row(2, public_identifier="a", experiences=job),
+        profile_row(3, public_identifier="b", headline="chess")])
+    found = matching.blended_recommendations(df).collect()
+    assert [(*r,) for r in found] == [("s", "a", 1.0, 0.0, 0.5, 1)]
