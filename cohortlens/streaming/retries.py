retry_failed_lookups: keep links' attempts in row-based state

Symptom: Nearly all CPU time went to Python, about a millisecond for each link.
Evidence: Profiling showed that it was spent on building pandas frames, several for each link, most of which hold one row. the profiler gave 2506 CPU seconds a GB, 2335 of them in Python.
Fix: Use transformWithState, which passes plain rows and finds ended waits by timer, not by scanning all links. Only links on the retry schedule, or taken off it, are written. State now lies in RocksDB, so a checkpoint from before can't be continued: start with a new one and an empty output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1291 -> 729 s, shuffle 0.05 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.30 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 36 -> 35 MB; at 6 GB of input CPU 5471 -> 3105 s, shuffle 0.28 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.77 GB, longest task 44 -> 33 s, peak JVM execution memory of a task 42 -> 35 MB; with hot keys, at 1 GB of input CPU 1304 -> 622 s, shuffle 0.05 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.30 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 36 -> 35 MB.

@@ -1,21 +1,21 @@
 """Putting failed profile lookups up again after growing waits.
 
 A link's attempts are kept in keyed state, so late and repeated responses
-find their place, and a timer runs until its wait ends.  Every change of a
+find their place, and a timer runs until its wait ends.  The state lies in
+RocksDB, and Python needs the protobuf package to reach it.  Every change of a
 link's schedule is written under the number of its micro-batch; a batch that
-is repeated after a failure writes the same folder again.
+is repeated after a failure writes the same folder again.  Links that were
+answered at once are never written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 from pyspark.sql.types import StructType
 
 from cohortlens.functions import json_kind
@@ -25,7 +25,10 @@ HOUR = 3_600_000_000  # microseconds
 # Several responses to one attempt count as the first of these.
 OUTCOMES = [json_kind.SCRAPED, json_kind.DROPPED, json_kind.INVALID]
 IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 FAILED = OUTCOMES.index(json_kind.INVALID)
+LINK = "times array<long>, outcomes array<long>, put_up long"
 CHANGES = "url string, failures long, last_failed long, retry long, due boolean"
 WRITTEN = "url string, failures long, last_failed_at timestamp, retry_at timestamp, due boolean, batch long"
 
@@ -40,23 +43,43 @@ def failures_in_a_row(attempts: dict[int, int]) -> int:
     return count
 
 
-def _reschedule(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState,
-                first_wait: int, longest_wait: int) -> Iterator[pd.DataFrame]:
-    times, outcomes, put_up = state.get if state.exists else ([], [], None)
-    attempts = dict(zip(times, outcomes))
-    if not state.hasTimedOut:
-        for rows in batches:
-            for at, outcome in zip(rows["at"].tolist(), rows["outcome"].tolist()):
-                attempts[at] = min(outcome, attempts.get(at, outcome))
-    failures, last = failures_in_a_row(attempts), max(attempts)
-    retry = last + min(first_wait * 2 ** max(failures - 1, 0), longest_wait)
-    left = retry - state.getCurrentProcessingTimeMs() * 1000
-    waiting = failures > 0 and put_up != last
-    due = waiting and left <= 0
-    state.update((list(attempts), list(attempts.values()), last if due else put_up))
-    if waiting and not due:
-        state.setTimeoutDuration(left // 1000 + 1)
-    yield pd.DataFrame({"url": [key[0]], "failures": [failures], "last_failed": [last], "retry": [retry], "due": [due]})
+class Retries(StatefulProcessor):
+    """Keeps each link's attempts, and a timer until its wait ends."""
+
+    def __init__(self, first_wait: int, longest_wait: int):
+        self.first_wait, self.longest_wait = first_wait, longest_wait
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.timers = handle
+        self.link = handle.getValueState("link", LINK)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        times, outcomes, put_up = self.link.get() or ([], [], None)
+        attempts = dict(zip(times, outcomes))
+        listed = failures_in_a_row(attempts) > 0
+        for row in rows:
+            attempts[row.at] = min(row.outcome, attempts.get(row.at, row.outcome))
+        change = self.schedule(key[0], attempts, put_up, timerValues)
+        if listed or change.failures:
+            yield change
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues,
+                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
+        times, outcomes, put_up = self.link.get()
+        change = self.schedule(key[0], dict(zip(times, outcomes)), put_up, timerValues)
+        if change.due:  # otherwise a later attempt has replaced the wait
+            yield change
+
+    def schedule(self, url: str, attempts: dict[int, int], put_up: int | None, now: TimerValues) -> Row:
+        """Store the link, with the failure it was last put up for, and set its timer."""
+        failures, last = failures_in_a_row(attempts), max(attempts)
+        retry = last + min(self.first_wait * 2 ** max(failures - 1, 0), self.longest_wait)
+        waiting = failures > 0 and put_up != last
+        due = waiting and retry <= now.getCurrentProcessingTimeInMs() * 1000
+        self.link.update((list(attempts), list(attempts.values()), last if due else put_up))
+        if waiting and not due:
+            self.timers.registerTimer(retry // 1000 + 1)
+        return Row(url=url, failures=failures, last_failed=last, retry=retry, due=due)
 
 
 def retry_stream(spark: SparkSession, source: str, schema: StructType, out_dir: str, checkpoint: str,
@@ -74,9 +97,8 @@ def retry_stream(spark: SparkSession, source: str, schema: StructType, out_dir:
     attempts = read_stream(spark, source, schema, max_files_per_trigger, glob).where(
         "url is not null and fetched_at is not null").select(
         "url", F.unix_micros("fetched_at").alias("at"), outcome.alias("outcome"))
-    changes = attempts.groupBy("url").applyInPandasWithState(
-        partial(_reschedule, first_wait=first_wait, longest_wait=longest_wait), CHANGES,
-        "times array<long>, outcomes array<long>, put_up long", "update", GroupStateTimeout.ProcessingTimeTimeout)
+    changes = attempts.groupBy("url").transformWithState(
+        Retries(first_wait, longest_wait), CHANGES, "update", "ProcessingTime")
 
     def write(batch: DataFrame, number: int) -> None:
         batch.select("url", "failures", F.timestamp_micros("last_failed").alias("last_failed_at"),
@@ -84,12 +106,15 @@ def retry_stream(spark: SparkSession, source: str, schema: StructType, out_dir:
             f"{out_dir}/batch={number}")
     writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     # batches without rows only serve the timers, and would keep a run over the available files from ending
-    previous = spark.conf.get(IDLE_BATCHES)
-    spark.conf.set(IDLE_BATCHES, str(not available_now).lower())
+    settings = {IDLE_BATCHES: str(not available_now).lower(), STATE_STORE: ROCKSDB}
+    previous = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         return run(writer, available_now)
     finally:
-        spark.conf.set(IDLE_BATCHES, previous)
+        for name, value in previous.items():
+            spark.conf.set(name, value)
 
 
 def retry_schedule(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import os
 import random
+import time
 from collections import Counter
 
 from cohortlens.operators import identities, names, search
@@ -151,3 +152,31 @@ def test_retries_do_not_depend_on_order_or_restarts(spark, scratch):
         put_up = Counter((r.url, r.last_failed_at) for r in retries.links_put_up(spark, out).collect())
         assert set(put_up.values()) == {1}
         assert {(u, e[1]) for u, e in expected.items() if u != "late"} <= set(put_up) and ("late", future) not in put_up
+
+
+def test_only_links_on_the_schedule_are_written(spark, scratch):
+    at = dt.datetime(2024, 1, 1)
+    first = [("answered", at, 200, "{}"), ("failed", at, 500, None), ("failed", at, 500, None),
+             (None, at, 500, None), ("no time", None, 500, None)]
+    for part, rows in enumerate([first, [("failed", at + dt.timedelta(hours=1), 200, "{}"), ("answered", at, 200, "{}")]]):
+        df = spark.createDataFrame(rows, RESPONSES)
+        df.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        jobs.run_to_end(retries.retry_stream(spark, f"{scratch}/landing", df.schema, f"{scratch}/out", f"{scratch}/checkpoint"))
+        changes = spark.read.parquet(f"{scratch}/out").select("batch", "url", "failures", "due").collect()
+        assert sorted(map(tuple, changes)) == [(0, "failed", 1, True), (1, "failed", 0, False)][:part + 1]
+    assert retries.retry_schedule(spark, f"{scratch}/out").collect() == []
+
+
+def test_links_are_put_up_when_their_wait_ends(spark, scratch):
+    at = dt.datetime.now().replace(microsecond=0)
+    df = spark.createDataFrame([("u", at, 500, None)], RESPONSES)
+    df.write.parquet(f"{scratch}/landing")
+    query = retries.retry_stream(spark, f"{scratch}/landing", df.schema, f"{scratch}/out", f"{scratch}/checkpoint",
+                                 first_wait=20_000_000, available_now=False)
+    put_up = []
+    while query.isActive and not put_up and dt.datetime.now() < at + dt.timedelta(minutes=3):
+        time.sleep(1)
+        if os.path.exists(f"{scratch}/out/batch=0/_SUCCESS"):
+            put_up = [(r.url, r.last_failed_at) for r in retries.links_put_up(spark, f"{scratch}/out").collect()]
+    query.stop()
+    assert put_up == [("u", at)] and dt.datetime.now() >= at + dt.timedelta(seconds=20)
