op9_personal_data: pass over unlikely characters sooner

Symptom: The search for personal data spent 1817 CPU seconds a GB, all of it in patterns.
Evidence: Timed one by one, the pattern for IPv6 addresses took about half of the total, as it tried its look-behinds at every character.
Fix: Patterns now begin with a look-ahead that repeats how a match starts, so most characters fail at once. Texts without @ or + are not searched for e-mail addresses or international phone numbers. The matches are the same, compared on 10,000 documents and 20,000 random texts.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1412 -> 518 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 114 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 13426 -> 4084 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 315 -> 96 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 610 -> 242 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 55 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -25,14 +25,19 @@ AT = r"(?:\x20?[\[({<]\x20?(?i:at|@)\x20?[\])}>]\x20?|\x20?@\x20?|\x20(?i:at)\x2
 DOT = r"(?:\.|\x20?[\[({<]\x20?(?i:dot|\.)\x20?[\])}>]\x20?|\x20(?i:dot)\x20)"
 GAP = r"[\x20\xA0./-]"
 BYTE = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+GROUP = "[0-9A-Fa-f]{0,4}:"
 HIDDEN_DOT = r"\x20?[\[({]\x20?(?i:dot|\.)\x20?[\])}]\x20?"
+# The look-aheads in front only repeat how a match begins.  Most characters fail them, so the
+# slower look-behinds are seldom tried.
 CANDIDATES = {
     "email": rf"(?<![\p{{L}}\p{{N}}._%+-])[\p{{L}}\p{{N}}._%+-]++{AT}[\p{{L}}\p{{N}}-]++(?:{DOT}[\p{{L}}\p{{N}}-]++)++",
-    "ip": (r"(?:(?<![\p{L}\p{N}:.])|(?<=[g-zG-Z]\p{L}{0,8}:))(?=:*[0-9A-Fa-f])(?:[0-9A-Fa-f]{0,4}:){2,8}"
+    "ip": (rf"(?={GROUP}{GROUP})"
+           r"(?:(?<![\p{L}\p{N}:.])|(?<=[g-zG-Z]\p{L}{0,8}:))(?=:*[0-9A-Fa-f])"
+           rf"(?:{GROUP}){{2,8}}"
            rf"(?:{BYTE}(?:\.{BYTE}){{3}}|[0-9A-Fa-f]{{1,4}}|(?<=::))(?![\p{{L}}\p{{N}}]|:[0-9A-Fa-f:])"
-           rf"|(?<![0-9.]){BYTE}(?:{HIDDEN_DOT}{BYTE}){{3}}(?![0-9])"),
-    "card": rf"(?<![0-9])[0-9]{{4}}(?:{GAP}{{1,3}}[0-9]{{3,6}}){{2,4}}+(?![0-9])",
-    "phone": (r"(?<![\p{L}\p{N}_]|[0-9][.,:/-])(?:"
+           rf"|(?=[0-9])(?<![0-9.]){BYTE}(?:{HIDDEN_DOT}{BYTE}){{3}}(?![0-9])"),
+    "card": rf"(?=[0-9])(?<![0-9])[0-9]{{4}}(?:{GAP}{{1,3}}[0-9]{{3,6}}){{2,4}}+(?![0-9])",
+    "phone": (r"(?=[+(0-9])(?<![\p{L}\p{N}_]|[0-9][.,:/-])(?:"
               rf"(?:(?:\+|00)?[0-9]{{1,3}}{GAP}?)?\([0-9]{{1,5}}\){GAP}{{0,2}}[0-9]{{2,9}}(?:{GAP}[0-9]{{2,5}}){{0,4}}+"
               rf"|(?:1{GAP})?[0-9]{{3}}{GAP}[0-9]{{3}}{GAP}[0-9]{{4}}"
               rf"|[0-9]{{2,5}}(?:{GAP}[0-9]{{2,4}}){{2,5}}+|0[0-9]{{1,5}}{GAP}[0-9]{{4,9}}|[0-9]{{3}}-[0-9]{{4}}|[0-9]{{7,15}}+"

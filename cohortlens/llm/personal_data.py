@@ -26,10 +26,11 @@ from cohortlens.llm.corpus import read
 from cohortlens.llm.free_formats import CANDIDATES, accepted, candidates, outside
 
 # Possessive quantifiers and look-behinds keep the patterns linear in long
-# runs; they match what the plain patterns in the comments match.
+# runs; they match what the plain patterns in the comments match.  A look-ahead
+# in front only repeats how a match begins, to pass over other characters sooner.
 EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@"  # [A-Za-z0-9._%+-]+@
          r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")  # [A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+
-IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"  # [0-9]+(\.[0-9]+){3}
+IP = r"(?=[0-9])(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"  # [0-9]+(\.[0-9]+){3}
 CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"  # [0-9]([\x20-]?[0-9])+ with 13 digits or more
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -39,13 +40,16 @@ RUN = r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{12,}+"
 NAME = r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
 KEY = NAME + r"(?:[\\\"']{0,2}\x20{0,3}[=:]\x20{0,3}|\x20is\x20)"  # the name may be quoted, as in JSON
 DIGEST = "^(?:[0-9a-f-]+|[0-9A-F-]+)$"  # also commit hashes and UUIDs
-ASSIGNED = KEY + r"[\\\"']{0,2}[^\s\"']{6,}+[\"']?"
+ASSIGNED = "(?=[aApPsStT])" + KEY + r"[\\\"']{0,2}[^\s\"']{6,}+[\"']?"
 
 LEAST_PRECISION = 0.995
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """All matches of a pattern from left to right: array of (start, end, found), in code points."""
+def matches(text: Column, pattern: str, sign: str = "") -> Column:
+    """All matches of a pattern from left to right: array of (start, end, found), in code points.
+
+    Every match contains the characters of sign; texts without them are not searched.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
 
@@ -58,7 +62,7 @@ def matches(text: Column, pattern: str) -> Column:
     pairs = F.zip_with(F.slice(between, 1, F.size(found)), found,
                        lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("found")))
     spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    return F.when(text.contains(sign) & text.rlike(pattern), spans).otherwise(none)
 
 
 def digits(found: Column) -> Column:
@@ -68,11 +72,11 @@ def digits(found: Column) -> Column:
 def fixed_formats(text: Column) -> dict[str, Column]:
     """Confirmed spans by kind; a match that fails its check is dropped, not tried again."""
     return {
-        "email": matches(text, EMAIL),
+        "email": matches(text, EMAIL, "@"),
         "ip": F.filter(matches(text, IP), lambda s: s["found"].rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$")),
         "card": F.filter(matches(text, CARD), lambda s: F.length(digits(s["found"])).between(13, 19)
                          & F.call_function("luhn_check", digits(s["found"]))),
-        "phone": F.filter(matches(text, PHONE), lambda s: F.length(digits(s["found"])).between(9, 15)),
+        "phone": F.filter(matches(text, PHONE, "+"), lambda s: F.length(digits(s["found"])).between(9, 15)),
     }
 
 
