match_roster_names: shuffle the forms of names once

Symptom: Looking for similar names shuffled 103 MB for 40 MB of input.
Evidence: Each name has about 80 shortened forms. All were shuffled twice: first to count how many names share a form, then to join them.
Fix: Count only forms of up to four characters and pieces of long names. Only those can belong to so many different names that their pairs must be split over tasks. All other forms go through a plain join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 714 -> 345 s, shuffle 1.02 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 608 -> 171 MB; at 6 GB of input CPU 2700 -> 898 s, shuffle 5.47 -> 0.81 GB, spill 7.23 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 70 -> 45 s, peak JVM execution memory of a task 1015 -> 593 MB; with hot keys, at 1 GB of input CPU 617 -> 337 s, shuffle 1.02 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 608 -> 171 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,17 +13,19 @@ from cohortlens.operators.skew import salted_join
 from cohortlens.operators.trace import person_id
 
 LONG_NAME = 24
+# Very many different names may have so few characters in common, for example Chinese ones.
+CROWDED = 4
 
 
-def shortened(name: Column, times: int) -> Column:
-    """The name and everything that is left of it after deleting up to ``times`` characters, hashed."""
+def shortened(name: Column, times: int, wanted: Callable[[Column], Column]) -> Column:
+    """The name and everything that is left of it after deleting up to ``times`` characters, if wanted, hashed."""
     forms = F.array(name)
     for _ in range(times):
         less = F.flatten(F.transform(forms, lambda n: F.transform(
             F.sequence(F.lit(0), F.length(n)), lambda i: F.concat(F.substring(n, F.lit(1), i), F.substring(
                 n, i + 2, F.length(n))))))
         forms = F.array_distinct(F.concat(forms, less))
-    return F.transform(forms, lambda n: F.xxhash64(n))
+    return F.transform(F.filter(forms, wanted), lambda n: F.xxhash64(n))
 
 
 def _piece(name: Column, length: Column, part: Column, parts: int, shift: Column) -> Column:
@@ -52,16 +56,27 @@ def similar_names(left: DataFrame, right: DataFrame, errors: int = 2) -> DataFra
     Both tables have distinct names in column ``name``.  Names are compared
     only if they share a hash.  Two names that near share a form shortened by
     up to ``errors`` characters; the number of forms grows with a power of the
-    length, so long names are found by a piece they share instead.
+    length, so long names are found by a piece they share instead.  Only very
+    short forms and pieces can belong to so many names that their pairs must
+    be split over tasks.
     """
-    def hashed(names: DataFrame, side: str, pieces: Column) -> DataFrame:
-        size = F.length("name")
+    name, size, none = F.col("name"), F.length("name"), F.array().cast("array<long>")
+
+    def hashed(names: DataFrame, side: str, hashes: Column) -> DataFrame:
+        return names.select(name.alias(side), F.explode(F.array_distinct(hashes)).alias("hash"))
+
+    def by_form(names: DataFrame, side: str) -> DataFrame:
+        return hashed(names.where((size > CROWDED) & (size <= LONG_NAME)), side,
+                      shortened(name, errors, lambda form: F.length(form) > CROWDED))
+
+    def crowded(names: DataFrame, side: str, pieces: Column) -> DataFrame:
         # two names in reach of each other are both short or both long enough for one of the ways
-        short = F.when(size <= LONG_NAME, shortened(F.col("name"), errors)).otherwise(F.array().cast("array<long>"))
-        long = F.when(size > LONG_NAME - errors, pieces).otherwise(F.array().cast("array<long>"))
-        return names.select(F.col("name").alias(side), F.explode(F.array_distinct(F.concat(short, long))).alias("hash"))
-    pairs = salted_join(hashed(left, "left_name", possible_pieces(F.col("name"), errors)),
-                        hashed(right, "right_name", own_pieces(F.col("name"), errors)), ["hash"], "right_name")
+        short = F.when(size <= CROWDED + errors, shortened(name, errors, lambda form: F.length(form) <= CROWDED)).otherwise(none)
+        long = F.when(size > LONG_NAME - errors, pieces).otherwise(none)
+        return hashed(names.where((size <= CROWDED + errors) | (size > LONG_NAME - errors)), side, F.concat(short, long))
+    pairs = by_form(left, "left_name").join(by_form(right, "right_name"), "hash").unionByName(
+        salted_join(crowded(left, "left_name", possible_pieces(name, errors)),
+                    crowded(right, "right_name", own_pieces(name, errors)), ["hash"], "right_name"))
     distance = F.levenshtein("left_name", "right_name", errors)
     return pairs.select("left_name", "right_name", distance.alias("distance")).where("distance >= 0").distinct()
 

@@ -9,7 +9,7 @@ import random
 import time
 from collections import Counter
 
-from cohortlens.operators import identities, names, search
+from cohortlens.operators import identities, names, search, skew
 from cohortlens.streaming import jobs, retries
 from tests.helpers import profile_row, profiles_df
 
@@ -34,7 +34,7 @@ def mistyped(draw, name, errors):
 
 def test_similar_names_equal_all_comparisons(spark):
     draw, found = random.Random(5), {"", "a", "ab", "b" * 300}
-    for size in [2, 3, 5, 12, 21, 22, 23, 24, 25, 26, 27, 40, 90]:
+    for size in [2, 3, 4, 5, 6, 7, 8, 12, 21, 22, 23, 24, 25, 26, 27, 40, 90]:
         for _ in range(4):
             name = "".join(draw.choices("ab é\U0001f600", k=size))
             found |= {name, *(mistyped(draw, name, e) for e in (1, 2, 2, 3))}
@@ -43,6 +43,19 @@ def test_similar_names_equal_all_comparisons(spark):
     assert got == {(a, b, edits(a, b)) for a in found for b in found if abs(len(a) - len(b)) < 3 and edits(a, b) <= 2}
 
 
+def test_forms_of_usual_names_are_not_counted(spark, monkeypatch):
+    counted = []
+
+    def join(left, right, *options):
+        counted.append({r.right_name for r in right.collect()})
+        return skew.salted_join(left, right, *options)
+    monkeypatch.setattr(names, "salted_join", join)
+    # made-up people
+    table = spark.createDataFrame([("ann leeson",), ("anna lee son",), ("bo rung",), ("li",), ("x" * 30,)], "name string")
+    assert names.similar_names(table, table).count() == 7
+    assert counted == [{"li", "x" * 30}]
+
+
 def test_lost_roster_rows_get_their_nearest_people(spark):
     # made-up people
     people = profiles_df(spark, [profile_row(i, public_identifier=p, full_name=n) for i, (p, n) in enumerate([
