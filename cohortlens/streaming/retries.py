retry_failed_lookups: run with the package shipped by --py-files

Symptom: Since it keeps its state in rows, the job failed under spark-submit with "No module named 'cohortlens'" if the package came with --py-files.
Evidence: Spark's driver first loads the state function in a process of its own, which doesn't see shipped packages. A spark-submit run with the zipped package failed there.
Fix: Send the function's code itself, not only the name of its module.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1291 -> 729 s, shuffle 0.05 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.30 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 36 -> 35 MB; at 6 GB of input CPU 5471 -> 3105 s, shuffle 0.28 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.77 GB, longest task 44 -> 33 s, peak JVM execution memory of a task 42 -> 35 MB; with hot keys, at 1 GB of input CPU 1304 -> 622 s, shuffle 0.05 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.30 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 36 -> 35 MB.

@@ -10,8 +10,10 @@ answered at once are never written.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
@@ -32,6 +34,9 @@ LINK = "times array<long>, outcomes array<long>, put_up long"
 CHANGES = "url string, failures long, last_failed long, retry long, due boolean"
 WRITTEN = "url string, failures long, last_failed_at timestamp, retry_at timestamp, due boolean, batch long"
 
+# Spark's driver also loads Retries in a process that doesn't see packages shipped with --py-files.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def failures_in_a_row(attempts: dict[int, int]) -> int:
     """Failed attempts since the latest one with another outcome; attempts maps times to outcomes."""

@@ -6,9 +6,13 @@ import datetime as dt
 import math
 import os
 import random
+import subprocess
+import sys
 import time
 from collections import Counter
 
+from pyspark import cloudpickle
+
 from cohortlens.operators import identities, names, search, skew
 from cohortlens.streaming import jobs, retries
 from tests.helpers import profile_row, profiles_df
@@ -180,6 +184,13 @@ def test_only_links_on_the_schedule_are_written(spark, scratch):
     assert retries.retry_schedule(spark, f"{scratch}/out").collect() == []
 
 
+def test_retries_load_where_the_package_is_missing(scratch):
+    sent = cloudpickle.dumps(retries.Retries(1, 2))
+    code = "import pickle, sys; print(pickle.load(sys.stdin.buffer).longest_wait, 'cohortlens' in sys.modules)"
+    found = subprocess.run([sys.executable, "-I", "-c", code], input=sent, capture_output=True, cwd=scratch, check=True)
+    assert found.stdout.split() == [b"2", b"False"]
+
+
 def test_links_are_put_up_when_their_wait_ends(spark, scratch):
     at = dt.datetime.now().replace(microsecond=0)
     df = spark.createDataFrame([("u", at, 500, None)], RESPONSES)
